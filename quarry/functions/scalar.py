@@ -90,7 +90,7 @@ def parse_date(c: Column | str, fmt: str = "yyyy-MM-dd", pattern: str | None = r
     t = F.trim(_col(c))
     if prefix is not None:
         t = F.substring(t, 1, prefix)
-    parsed = F.try_to_date(t, F.lit(fmt))
+    parsed = F.try_to_date(t, fmt)
     if pattern is not None:
         parsed = F.when(t.rlike(pattern), parsed)
     return parsed
