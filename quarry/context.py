@@ -49,3 +49,20 @@ def small_side(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     join (which adaptive execution may still turn into a broadcast).
     """
     return F.broadcast(df) if within_rows(df, max_rows) else df
+
+
+def local_rows(spark: SparkSession, rows, schema):
+    """A small table of Python values built from literals, evaluated in the JVM.
+
+    Used for model-sized results (a handful of statistics or plan rows), so
+    scanning them never starts Python workers.
+    """
+    from pyspark.sql.types import StructType
+
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct.fields])
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, struct.fields)]) for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.context import local_rows
 from quarry.operators.ordered import before_totals
 
 EPS = 2.220446049250313e-16
@@ -72,7 +73,7 @@ def confusion_matrix(df: DataFrame, y: str, p: str, labels: Sequence[int]) -> Da
     """(actual, predicted, cnt) for every pair of ``labels``, zero cells included."""
     spark = df.sparkSession
     counts = df.groupBy(F.col(y).alias("actual"), F.col(p).alias("predicted")).agg(F.count("*").alias("cnt"))
-    grid = spark.createDataFrame([(a, b) for a in labels for b in labels], "actual int, predicted int")
+    grid = local_rows(spark, [(a, b) for a in labels for b in labels], "actual int, predicted int")
     return grid.join(F.broadcast(counts) if len(labels) <= 1000 else counts, ["actual", "predicted"], "left").select(
         "actual", "predicted", F.coalesce("cnt", F.lit(0).cast("long")).alias("cnt")
     )
@@ -90,7 +91,7 @@ def classification_metrics(df: DataFrame, y: str, p: str, positive: int = 1) ->
     schema = ("accuracy double, precision_micro double, recall_micro double, f1_micro double, "
               "weighted_f1 double, specificity double, kappa double")
     if total == 0:
-        return spark.createDataFrame([(None,) * 7], schema)
+        return local_rows(spark, [(None,) * 7], schema)
     classes = sorted({r["a"] for r in rows} | {r["b"] for r in rows}, key=lambda v: (v is None, v))
     tp = {k: 0 for k in classes}
     act = {k: 0 for k in classes}
@@ -113,7 +114,7 @@ def classification_metrics(df: DataFrame, y: str, p: str, positive: int = 1) ->
     spec = tn / (tn + fp) if tn + fp else None
     pe = sum(act[k] * pred[k] for k in classes) / (total * total)
     kappa = (acc - pe) / (1 - pe) if pe != 1 else None
-    return spark.createDataFrame([(acc, acc, acc, acc, wf1, spec, kappa)], schema)
+    return local_rows(spark, [(acc, acc, acc, acc, wf1, spec, kappa)], schema)
 
 
 def weighted_f1(df: DataFrame, y: str, p: str) -> float | None:

@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.context import local_rows
 from quarry.operators.quantiles import quantiles
 
 
@@ -77,7 +78,7 @@ def profile_text(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.min_by("value", F.struct((-F.col("cnt")).alias("neg"), F.col("value").alias("v"))).alias("mode"),
         F.max("cnt").cast("long").alias("mode_count"),
     )
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    names = local_rows(df.sparkSession, [(c,) for c in cols], "column_name string")
     return names.join(prof, "column_name", "left").select(
         "column_name",
         F.coalesce("n", F.lit(0).cast("long")).alias("n"),
@@ -114,7 +115,7 @@ def profile_numeric(df: DataFrame, cols: Sequence[str], approx: bool = False,
         F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("median"),
         F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("q3"),
     )
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    names = local_rows(df.sparkSession, [(c,) for c in cols], "column_name string")
     return (
         names.join(F.broadcast(moments), "column_name", "left")
         .join(F.broadcast(wide), "column_name", "left")
@@ -161,7 +162,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         out.append((a, b, r))
         if a != b:
             out.append((b, a, r))
-    return df.sparkSession.createDataFrame(out, "col_a string, col_b string, corr double")
+    return local_rows(df.sparkSession, out, "col_a string, col_b string, corr double")
 
 
 def filter_funnel(df: DataFrame, steps: Sequence[tuple[str, Column]]) -> DataFrame:
@@ -176,7 +177,7 @@ def filter_funnel(df: DataFrame, steps: Sequence[tuple[str, Column]]) -> DataFra
         exprs.append(F.count_if(acc).alias(f"s{i}"))
     row = df.agg(*exprs).collect()[0]
     out = [(i + 1, name, row[f"s{i}"]) for i, (name, _p) in enumerate(steps)]
-    return df.sparkSession.createDataFrame(out, "step_no int, step string, rows long")
+    return local_rows(df.sparkSession, out, "step_no int, step string, rows long")
 
 
 def _range_stats(df: DataFrame, col: str):
@@ -200,7 +201,7 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
     st = _range_stats(df, col)
     n, lo, hi = st["n"], st["lo"], st["hi"]
     if not n:
-        return spark.createDataFrame([], schema)
+        return local_rows(spark, [], schema)
     lo, hi = float(lo), float(hi)
     nbins = bins if hi > lo else 1
     width = (hi - lo) / nbins
@@ -236,7 +237,7 @@ def kernel_density(df: DataFrame, col: str, points: int = 64) -> DataFrame:
     ).collect()[0]
     n = st["n"]
     if not n or st["sd"] is None or st["sd"] == 0:
-        return spark.createDataFrame([], schema)
+        return local_rows(spark, [], schema)
     lo, hi, h = float(st["lo"]), float(st["hi"]), float(st["sd"]) * n ** (-0.2)
     step = (hi - lo) / (points - 1) if points > 1 else 0.0
     xs = [lo + i * step for i in range(points)]
@@ -247,7 +248,7 @@ def kernel_density(df: DataFrame, col: str, points: int = 64) -> DataFrame:
     ]
     row = df.where(_q(col).isNotNull()).agg(*aggs).collect()[0]
     out = [(i + 1, x, row[f"d{i}"] * norm) for i, x in enumerate(xs)]
-    return spark.createDataFrame(out, schema)
+    return local_rows(spark, out, schema)
 
 
 def joint_counts(df: DataFrame, pairs: Mapping[str, tuple[Column, Column]]) -> DataFrame:

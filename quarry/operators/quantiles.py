@@ -14,6 +14,7 @@ within ``n / accuracy`` of the target.
 """
 
 from __future__ import annotations
+from quarry.context import local_rows
 
 import math
 from collections.abc import Sequence
@@ -69,7 +70,7 @@ def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], method
         )
         rows = {r["column_name"]: r["q"] for r in sketch.collect()}
         out = [(c, p, (rows.get(c) or [None] * len(probs))[i]) for c in cols for i, p in enumerate(probs)]
-        return spark.createDataFrame(out, LONG_SCHEMA)
+        return local_rows(spark, out, LONG_SCHEMA)
 
     delta = 4.0 / accuracy
     grid = sorted({min(max(p + s * delta, 0.0), 1.0) for p in probs for s in (-1, 1)})
@@ -119,9 +120,9 @@ def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], method
 
     result_rows = [(c, p, None) for c in cols if by_col.get(c) is None or by_col[c]["n"] == 0 for p in probs]
     if not targets:
-        return spark.createDataFrame(result_rows, LONG_SCHEMA)
+        return local_rows(spark, result_rows, LONG_SCHEMA)
 
-    tdf = spark.createDataFrame(
+    tdf = local_rows(spark, 
         [
             (c, p, k1, k2, w, lo, hi, below)
             for (c, p, k1, k2, w, lo, hi), (below, _band) in zip(targets, got)
@@ -144,7 +145,7 @@ def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], method
         (F.col("v1") + (F.col("v2") - F.col("v1")) * F.col("w")).alias("value"),
     )
     if result_rows:
-        exact = exact.unionByName(spark.createDataFrame(result_rows, LONG_SCHEMA))
+        exact = exact.unionByName(local_rows(spark, result_rows, LONG_SCHEMA))
     return exact
 
 

@@ -21,7 +21,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.context import run_dir
+from quarry.context import local_rows, run_dir
 from quarry.functions.scalar import binary_label
 from quarry.operators.features import hash_bucket, hash_split, index_categories, stddev_scaled
 from quarry.operators.metrics import classification_metrics, confusion_matrix, log_loss, roc_auc
@@ -230,7 +230,7 @@ def _split_scores(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     table, fitted, _ = _fit_scored(spark, data_dir, model)
     try:
         scores = split_f1(fitted.transform(table))
-        return spark.createDataFrame(scores, "split string, rows long, weighted_f1 double")
+        return local_rows(spark, scores, "split string, rows long, weighted_f1 double")
     finally:
         table.unpersist()
 
@@ -249,7 +249,7 @@ def census_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         table, _fitted, per_fold = _fit_scored(spark, data_dir, model)
         rows += per_fold
         table.unpersist()
-    return spark.createDataFrame(rows, "model string, fold int, rows long, weighted_f1 double")
+    return local_rows(spark, rows, "model string, fold int, rows long, weighted_f1 double")
 
 
 def run_census_classifier(spark: SparkSession, census: DataFrame, out_dir: str) -> DataFrame:
@@ -297,7 +297,7 @@ def census_logistic_auc(spark: SparkSession, data_dir: str) -> DataFrame:
         for split in ("train", "test"):
             r = roc_auc(scored.where(F.col("split") == split), "income_target", "score").collect()[0]
             rows.append((split, r["positives"] + r["negatives"], r["auc"]))
-        return spark.createDataFrame(rows, "split string, rows long, auc double")
+        return local_rows(spark, rows, "split string, rows long, auc double")
     finally:
         table.unpersist()
 

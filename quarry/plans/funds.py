@@ -17,7 +17,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, Rando
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.context import run_dir, small_side
+from quarry.context import local_rows, run_dir, small_side
 from quarry.functions.scalar import epoch_seconds, month_start, parse_month_text, parse_plain_decimal
 from quarry.operators.features import attach_codes, stddev_scaled, time_split
 from quarry.operators.metrics import regression_errors, rmse_by
@@ -302,7 +302,7 @@ def _model_split_rmse(spark: SparkSession, data_dir: str, model: str) -> DataFra
     table = model_table(stored_panel(spark, data_dir, report=False)).persist()
     try:
         out = split_rmse(fit_and_predict(table, model))
-        return spark.createDataFrame(out.collect(), "split string, rows long, rmse double")
+        return local_rows(spark, out.collect(), "split string, rows long, rmse double")
     finally:
         table.unpersist()
 
@@ -324,7 +324,7 @@ def fund_rank_by_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     table = model_table(stored_panel(spark, data_dir, report=False)).persist()
     try:
         preds = fit_and_predict(table, "forest")
-        return spark.createDataFrame(rank_funds(preds).collect(), "fund_code string, mean_prediction double")
+        return local_rows(spark, rank_funds(preds).collect(), "fund_code string, mean_prediction double")
     finally:
         table.unpersist()
 
@@ -353,7 +353,7 @@ def run_fund_forecast(spark: SparkSession, holdings: DataFrame, cells: DataFrame
                 scores.append((name, r["split"], r["rows"], r["rmse"]))
                 if r["split"] == "test" and (best_rmse is None or r["rmse"] < best_rmse):
                     best, best_rmse = name, r["rmse"]
-        score_df = spark.createDataFrame(scores, "model string, split string, rows long, rmse double")
+        score_df = local_rows(spark, scores, "model string, split string, rows long, rmse double")
         write_table(score_df, f"{out_dir}/scores")
         log.info("fund model RMSE: %s; winner %s", scores, best)
         top = rank_funds(spark.read.parquet(f"{out_dir}/predictions_{best}"), n)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.context import local_rows
 from quarry.functions.scalar import parse_plain_decimal
 from quarry.operators.quantiles import quantiles
 from quarry.operators.relational import count_by_role, leader, leader_per_group, total_by_role
@@ -126,7 +127,7 @@ def metrics_table(trips: DataFrame) -> DataFrame:
     """
     spark = trips.sparkSession
     pct = fare_percentiles(trips).collect()
-    pct_rows = spark.createDataFrame(
+    pct_rows = local_rows(spark, 
         [(f"percentil_{round(r['p'] * 100)}", None if r["value"] is None else f"{r['value']:.2f}") for r in pct],
         "metric string, value string",
     )
