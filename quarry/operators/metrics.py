@@ -157,3 +157,17 @@ def roc_auc(df: DataFrame, y: str, score: str | Column) -> DataFrame:
         F.coalesce("negatives", F.lit(0).cast("long")).alias("negatives"),
         F.try_divide(F.col("u"), (F.col("positives") * F.col("negatives")).cast("double")).alias("auc"),
     )
+
+
+def multi_output_errors(df: DataFrame, output: str, y: str, p: str) -> DataFrame:
+    """One row over a long (output, y, p) table: mse and mae averaged over outputs,
+    rmse as the mean of per-output roots, and variance-weighted r2 = 1 − ΣSSE/ΣSST."""
+    e = F.col(y) - F.col(p)
+    per = df.groupBy(output).agg(
+        F.avg(e * e).alias("mse"), F.avg(F.abs(e)).alias("mae"), F.sum(e * e).alias("sse"),
+        (F.var_pop(y) * F.count(y)).alias("sst"),
+    )
+    return per.agg(
+        F.avg("mse").alias("mse"), F.avg(F.sqrt("mse")).alias("rmse"), F.avg("mae").alias("mae"),
+        F.when(F.sum("sst") > 0, 1 - F.sum("sse") / F.sum("sst")).alias("r2"),
+    )
