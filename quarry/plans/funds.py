@@ -107,6 +107,36 @@ def margin_series(cells: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- holdings
 
+# 1-based columns of a monthly holdings sheet (A, C, I, O, P, U, W, Y, Z, AA, AB) and their fields.
+HOLDINGS_SHEET_COLUMNS = {
+    1: "fund_code", 3: "report_date", 9: "security_type", 15: "sector", 16: "currency", 21: "premium",
+    23: "cost", 25: "gains", 26: "impairment", 27: "market_value", 28: "market_value_local",
+}
+HOLDINGS_FIRST_ROW = 12
+
+
+def holdings_from_cells(cells: DataFrame, sheet_index: int = 0) -> DataFrame:
+    """Typed holdings rows from the cells of monthly holdings workbooks.
+
+    The report date is an Excel day serial or 'YYYY-MM-DD' text; codes are
+    integers and amounts decimal(12,2) (text that does not parse is NULL).
+    """
+    from quarry.sources.workbook import sheet_rows
+
+    raw = sheet_rows(cells, HOLDINGS_FIRST_ROW, HOLDINGS_SHEET_COLUMNS, sheet_index)
+    serial = F.col("report_date").try_cast("double")
+    report = F.when(serial.isNotNull(), F.date_add(F.lit("1899-12-30").cast("date"), F.floor(serial).cast("int"))
+                    ).otherwise(F.try_to_date(F.substring(F.trim("report_date"), 1, 10), "yyyy-MM-dd"))
+    return raw.select(
+        F.trim("fund_code").alias("fund_code"),
+        report.cast("timestamp_ntz").alias("report_ts"),
+        F.col("security_type").try_cast("double").cast("int").alias("security_type"),
+        F.col("sector").try_cast("double").cast("int").alias("sector"),
+        "currency",
+        *[F.col(a).try_cast("decimal(12,2)").alias(a) for a in AMOUNTS],
+        F.col("workbook").alias("source_file"),
+    )
+
 def typed_holdings(holdings: DataFrame) -> DataFrame:
     """Holdings with a first-of-month ``month``; repeated rows kept."""
     return holdings.select(
