@@ -176,14 +176,15 @@ def pooled_predictions(rows: DataFrame, direction: str) -> DataFrame:
     """Fit one random-forest regressor for a direction and predict all its rows.
 
     The trees grow in parallel in one pass per level, so the fit costs a few
-    Spark jobs however many trees it has.
+    Spark jobs however many trees it has.  Shallow trees with at least ten
+    rows per leaf keep the forest from fitting noise in short monthly series.
     """
     part = rows.where(F.col("direction") == direction)
     indexer = StringIndexer(inputCol="product", outputCol="product_code", handleInvalid="keep")
     onehot = OneHotEncoder(inputCols=["product_code"], outputCols=["product_vec"], dropLast=False)
     assembler = VectorAssembler(inputCols=["scaled", "product_vec"], outputCol="features")
-    forest = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=40, maxDepth=6,
-                                   seed=POOLED_SEED)
+    forest = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=50, maxDepth=4,
+                                   minInstancesPerNode=10, seed=POOLED_SEED)
     model = Pipeline(stages=[indexer, onehot, assembler, forest]).fit(part.where(F.col("split") == "train"))
     return model.transform(part)
 
