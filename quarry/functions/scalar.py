@@ -110,3 +110,31 @@ def month_start(c: Column | str, offset: int = 0) -> Column:
 def epoch_seconds(c: Column | str) -> Column:
     """A date as seconds since 1970-01-01 in UTC days; independent of the session zone."""
     return F.unix_date(F.to_date(_col(c))).cast("long") * F.lit(86400)
+
+
+def rule_hits(df, col: str, rules: Sequence[tuple[str, str]]):
+    """(rule_no, search, hits): rows whose text contains each rule's search text, in one pass.
+
+    Each rule is checked against the text as the earlier rules left it, as
+    ``replace_literals`` applies them.
+    """
+    from pyspark.sql import functions as F
+
+    exprs, current = [], F.col(col)
+    for i, (search, repl) in enumerate(rules):
+        exprs.append(F.count_if(current.contains(F.lit(search))).alias(f"h{i}"))
+        current = F.replace(current, F.lit(search), F.lit(repl))
+    row = df.agg(*exprs).collect()[0] if exprs else None
+    from quarry.context import local_rows
+
+    return local_rows(df.sparkSession, [(i + 1, s, row[f"h{i}"]) for i, (s, _r) in enumerate(rules)],
+                      "rule_no int, search string, hits long")
+
+
+def vector_to_columns(df, col: str, names: Sequence[str], dtype: str = "float32"):
+    """Unpack a vector column into named scalar columns (float32 by default)."""
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import functions as F
+
+    arr = vector_to_array(F.col(col), dtype)
+    return df.select(*[c for c in df.columns if c != col], *[arr[i].alias(n) for i, n in enumerate(names)])

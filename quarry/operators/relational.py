@@ -169,3 +169,42 @@ def exclude_values(df: DataFrame, col: str, values: Sequence) -> DataFrame:
     for v in values:
         cond = cond & ~F.col(col).eqNullSafe(F.lit(v))
     return df.where(cond)
+
+
+def project(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = ()) -> DataFrame:
+    """Keep the named columns (all when ``keep`` is None), then drop others; names are quoted."""
+    out = df.select(*[F.col(f"`{c}`") for c in keep]) if keep is not None else df
+    return out.drop(*drop)
+
+
+def rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Rename in bulk (for instance to remove dots or leading spaces from names)."""
+    return df.withColumnsRenamed(dict(mapping))
+
+
+def drop_missing(df: DataFrame, subset: Sequence[str]) -> DataFrame:
+    """Drop rows with a NULL in any of ``subset``."""
+    return df.na.drop(subset=list(subset))
+
+
+def keep_suffix(df: DataFrame, col: str, suffix: str) -> DataFrame:
+    """Rows whose text ends with ``suffix`` (NULL fails)."""
+    return df.where(F.col(col).endswith(suffix))
+
+
+def fill_constant(df: DataFrame, cols: Sequence[str], value) -> DataFrame:
+    """Replace NULLs of ``cols`` with a constant."""
+    return df.fillna(value, subset=list(cols))
+
+
+def attach_labels(facts: DataFrame, labels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Many-to-one inner join of facts to labels on ``keys``; the grain stays one row per fact."""
+    return facts.join(labels, list(keys), "inner")
+
+
+def rank_by_mean(df: DataFrame, key: str, value: str, n: int, alias: str = "mean") -> DataFrame:
+    """The n keys with the highest unweighted mean of ``value``; ties by ascending key."""
+    return (
+        df.groupBy(key).agg(F.avg(value).alias(alias))
+        .orderBy(F.col(alias).desc(), F.col(key).asc()).limit(n)
+    )

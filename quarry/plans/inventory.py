@@ -80,9 +80,24 @@ def ordered_split(flows: DataFrame) -> DataFrame:
     )
 
 
-def next_row_label(flows: DataFrame) -> DataFrame:
-    """Each flow row with the next row's quantity of the same series (NULL on the last)."""
-    return flows.withColumn("label", F.lead("quantity").over(_series()))
+def next_row_label(flows: DataFrame, wrap: bool = False) -> DataFrame:
+    """Each flow row with the next row's quantity of the same series.
+
+    The last row gets NULL, or the series' first quantity when ``wrap``.
+    """
+    nxt = F.lead("quantity").over(_series())
+    if wrap:
+        first = F.first("quantity").over(_series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        nxt = F.coalesce(nxt, first)
+    return flows.withColumn("label", nxt)
+
+
+def lag_windows(flows: DataFrame, k: int) -> DataFrame:
+    """(product, direction, month, x, y): x the array of the k previous quantities (oldest first)."""
+    w = _series()
+    lags = F.array(*[F.lag("quantity", j).over(w) for j in range(k, 0, -1)])
+    out = flows.select(*SERIES, "month", lags.alias("x"), F.col("quantity").alias("y"))
+    return out.where(F.size(F.filter("x", lambda v: v.isNull())) == 0)
 
 
 def per_series_predictions(flows: DataFrame) -> DataFrame:

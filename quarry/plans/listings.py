@@ -120,6 +120,15 @@ def depth_sweep(rows: DataFrame, model: str, depths=DEPTHS) -> list[tuple[int, f
     return out
 
 
+def encoding_stages(output: str = "features") -> list:
+    """Category indicators (none dropped) beside the price, as one feature vector."""
+    return [
+        StringIndexer(inputCol="category", outputCol="category_code", handleInvalid="keep"),
+        OneHotEncoder(inputCols=["category_code"], outputCols=["category_vec"], dropLast=False),
+        VectorAssembler(inputCols=["price", "category_vec"], outputCol=output),
+    ]
+
+
 def knn_features(rows: DataFrame) -> DataFrame:
     """(listing_id, split, label, price, category) for the neighbour search."""
     return rows.select("listing_id", "split", F.col("label").cast("int").alias("label"), "price", "category")
@@ -244,6 +253,44 @@ def listings_bagged_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     return bagged_knn_accuracy(knn_features(rows), FRACTIONS, k=5, bags=10, seed=SEED)
 
 
+LEARNING_STEPS = (1, 2, 3, 4, 5)
+NETWORKS = {"128-64-32": (128, 64, 32), "64-64-64": (64, 64, 64), "128-64-64-32": (128, 64, 64, 32)}
+NETWORK_STEPS = (10, 30)
+
+
+def listings_rating_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training MSE and test MAE of a linear rating regression after each of five optimiser steps."""
+    from quarry.operators.models import linear_learning_curve
+
+    feats = strict_features(_listings(spark, data_dir)).where(
+        F.col("price").isNotNull() & F.col("category").isNotNull() & F.col("rating").isNotNull()
+    ).withColumn("split", hash_split(["listing_id"], SEED, TRAIN_SHARE)).persist()
+    try:
+        return linear_learning_curve(feats.where(F.col("split") == "train"), feats.where(F.col("split") == "test"),
+                                     LEARNING_STEPS, encoding_stages(), label="rating")
+    finally:
+        feats.unpersist()
+
+
+def listings_network_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test loss and accuracy of three perceptron shapes on the fine rating classes
+    (cuts 4.8 and 4.98), after each number of training steps."""
+    from quarry.operators.models import compare_networks
+
+    feats = strict_features(_listings(spark, data_dir)).select(
+        "listing_id", "price", "category", threshold_class("rating", CUTS_B).cast("double").alias("label")
+    ).where(F.col("price").isNotNull() & F.col("category").isNotNull() & F.col("label").isNotNull())
+    feats = feats.withColumn("split", hash_split(["listing_id"], SEED, TRAIN_SHARE)).persist()
+    try:
+        n_features = 1 + feats.select("category").distinct().count() + 1
+        return compare_networks(
+            feats.where(F.col("split") == "train"), feats.where(F.col("split") == "test"), n_features, 3,
+            NETWORKS, NETWORK_STEPS, encoding_stages(), seed=SEED,
+        )
+    finally:
+        feats.unpersist()
+
+
 def listings_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree and forest depth sweeps and bagged neighbours, compared by held-out accuracy.
 

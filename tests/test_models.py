@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,14 +52,14 @@ def test_fund_forecast_names_strong_funds(spark, small_dir, scratch_dir):
     top, scores = funds.run_fund_forecast(spark, holdings, cells, scratch_dir)
     names = [r["fund_code"] for r in top.collect()]
     assert len(names) == 5
-    table = spark.read.parquet(f"{scratch_dir}/predictions_forest")
+    test_scores = {r["model"]: r["rmse"] for r in scores.where(F.col("split") == "test").collect()}
+    winner = min((k for k in test_scores if k != "baseline"), key=lambda k: test_scores[k])
+    assert test_scores[winner] < test_scores["baseline"]
+    table = spark.read.parquet(f"{scratch_dir}/predictions_{winner}")
     means = {r[0]: r[1] for r in table.where(F.col("split") == "test").groupBy("fund_code").agg(
         F.avg("label")).collect()}
-    ordered = sorted(means.values())
-    cut = ordered[min(len(ordered) - 1, math.ceil(0.9 * len(ordered)) - 1)]
-    assert sum(1 for n in names if means.get(n, -1) >= cut) >= 1
-    test_scores = {r["model"]: r["rmse"] for r in scores.where(F.col("split") == "test").collect()}
-    assert min(v for k, v in test_scores.items() if k != "baseline") < test_scores["baseline"]
+    p90 = float(np.quantile(sorted(means.values()), 0.9))
+    assert sum(1 for n in names if means[n] > p90) >= 2
 
 
 @pytest.fixture(scope="module")
