@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.context import small_side
+from quarry.context import within_rows
 from quarry.operators.profiling import rank_by_frequency
 
 CODE_BROADCAST_ROWS = 1_000_000
@@ -41,15 +41,19 @@ def time_split(t: Column | str, cutoff: str) -> Column:
 
 
 def attach_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str], suffix: str = "_idx") -> DataFrame:
-    """Join each column's frequency code (``<col><suffix>``); a value without a code gets NULL."""
+    """Join each column's frequency code (``<col><suffix>``); a value without a code gets NULL.
+
+    The code table (one row per distinct value) is size-checked once; when it
+    is small every per-column join is a broadcast, otherwise a shuffle join.
+    """
+    small = within_rows(codes, CODE_BROADCAST_ROWS)
     out = df
     for c in cols:
         table = codes.where(F.col("column_name") == F.lit(c)).select(
             F.col("value").alias(f"__v_{c}"), F.col("idx").alias(f"{c}{suffix}")
         )
-        out = out.join(small_side(table, CODE_BROADCAST_ROWS), F.col(c) == F.col(f"__v_{c}"), "left").drop(
-            f"__v_{c}"
-        )
+        side = F.broadcast(table) if small else table
+        out = out.join(side, F.col(c) == F.col(f"__v_{c}"), "left").drop(f"__v_{c}")
     return out
 
 

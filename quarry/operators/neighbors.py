@@ -11,9 +11,11 @@ of three searches: the query's own category, the pool of selected
 categories and the pool of unselected categories (a pool may contain the
 query's own category; such rows are at distance ≤ the pool's, so they never
 hide a closer row).  Each search is a sorted-rank lookup: training rows are
-numbered in price order per search key and each query gathers the k ranks
-on either side of its position through equi-joins.  No pair of rows is ever
-enumerated, and every step is a join, a window per key or a grouped vote.
+numbered in price order per search key — range by range, with running
+offsets, so a large pool is spread over many tasks — and each query gathers
+the k ranks on either side of its position through equi-joins.  No pair of
+rows is ever enumerated, and every step is a join, a window over one price
+range, a per-key top-k or a grouped vote.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.context import local_rows
+from quarry.context import within_rows
 from quarry.operators.features import hash_bucket
 
 KEY = ["fraction", "bag", "kind", "kval"]
@@ -52,6 +55,94 @@ def bag_plan(rows: DataFrame, fractions: Sequence[float], bags: int, seed: int)
     return ranked.select("fraction", "bag", "feature", (F.col("__rank") <= keep).cast("int").alias("selected"))
 
 
+ROWS_PER_RANGE = 200_000
+TRAIN_STRUCT = "struct<t_id:bigint,t_price:double,t_cat:string,t_label:int,t_sel:int>"
+CANDIDATE_COLS = ["t_id", "t_price", "t_cat", "t_label", "t_sel"]
+
+
+def _train_struct() -> F.Column:
+    return F.struct(F.col("listing_id").alias("t_id"), F.col("price").alias("t_price"),
+                    F.col("category").alias("t_cat"), F.col("label").alias("t_label"),
+                    F.col("sel").alias("t_sel"))
+
+
+def sorted_neighbours(train: DataFrame, queries: DataFrame, k: int,
+                      rows_per_range: int | None = None) -> DataFrame:
+    """(fraction, bag, q_id, candidate fields): the k nearest training rows of every
+    query by (|sp_q − sp_t|, id) within the same search key, taken from each side.
+
+    Keys whose price is not selected (sp = 0 throughout) need only their k
+    smallest ids: a partial top-k per key, broadcast to the queries when the
+    (keys × k) table is small.  Keys with price order are split into price
+    ranges at approximate per-key quantiles; a training row's rank in key
+    order is its range's offset (running total of range counts) plus its
+    position inside the range, and a query's position is the count of cheaper
+    training rows.  Candidates are then fetched by equi-joins on (key, rank),
+    so no window ever holds more than one price range.  Rows sharing one
+    exact price stay in one range.
+    """
+    rows_per_range = rows_per_range or ROWS_PER_RANGE
+    by_id_train = train.where(F.col("s_p") == 0)
+    by_id_query = queries.where(F.col("s_p") == 0)
+    w_first = Window.partitionBy(*KEY).orderBy(F.col("listing_id").asc())
+    firsts = by_id_train.withColumn("__rn", F.row_number().over(w_first)).where(F.col("__rn") <= k).select(
+        *KEY, _train_struct().alias("t"))
+    firsts = F.broadcast(firsts) if within_rows(firsts, 2_000_000) else firsts
+    from_ids = by_id_query.select(*KEY, F.col("listing_id").alias("q_id")).join(firsts, KEY)
+
+    priced_train = train.where(F.col("s_p") != 0)
+    priced_query = queries.where(F.col("s_p") != 0)
+    sizes = priced_train.groupBy(*KEY).agg(F.count("*").alias("n"))
+    top = sizes.agg(F.max("n")).first()[0] or 0
+    ranges = max(1, -(-top // rows_per_range))
+    if ranges > 1:
+        probs = [i / ranges for i in range(1, ranges)]
+        bounds = priced_train.groupBy(*KEY).agg(F.percentile_approx("sp", probs, 10000).alias("__b"))
+        bounds = F.broadcast(bounds) if within_rows(bounds, 1_000_000) else bounds
+        rng = F.size(F.filter(F.col("__b"), lambda b: b < F.col("sp")))
+        priced_train = priced_train.join(bounds, KEY).withColumn("__r", rng).drop("__b")
+        priced_query = priced_query.join(bounds, KEY, "left").withColumn(
+            "__r", F.coalesce(rng, F.lit(0))).drop("__b")
+    else:
+        priced_train = priced_train.withColumn("__r", F.lit(0))
+        priced_query = priced_query.withColumn("__r", F.lit(0))
+    counts = priced_train.groupBy(*KEY, "__r").agg(F.count("*").alias("__c"))
+    before = Window.partitionBy(*KEY).orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*KEY, "__r", F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__off"))
+    offsets = F.broadcast(offsets) if within_rows(offsets, 2_000_000) else offsets
+
+    in_range = [*KEY, "__r"]
+    w_asc = Window.partitionBy(*in_range).orderBy(F.col("sp").asc(), F.col("listing_id").asc())
+    w_desc = Window.partitionBy(*in_range).orderBy(F.col("sp").asc(), F.col("listing_id").desc())
+    ranked = priced_train.join(offsets, in_range).select(
+        *KEY, _train_struct().alias("t"),
+        (F.col("__off") + F.row_number().over(w_asc)).alias("r_asc"),
+        (F.col("__off") + F.row_number().over(w_desc)).alias("r_left"),
+    )
+    both = priced_train.select(*in_range, "sp", "listing_id", F.lit(1).alias("is_train")).unionByName(
+        priced_query.select(*in_range, "sp", "listing_id", F.lit(0).alias("is_train")))
+    w_run = Window.partitionBy(*in_range).orderBy(F.col("sp").asc(), F.col("is_train").asc(),
+                                                   F.col("listing_id").asc()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    positions = both.withColumn("__lt", F.sum("is_train").over(w_run)).where(F.col("is_train") == 0).join(
+        offsets, in_range, "left").select(
+        *KEY, F.col("listing_id").alias("q_id"),
+        (F.coalesce(F.col("__off"), F.lit(0)) + F.col("__lt")).alias("n_lt"),
+        F.explode(F.sequence(F.lit(1), F.lit(k))).alias("j"),
+    )
+    right = positions.select(*KEY, "q_id", (F.col("n_lt") + F.col("j")).alias("r_asc")).join(
+        ranked.select(*KEY, "r_asc", "t"), [*KEY, "r_asc"])
+    left = positions.select(*KEY, "q_id", (F.col("n_lt") + 1 - F.col("j")).alias("r_left")).where(
+        F.col("r_left") >= 1).join(ranked.select(*KEY, "r_left", "t"), [*KEY, "r_left"])
+    found = (
+        from_ids.select("fraction", "bag", "q_id", "t")
+        .unionByName(right.select("fraction", "bag", "q_id", "t"))
+        .unionByName(left.select("fraction", "bag", "q_id", "t"))
+    )
+    return found.select("fraction", "bag", "q_id", *[F.col(f"t.{c}").alias(c) for c in CANDIDATE_COLS]).dropDuplicates(
+        ["fraction", "bag", "q_id", "t_id"])
+
+
 def bagged_knn_predictions(rows: DataFrame, fractions: Sequence[float], k: int = 5, bags: int = 10,
                            seed: int = 13) -> DataFrame:
     """(predictions, cached inputs): (fraction, listing_id, label, prediction) per test row.
@@ -62,7 +153,6 @@ def bagged_knn_predictions(rows: DataFrame, fractions: Sequence[float], k: int =
     label of its k nearest rows (ties to the lower label) and the final class
     is the majority over bags (ties to the lower label).
     """
-    spark = rows.sparkSession
     plan = bag_plan(rows, fractions, bags, seed).persist()
     psel = F.broadcast(plan.where(F.col("feature") == PRICE).select(
         "fraction", "bag", F.col("selected").cast("double").alias("s_p")))
@@ -92,37 +182,7 @@ def bagged_knn_predictions(rows: DataFrame, fractions: Sequence[float], k: int =
     query_keys = keyed(test, "cat", F.col("category")).unionByName(
         keyed(test, "pool", F.lit("1"))).unionByName(keyed(test, "pool", F.lit("0")))
 
-    # One partitioning per search key.  c_right numbers training rows in (price, id) order and
-    # c_left in (price, id descending) order; a query placed before equal-price training rows
-    # sees the count of strictly cheaper rows in both.  Range frames over those counts then
-    # collect the k training rows on each side of every query, skipping interleaved queries.
-    cols = ["t_id", "t_price", "t_cat", "t_label", "t_sel"]
-    both = train_keys.select(
-        *KEY, "sp", "listing_id", F.lit(1).alias("is_train"),
-        F.struct(F.col("listing_id").alias("t_id"), F.col("price").alias("t_price"),
-                 F.col("category").alias("t_cat"), F.col("label").alias("t_label"),
-                 F.col("sel").alias("t_sel")).alias("t"),
-    ).unionByName(query_keys.select(
-        *KEY, "sp", "listing_id", F.lit(0).alias("is_train"), F.lit(None).cast(
-            "struct<t_id:bigint,t_price:double,t_cat:string,t_label:int,t_sel:int>").alias("t"),
-    ))
-    upto = (Window.unboundedPreceding, 0)
-    w_r = Window.partitionBy(*KEY).orderBy("sp", "is_train", F.col("listing_id").asc()).rowsBetween(*upto)
-    w_l = Window.partitionBy(*KEY).orderBy("sp", "is_train", F.col("listing_id").desc()).rowsBetween(*upto)
-    counted = both.withColumn("c_right", F.sum("is_train").over(w_r)).withColumn(
-        "c_left", F.sum("is_train").over(w_l))
-    next_k = Window.partitionBy(*KEY).orderBy("c_right").rangeBetween(1, k)
-    prev_k = Window.partitionBy(*KEY).orderBy("c_left").rangeBetween(-(k - 1), 0)
-    train_side = F.when(F.col("is_train") == 1, F.col("t"))
-    gathered = counted.select(
-        *KEY, "is_train", F.col("listing_id").alias("q_id"),
-        F.collect_list(train_side).over(next_k).alias("right"),
-        F.collect_list(train_side).over(prev_k).alias("left"),
-    ).where(F.col("is_train") == 0)
-    cands = gathered.select(
-        "fraction", "bag", "q_id", F.explode(F.array_union("right", "left")).alias("t")
-    ).select("fraction", "bag", "q_id", *[F.col(f"t.{c}").alias(c) for c in cols]).dropDuplicates(
-        ["fraction", "bag", "q_id", "t_id"])
+    cands = sorted_neighbours(train_keys, query_keys, k)
     q = test.select(
         "fraction", "bag", F.col("listing_id").alias("q_id"), F.col("price").alias("q_price"),
         F.col("category").alias("q_cat"), F.col("sel").alias("q_sel"), "s_p",

@@ -3,7 +3,8 @@
 Spark's exact ``percentile`` aggregates merge every distinct value into a
 single final task.  ``quantiles`` instead:
 
-1. sketches each column with ``percentile_approx`` (partial aggregation);
+1. sketches each column with ``percentile_approx`` (partial aggregation) over
+   the (column, value) table, which is persisted for the three passes;
 2. counts, in one pass, the values below a narrow band around every target
    rank and the values inside it, widening a side only if the sketch missed;
 3. orders only the band values, whose number is bounded by the sketch
@@ -62,8 +63,17 @@ def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], method
     column without values gives NULL.
     """
     spark: SparkSession = df.sparkSession
-    long = to_long(df, cols)
     probs = [float(p) for p in probs]
+    long = to_long(df, cols).persist()
+    try:
+        return _quantiles(spark, long, cols, probs, method, approx, accuracy)
+    finally:
+        long.unpersist()
+
+
+def _quantiles(spark: SparkSession, long: DataFrame, cols: Sequence[str], probs: list[float], method: str,
+               approx: bool, accuracy: int) -> DataFrame:
+    """The passes over the persisted (column_name, v) table; returns literal rows."""
     if approx:
         sketch = long.groupBy("column_name").agg(
             F.percentile_approx("v", probs, accuracy).alias("q")
@@ -143,10 +153,8 @@ def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], method
     exact = picked.select(
         "column_name", "p",
         (F.col("v1") + (F.col("v2") - F.col("v1")) * F.col("w")).alias("value"),
-    )
-    if result_rows:
-        exact = exact.unionByName(local_rows(spark, result_rows, LONG_SCHEMA))
-    return exact
+    ).collect()
+    return local_rows(spark, [tuple(r) for r in exact] + result_rows, LONG_SCHEMA)
 
 
 def quantile_values(df: DataFrame, col: str, probs: Sequence[float], method: str = "linear",

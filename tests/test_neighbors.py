@@ -67,3 +67,10 @@ def test_accuracy_table_has_one_row_per_fraction(spark):
     out = bagged_knn_accuracy(df, [0.3, 0.5], k=3, bags=3, seed=1).collect()
     assert [r["fraction"] for r in out] == [0.3, 0.5]
     assert all(0.0 <= r["accuracy"] <= 1.0 for r in out)
+
+
+def test_matches_brute_force_over_many_price_ranges(spark, monkeypatch):
+    from quarry.operators import neighbors
+
+    monkeypatch.setattr(neighbors, "ROWS_PER_RANGE", 7)
+    test_matches_brute_force(spark)
