@@ -154,9 +154,10 @@ def bagged_knn_predictions(rows: DataFrame, fractions: Sequence[float], k: int =
     is the majority over bags (ties to the lower label).
     """
     plan = bag_plan(rows, fractions, bags, seed).persist()
-    psel = F.broadcast(plan.where(F.col("feature") == PRICE).select(
+    hint = F.broadcast if within_rows(plan, 2_000_000) else (lambda d: d)
+    psel = hint(plan.where(F.col("feature") == PRICE).select(
         "fraction", "bag", F.col("selected").cast("double").alias("s_p")))
-    csel = F.broadcast(plan.where(F.col("feature") != PRICE).select(
+    csel = hint(plan.where(F.col("feature") != PRICE).select(
         "fraction", "bag", F.col("feature").alias("category"), F.col("selected").alias("sel")))
     combos = F.array(*[
         F.struct(F.lit(float(f)).alias("fraction"), F.lit(b).alias("bag")) for f in fractions for b in range(bags)
