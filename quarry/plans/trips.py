@@ -120,10 +120,10 @@ METRIC_NAMES = (
 
 
 def metrics_table(trips: DataFrame) -> DataFrame:
-    """The seven headline metrics as (metric, value) text rows.
+    """The seven headline metrics as (metric, value) text rows, always seven.
 
     Leaders are keys (never a NULL key); percentiles are printed with two
-    decimals.
+    decimals; a metric without any value is NULL.
     """
     spark = trips.sparkSession
     pct = fare_percentiles(trips).collect()
@@ -140,7 +140,9 @@ def metrics_table(trips: DataFrame) -> DataFrame:
                  .otherwise(F.lit("destino")), F.lit("_con_mas_ingresos")).alias("metric"),
         F.col("postcode").alias("value"),
     )
-    return km_leader.unionByName(fare_leader).unionByName(pct_rows).unionByName(codes)
+    found = km_leader.unionByName(fare_leader).unionByName(pct_rows).unionByName(codes)
+    names = local_rows(spark, [(i, m) for i, m in enumerate(METRIC_NAMES)], "pos int, metric string")
+    return names.join(found, "metric", "left").orderBy("pos").select("metric", "value")
 
 
 def run_trip_report(spark: SparkSession, pattern: str, out_dir: str) -> DataFrame:

@@ -161,3 +161,13 @@ def test_frequency_codes_order_ties_by_text(spark):
     from quarry.operators.profiling import rank_by_frequency
     got = {r["value"]: r["idx"] for r in rank_by_frequency(df, ["currency"]).collect()}
     assert got == {"USD": 0.0, "CRC": 1.0, "EUR": 2.0}
+
+
+def test_trip_metrics_always_have_seven_rows(spark):
+    docs = spark.createDataFrame(
+        [("A", "f1", [("1", "2", "n/a", "100")]), ("B", "f2", [])],
+        "driver_id string, source_file string, "
+        "trips array<struct<origin_postcode:string, dest_postcode:string, km:string, rate_per_km:string>>")
+    rows = trips.metrics_table(trips.flatten_trips(docs)).collect()
+    assert [r["metric"] for r in rows] == list(trips.METRIC_NAMES)
+    assert all(r["value"] is None for r in rows)
