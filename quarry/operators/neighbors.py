@@ -34,6 +34,13 @@ KEY = ["fraction", "bag", "kind", "kval"]
 PRICE = "\u0000price"
 
 
+def majority(labels: F.Column) -> F.Column:
+    """The most frequent element of an array of labels, ties to the smallest; NULL when empty."""
+    tallies = F.transform(F.array_distinct(labels), lambda v: F.struct(
+        (-F.size(F.filter(labels, lambda x: x == v))).alias("neg_count"), v.alias("label")))
+    return F.try_element_at(F.array_sort(tallies), F.lit(1))["label"]
+
+
 def bag_plan(rows: DataFrame, fractions: Sequence[float], bags: int, seed: int) -> DataFrame:
     """(fraction, bag, feature, selected) for the price feature and every category.
 
@@ -66,20 +73,46 @@ def _train_struct() -> F.Column:
                     F.col("sel").alias("t_sel"))
 
 
-def sorted_neighbours(train: DataFrame, queries: DataFrame, k: int,
+def _within_key_neighbours(train: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """(KEY, q_id, t): the k training rows on each side of every query, for keys small
+    enough for one task.  Two running counts give each query its position in
+    both tie orders; range frames over those counts collect the k training
+    rows on either side, skipping interleaved queries."""
+    both = train.select(*KEY, "sp", "listing_id", F.lit(1).alias("is_train"), _train_struct().alias("t")).unionByName(
+        queries.select(*KEY, "sp", "listing_id", F.lit(0).alias("is_train"),
+                       F.lit(None).cast(TRAIN_STRUCT).alias("t")))
+    upto = (Window.unboundedPreceding, 0)
+    w_r = Window.partitionBy(*KEY).orderBy("sp", "is_train", F.col("listing_id").asc()).rowsBetween(*upto)
+    w_l = Window.partitionBy(*KEY).orderBy("sp", "is_train", F.col("listing_id").desc()).rowsBetween(*upto)
+    counted = both.withColumn("c_right", F.sum("is_train").over(w_r)).withColumn(
+        "c_left", F.sum("is_train").over(w_l))
+    next_k = Window.partitionBy(*KEY).orderBy("c_right").rangeBetween(1, k)
+    prev_k = Window.partitionBy(*KEY).orderBy("c_left").rangeBetween(-(k - 1), 0)
+    train_side = F.when(F.col("is_train") == 1, F.col("t"))
+    gathered = counted.select(
+        *KEY, "is_train", F.col("listing_id").alias("q_id"),
+        F.collect_list(train_side).over(next_k).alias("right"),
+        F.collect_list(train_side).over(prev_k).alias("left"),
+    ).where(F.col("is_train") == 0)
+    return gathered.select(*KEY, "q_id", F.explode(F.array_union("right", "left")).alias("t"))
+
+
+def sorted_neighbours(train: DataFrame, queries: DataFrame, k: int, max_key_rows: int, max_keys: int,
                       rows_per_range: int | None = None) -> DataFrame:
     """(fraction, bag, q_id, candidate fields): the k nearest training rows of every
     query by (|sp_q − sp_t|, id) within the same search key, taken from each side.
 
     Keys whose price is not selected (sp = 0 throughout) need only their k
     smallest ids: a partial top-k per key, broadcast to the queries when the
-    (keys × k) table is small.  Keys with price order are split into price
+    (keys × k) table is small.  ``max_key_rows`` bounds the training rows of
+    any key and ``max_keys`` the number of keys.  Keys with price order are split into price
     ranges at approximate per-key quantiles; a training row's rank in key
     order is its range's offset (running total of range counts) plus its
     position inside the range, and a query's position is the count of cheaper
     training rows.  Candidates are then fetched by equi-joins on (key, rank),
     so no window ever holds more than one price range.  Rows sharing one
-    exact price stay in one range.
+    exact price stay in one range.  When every key already fits in one range
+    a single window per key collects the neighbours with range frames.
     """
     rows_per_range = rows_per_range or ROWS_PER_RANGE
     by_id_train = train.where(F.col("s_p") == 0)
@@ -87,14 +120,19 @@ def sorted_neighbours(train: DataFrame, queries: DataFrame, k: int,
     w_first = Window.partitionBy(*KEY).orderBy(F.col("listing_id").asc())
     firsts = by_id_train.withColumn("__rn", F.row_number().over(w_first)).where(F.col("__rn") <= k).select(
         *KEY, _train_struct().alias("t"))
-    firsts = F.broadcast(firsts) if within_rows(firsts, 2_000_000) else firsts
+    firsts = F.broadcast(firsts) if max_keys * k <= 2_000_000 else firsts
     from_ids = by_id_query.select(*KEY, F.col("listing_id").alias("q_id")).join(firsts, KEY)
 
     priced_train = train.where(F.col("s_p") != 0)
     priced_query = queries.where(F.col("s_p") != 0)
-    sizes = priced_train.groupBy(*KEY).agg(F.count("*").alias("n"))
-    top = sizes.agg(F.max("n")).first()[0] or 0
+    top = max_key_rows
+    if top > rows_per_range:
+        top = priced_train.groupBy(*KEY).agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] or 0
     ranges = max(1, -(-top // rows_per_range))
+    if ranges == 1:
+        near = _within_key_neighbours(priced_train, priced_query, k)
+        found = from_ids.select(*KEY, "q_id", "t").unionByName(near)
+        return found.select("fraction", "bag", "q_id", *[F.col(f"t.{c}").alias(c) for c in CANDIDATE_COLS])
     if ranges > 1:
         probs = [i / ranges for i in range(1, ranges)]
         bounds = priced_train.groupBy(*KEY).agg(F.percentile_approx("sp", probs, 10000).alias("__b"))
@@ -139,8 +177,7 @@ def sorted_neighbours(train: DataFrame, queries: DataFrame, k: int,
         .unionByName(right.select("fraction", "bag", "q_id", "t"))
         .unionByName(left.select("fraction", "bag", "q_id", "t"))
     )
-    return found.select("fraction", "bag", "q_id", *[F.col(f"t.{c}").alias(c) for c in CANDIDATE_COLS]).dropDuplicates(
-        ["fraction", "bag", "q_id", "t_id"])
+    return found.select("fraction", "bag", "q_id", *[F.col(f"t.{c}").alias(c) for c in CANDIDATE_COLS])
 
 
 def bagged_knn_predictions(rows: DataFrame, fractions: Sequence[float], k: int = 5, bags: int = 10,
@@ -154,7 +191,8 @@ def bagged_knn_predictions(rows: DataFrame, fractions: Sequence[float], k: int =
     is the majority over bags (ties to the lower label).
     """
     plan = bag_plan(rows, fractions, bags, seed).persist()
-    hint = F.broadcast if within_rows(plan, 2_000_000) else (lambda d: d)
+    plan_rows = plan.count()
+    hint = F.broadcast if plan_rows <= 2_000_000 else (lambda d: d)
     psel = hint(plan.where(F.col("feature") == PRICE).select(
         "fraction", "bag", F.col("selected").cast("double").alias("s_p")))
     csel = hint(plan.where(F.col("feature") != PRICE).select(
@@ -183,29 +221,30 @@ def bagged_knn_predictions(rows: DataFrame, fractions: Sequence[float], k: int =
     query_keys = keyed(test, "cat", F.col("category")).unionByName(
         keyed(test, "pool", F.lit("1"))).unionByName(keyed(test, "pool", F.lit("0")))
 
-    cands = sorted_neighbours(train_keys, query_keys, k)
+    n_train = rows.where(F.col("split") == "train").count()
+    # A key never holds more than every training row; keys are categories and pools per bag.
+    cands = sorted_neighbours(train_keys, query_keys, k, max_key_rows=n_train, max_keys=plan_rows + 2 * len(fractions) * bags)
+    # At most 3 × 2k candidates per (bag, query): keep them as one small array and finish
+    # with array functions (dedupe, distance, order, vote) instead of further shuffles.
+    per_query = cands.groupBy("fraction", "bag", "q_id").agg(
+        F.array_distinct(F.collect_list(F.struct(*CANDIDATE_COLS))).alias("cands"))
     q = test.select(
         "fraction", "bag", F.col("listing_id").alias("q_id"), F.col("price").alias("q_price"),
         F.col("category").alias("q_cat"), F.col("sel").alias("q_sel"), "s_p",
     )
-    scored = cands.join(q, ["fraction", "bag", "q_id"]).withColumn(
-        "d2",
-        F.col("s_p") * F.pow(F.col("q_price") - F.col("t_price"), 2)
-        + F.when(F.col("q_cat") != F.col("t_cat"), F.col("q_sel") + F.col("t_sel")).otherwise(0),
-    )
-    w_near = Window.partitionBy("fraction", "bag", "q_id").orderBy(F.col("d2").asc(), F.col("t_id").asc())
-    nearest = scored.withColumn("rn", F.row_number().over(w_near)).where(F.col("rn") <= k)
-
-    bag_votes = nearest.groupBy("fraction", "bag", "q_id", "t_label").agg(F.count("*").alias("votes"))
-    w_bag = Window.partitionBy("fraction", "bag", "q_id").orderBy(F.col("votes").desc(), F.col("t_label").asc())
-    bag_pred = bag_votes.withColumn("rn", F.row_number().over(w_bag)).where(F.col("rn") == 1).select(
-        "fraction", "q_id", F.col("t_label").alias("bag_label")
-    )
-    final_votes = bag_pred.groupBy("fraction", "q_id", "bag_label").agg(F.count("*").alias("votes"))
-    w_final = Window.partitionBy("fraction", "q_id").orderBy(F.col("votes").desc(), F.col("bag_label").asc())
-    final = final_votes.withColumn("rn", F.row_number().over(w_final)).where(F.col("rn") == 1).select(
-        "fraction", F.col("q_id").alias("listing_id"), F.col("bag_label").alias("prediction")
+    scored = per_query.join(q, ["fraction", "bag", "q_id"]).select(
+        "fraction", "q_id",
+        F.transform("cands", lambda t: F.struct(
+            (F.col("s_p") * F.pow(F.col("q_price") - t["t_price"], 2)
+             + F.when(F.col("q_cat") != t["t_cat"], F.col("q_sel") + t["t_sel"]).otherwise(0)).alias("d2"),
+            t["t_id"].alias("t_id"), t["t_label"].alias("t_label"),
+        )).alias("scored"),
     )
+    nearest = F.slice(F.array_sort("scored"), 1, k)
+    bag_pred = scored.select("fraction", "q_id", majority(F.transform(nearest, lambda t: t["t_label"])).alias(
+        "bag_label"))
+    final = bag_pred.groupBy("fraction", "q_id").agg(F.collect_list("bag_label").alias("votes")).select(
+        "fraction", F.col("q_id").alias("listing_id"), majority(F.col("votes")).alias("prediction"))
     tests = rows.where(F.col("split") == "test").select(
         "listing_id", "label", F.explode(F.array(*[F.lit(float(f)) for f in fractions])).alias("fraction")
     )
