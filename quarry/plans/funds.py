@@ -105,6 +105,18 @@ def margin_series(cells: DataFrame) -> DataFrame:
     return margin_series_and_rejects(cells)[0]
 
 
+def statement_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells of every statement workbook under ``folder`` that the margin series reads.
+
+    Summary sheets and rows other than the header and value rows are skipped
+    while each workbook is parsed, so they never leave the task.
+    """
+    from quarry.sources.workbook import read_workbook_cells
+
+    return read_workbook_cells(spark, folder, base=folder, min_sheet_index=FIRST_FUND_SHEET,
+                               rows=[HEADER_ROW, VALUE_ROW])
+
+
 # ---------------------------------------------------------------- holdings
 
 # 1-based columns of a monthly holdings sheet (A, C, I, O, P, U, W, Y, Z, AA, AB) and their fields.

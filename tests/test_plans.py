@@ -52,3 +52,20 @@ def test_report_aggregates_activities_once(spark, tiny_dir):
     df.collect()
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "ReusedExchange" in text or text.count("activities.parquet") == 1
+
+
+@pytest.mark.parametrize("query", [cycling.rider_report, trips.driver_revenue_percentiles,
+                                   inventory.inventory_forecast_per_product, census.census_split])
+def test_results_do_not_depend_on_partitioning(spark, odd_dir, query):
+    from tests.oracle import rows_match
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = [tuple(r) for r in query(spark, odd_dir).collect()]
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        many = [tuple(r) for r in query(spark, odd_dir).collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    ok, msg = rows_match(few, many, rel=1e-12, abs_tol=1e-12)
+    assert ok, msg

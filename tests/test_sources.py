@@ -75,6 +75,9 @@ def test_statement_workbooks_become_a_margin_series(spark, scratch_dir):
     got = sorted((r["fund_code"], r["month"], r["margin"]) for r in series.collect())
     assert got == [("FUND1", dt.date(2020, 1, 1), 0.05), ("FUND2", dt.date(2021, 5, 1), 0.0)]
     assert [r["cell_value"] for r in rejects.collect()] == ["n.d."]
+    pruned = funds.statement_cells(spark, folder)
+    assert pruned.where("sheet_index < 3 OR row_no NOT IN (12, 16)").count() == 0
+    assert sorted(tuple(r) for r in funds.margin_series(pruned).collect()) == got
 
 
 def test_holdings_workbook_rows(spark, scratch_dir):
