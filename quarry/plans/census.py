@@ -302,7 +302,7 @@ def census_logistic_auc(spark: SparkSession, data_dir: str) -> DataFrame:
         table.unpersist()
 
 
-# Reference SQL (DuckDB) stating what each query returns.
+# DuckDB SQL over the same tables stating what each query returns; the tests compare each job with it.
 _ALL_COLUMNS = ("person_id", "age", "workclass", "fnlwgt", "education", "education_num", "marital_status",
                 "occupation", "relationship", "race", "sex", "capital_gain", "capital_loss", "hours_per_week",
                 "native_country", "income")

@@ -178,7 +178,7 @@ def route_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.select("n", "mean", "stddev", "min", "q1", "median", "q3", "max")
 
 
-# Reference SQL (DuckDB, tables registered under their names) stating what each query returns.
+# DuckDB SQL over the same tables (registered under their names) stating what each query returns; the tests compare each job with it.
 _JOINED_SQL = """
     SELECT r.rider_id, r.rider_name, r.province, a.route_id AS activity_route_id,
            a.rider_id AS activity_rider_id, a.activity_date, t.route_id AS route_route_id,

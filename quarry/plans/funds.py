@@ -410,7 +410,7 @@ def fund_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return top
 
 
-# Reference SQL (DuckDB) stating what each query returns.
+# DuckDB SQL over the same tables stating what each query returns; the tests compare each job with it.
 _SERIES_SQL = r"""
     WITH hdr AS (SELECT workbook, sheet_index, sheet, col_no, cell_value AS header
                  FROM margin_cells WHERE sheet_index >= 3 AND row_no = 12 AND col_no >= 3),

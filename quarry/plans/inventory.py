@@ -323,7 +323,7 @@ def inventory_ordered_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_movements(read_table(spark, data_dir, "movements"))
 
 
-# Reference SQL (DuckDB) stating what each query returns.
+# DuckDB SQL over the same tables stating what each query returns; the tests compare each job with it.
 _CLEAN_SQL = r"""
     SELECT product_name AS product,
            CASE WHEN regexp_full_match(substr(trim(created_at), 1, 7), '[0-9]{4}-[0-9]{2}')

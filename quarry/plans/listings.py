@@ -313,7 +313,7 @@ def listings_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.unpersist()
 
 
-# Reference SQL (DuckDB) stating what each query returns.
+# DuckDB SQL over the same tables stating what each query returns; the tests compare each job with it.
 _NUM = r"'[+-]?[0-9]+(\.[0-9]+)?'"
 
 

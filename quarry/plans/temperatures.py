@@ -43,7 +43,7 @@ def temperature_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return kernel_density(read_table(spark, data_dir, "temperatures"), "temp", GRID_POINTS)
 
 
-# Reference SQL (DuckDB) stating what each query returns.
+# DuckDB SQL over the same tables stating what each query returns; the tests compare each job with it.
 TEMPERATURE_SCALING_SQL = r"""
     WITH r AS (SELECT station_id,
                       CASE WHEN regexp_full_match(trim(reading_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')

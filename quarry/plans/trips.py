@@ -171,7 +171,7 @@ def trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_trip_report(spark, table_path(data_dir, "trip_docs"), run_dir(spark, "trip_report"))
 
 
-# Reference SQL (DuckDB) stating what each query returns.
+# DuckDB SQL over the same tables stating what each query returns; the tests compare each job with it.
 _TRIPS_SQL = r"""
     WITH t AS (SELECT driver_id, unnest(trips) AS t FROM trip_docs),
     p AS (SELECT driver_id, t.origin_postcode AS origin, t.dest_postcode AS destination,

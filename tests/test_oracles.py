@@ -1,4 +1,4 @@
-"""Each query against its reference SQL (DuckDB over the same Parquet tables).
+"""Each query against the DuckDB SQL that states its result, over the same Parquet tables.
 
 Run on the smallest scale and on the odd tables, which hold NULLs, repeated
 rows and repeated keys.
@@ -83,6 +83,6 @@ PAIRS = [
 
 @pytest.mark.parametrize("query,sql", PAIRS, ids=[q.__name__ for q, _ in PAIRS])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_query_matches_reference_sql(spark, data_root, query, sql, scale):
+def test_query_matches_its_sql(spark, data_root, query, sql, scale):
     data_dir = f"{data_root}/{scale}"
     assert_matches(query(spark, data_dir), sql, data_dir, rel=1e-7, abs_tol=1e-7)
