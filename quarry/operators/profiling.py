@@ -180,8 +180,15 @@ def filter_funnel(df: DataFrame, steps: Sequence[tuple[str, Column]]) -> DataFra
     return local_rows(df.sparkSession, out, "step_no int, step string, rows long")
 
 
+def _present(df: DataFrame, col: str) -> DataFrame:
+    """Rows with a value: NULL and NaN excluded (Spark orders NaN above every number)."""
+    v = _q(col).cast("double")
+    return df.where(v.isNotNull() & ~F.isnan(v))
+
+
 def _range_stats(df: DataFrame, col: str):
-    return df.agg(F.count(_q(col)).alias("n"), F.min(_q(col)).alias("lo"), F.max(_q(col)).alias("hi")).collect()[0]
+    return _present(df, col).agg(
+        F.count(_q(col)).alias("n"), F.min(_q(col)).alias("lo"), F.max(_q(col)).alias("hi")).collect()[0]
 
 
 def bin_index(value: Column, lo: float, width: float, bins: int) -> Column:
@@ -206,7 +213,7 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
     nbins = bins if hi > lo else 1
     width = (hi - lo) / nbins
     counts = (
-        df.where(_q(col).isNotNull())
+        _present(df, col)
         .select(bin_index(_q(col).cast("double"), lo, width, nbins).alias("bin"))
         .groupBy("bin").agg(F.count("*").alias("cnt"))
     )
@@ -231,7 +238,8 @@ def kernel_density(df: DataFrame, col: str, points: int = 64) -> DataFrame:
     """
     spark = df.sparkSession
     schema = "point int, x double, density double"
-    st = df.agg(
+    present = _present(df, col)
+    st = present.agg(
         F.count(_q(col)).alias("n"), F.min(_q(col)).alias("lo"), F.max(_q(col)).alias("hi"),
         F.stddev_samp(_q(col)).alias("sd"),
     ).collect()[0]
@@ -246,7 +254,7 @@ def kernel_density(df: DataFrame, col: str, points: int = 64) -> DataFrame:
     aggs = [
         F.avg(F.exp(-0.5 * F.pow((F.lit(x) - v) / F.lit(h), 2))).alias(f"d{i}") for i, x in enumerate(xs)
     ]
-    row = df.where(_q(col).isNotNull()).agg(*aggs).collect()[0]
+    row = present.agg(*aggs).collect()[0]
     out = [(i + 1, x, row[f"d{i}"] * norm) for i, x in enumerate(xs)]
     return local_rows(spark, out, schema)
 

@@ -58,3 +58,14 @@ def test_fill_median_uses_each_columns_own_median(spark):
     df = spark.createDataFrame([(1.0, 10.0), (3.0, None), (None, 30.0), (10.0, 40.0)], "price double, rating double")
     out = sorted(tuple(r) for r in fill_median(df, ["price", "rating"]).collect())
     assert out == sorted([(1.0, 10.0), (3.0, 30.0), (3.0, 30.0), (10.0, 40.0)])
+
+
+def test_histogram_and_density_ignore_nan_and_null(spark):
+    from quarry.operators.profiling import histogram, kernel_density
+
+    df = spark.createDataFrame([(0.0,), (1.0,), (2.0,), (float("nan"),), (None,), (2.0,)], "v double")
+    hist = histogram(df, "v", 4).collect()
+    assert [r["cnt"] for r in hist] == [1, 0, 1, 2] and hist[-1]["hi"] == 2.0
+    assert abs(sum(r["density"] * 0.5 for r in hist) - 1.0) < 1e-12
+    dens = kernel_density(df, "v", 5).collect()
+    assert len(dens) == 5 and all(r["density"] > 0 for r in dens)
