@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.context import local_rows
+from quarry.context import local_rows, within_rows
 from quarry.operators.quantiles import quantiles
 
 
@@ -275,17 +275,55 @@ def joint_counts(df: DataFrame, pairs: Mapping[str, tuple[Column, Column]]) -> D
     return long.groupBy("pair", "x", "y").agg(F.count("*").alias("cnt"))
 
 
+WINDOW_RANK_ROWS = 1_000_000
+
+
 def rank_by_frequency(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """(column_name, value, idx): 0.0 for each column's most frequent value, ties by text.
 
-    NULL gets no index.  The per-value counts are aggregated map-side; only
-    the (small) table of distinct values is ordered, one window per column.
+    NULL gets no index.  Per-value counts are aggregated map-side.  While
+    the table of distinct values is small it is numbered with one window
+    per column; a larger one is numbered by ``ordered_positions``, a
+    distributed sort, so no task ever holds a whole column's domain.
     """
     counts = (
         _stack_text(df, cols).where(F.col("value").isNotNull())
         .groupBy("column_name", "value").agg(F.count("*").alias("cnt"))
     )
-    w = Window.partitionBy("column_name").orderBy(F.col("cnt").desc(), F.col("value").asc())
-    return counts.select(
-        "column_name", "value", (F.row_number().over(w) - 1).cast("double").alias("idx")
+    if within_rows(counts, WINDOW_RANK_ROWS):
+        w = Window.partitionBy("column_name").orderBy(F.col("cnt").desc(), F.col("value").asc())
+        return counts.select(
+            "column_name", "value", (F.row_number().over(w) - 1).cast("double").alias("idx")
+        )
+    pos = ordered_positions(counts, [F.col("column_name").asc(), F.col("cnt").desc(), F.col("value").asc()])
+    first = pos.groupBy("column_name").agg(F.min("__pos").alias("__first"))
+    return pos.join(first, "column_name").select(
+        "column_name", "value", (F.col("__pos") - F.col("__first")).cast("double").alias("idx")
+    )
+
+
+def ordered_positions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` with ``__pos``, its 0-based position in ``order``, computed without a single task.
+
+    The rows are range-partitioned and sorted by ``order``, tagged with
+    their partition and a row id (consecutive inside a partition), and
+    checkpointed so that the tags stay fixed if a partition is recomputed.
+    A row's position is the number of rows in earlier partitions plus its
+    place inside its own.  The order must be total (no ties).
+    """
+    from quarry.context import shared_dir
+
+    shared_dir(df.sparkSession)
+    tagged = df.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__mid")
+    ).checkpoint()
+    sizes = sorted((r["__pid"], r["n"], r["first"]) for r in tagged.groupBy("__pid").agg(
+        F.count("*").alias("n"), F.min("__mid").alias("first")).collect())
+    offsets, running = [], 0
+    for pid, n, first in sizes:
+        offsets.append((pid, running, first))
+        running += n
+    table = local_rows(df.sparkSession, offsets, "__pid int, __off long, __first long")
+    return tagged.join(F.broadcast(table), "__pid").select(
+        *df.columns, (F.col("__off") + F.col("__mid") - F.col("__first")).alias("__pos")
     )

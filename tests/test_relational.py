@@ -171,3 +171,15 @@ def test_trip_metrics_always_have_seven_rows(spark):
     rows = trips.metrics_table(trips.flatten_trips(docs)).collect()
     assert [r["metric"] for r in rows] == list(trips.METRIC_NAMES)
     assert all(r["value"] is None for r in rows)
+
+
+def test_frequency_codes_by_distributed_sort(spark, monkeypatch):
+    from quarry.operators import profiling
+
+    rng = __import__("random").Random(4)
+    rows = [(rng.choice("abcdefghij") * rng.randint(1, 3), rng.choice(["x", "y", None])) for _ in range(500)]
+    df = spark.createDataFrame(rows, "a string, b string").repartition(5)
+    window = {(r[0], r[1]): r[2] for r in profiling.rank_by_frequency(df, ["a", "b"]).collect()}
+    monkeypatch.setattr(profiling, "WINDOW_RANK_ROWS", 3)
+    spread = {(r[0], r[1]): r[2] for r in profiling.rank_by_frequency(df, ["a", "b"]).collect()}
+    assert spread == window and sorted(v for (c, _), v in window.items() if c == "b") == [0.0, 1.0]
