@@ -11,11 +11,11 @@ of three searches: the query's own category, the pool of selected
 categories and the pool of unselected categories (a pool may contain the
 query's own category; such rows are at distance ≤ the pool's, so they never
 hide a closer row).  Each search is a sorted-rank lookup: training rows are
-numbered in price order per search key — range by range, with running
-offsets, so a large pool is spread over many tasks — and each query gathers
-the k ranks on either side of its position through equi-joins.  No pair of
-rows is ever enumerated, and every step is a join, a window over one price
-range, a per-key top-k or a grouped vote.
+numbered in price order per search key — with one window per key while a
+key fits in a task, else by distributed sorts on a total order — and each
+query gathers the k ranks on either side of its position.  No pair of rows
+is ever enumerated; each query's few candidates are ordered and voted on
+with array functions.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.context import local_rows
-from quarry.context import within_rows
+from quarry.operators.profiling import ordered_positions
 from quarry.operators.features import hash_bucket
 
 KEY = ["fraction", "bag", "kind", "kval"]
@@ -105,14 +105,14 @@ def sorted_neighbours(train: DataFrame, queries: DataFrame, k: int, max_key_rows
     Keys whose price is not selected (sp = 0 throughout) need only their k
     smallest ids: a partial top-k per key, broadcast to the queries when the
     (keys × k) table is small.  ``max_key_rows`` bounds the training rows of
-    any key and ``max_keys`` the number of keys.  Keys with price order are split into price
-    ranges at approximate per-key quantiles; a training row's rank in key
-    order is its range's offset (running total of range counts) plus its
-    position inside the range, and a query's position is the count of cheaper
-    training rows.  Candidates are then fetched by equi-joins on (key, rank),
-    so no window ever holds more than one price range.  Rows sharing one
-    exact price stay in one range.  When every key already fits in one range
-    a single window per key collects the neighbours with range frames.
+    any key and ``max_keys`` the number of keys.  When every key fits in one
+    task, a single window per key collects the neighbours with range frames.
+    Otherwise training rows are numbered in key order by distributed sorts on
+    total orders (price, then id; ascending and descending id), a query's
+    position is the count of cheaper training rows (its place in the merged
+    order minus its place among queries), and candidates are fetched by
+    equi-joins on (key, rank).  No task holds a whole key, even when many
+    rows share one price.
     """
     rows_per_range = rows_per_range or ROWS_PER_RANGE
     by_id_train = train.where(F.col("s_p") == 0)
@@ -128,50 +128,39 @@ def sorted_neighbours(train: DataFrame, queries: DataFrame, k: int, max_key_rows
     top = max_key_rows
     if top > rows_per_range:
         top = priced_train.groupBy(*KEY).agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] or 0
-    ranges = max(1, -(-top // rows_per_range))
-    if ranges == 1:
+    if top <= rows_per_range:
         near = _within_key_neighbours(priced_train, priced_query, k)
         found = from_ids.select(*KEY, "q_id", "t").unionByName(near)
         return found.select("fraction", "bag", "q_id", *[F.col(f"t.{c}").alias(c) for c in CANDIDATE_COLS])
-    if ranges > 1:
-        probs = [i / ranges for i in range(1, ranges)]
-        bounds = priced_train.groupBy(*KEY).agg(F.percentile_approx("sp", probs, 10000).alias("__b"))
-        bounds = F.broadcast(bounds) if within_rows(bounds, 1_000_000) else bounds
-        rng = F.size(F.filter(F.col("__b"), lambda b: b < F.col("sp")))
-        priced_train = priced_train.join(bounds, KEY).withColumn("__r", rng).drop("__b")
-        priced_query = priced_query.join(bounds, KEY, "left").withColumn(
-            "__r", F.coalesce(rng, F.lit(0))).drop("__b")
-    else:
-        priced_train = priced_train.withColumn("__r", F.lit(0))
-        priced_query = priced_query.withColumn("__r", F.lit(0))
-    counts = priced_train.groupBy(*KEY, "__r").agg(F.count("*").alias("__c"))
-    before = Window.partitionBy(*KEY).orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*KEY, "__r", F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__off"))
-    offsets = F.broadcast(offsets) if within_rows(offsets, 2_000_000) else offsets
-
-    in_range = [*KEY, "__r"]
-    w_asc = Window.partitionBy(*in_range).orderBy(F.col("sp").asc(), F.col("listing_id").asc())
-    w_desc = Window.partitionBy(*in_range).orderBy(F.col("sp").asc(), F.col("listing_id").desc())
-    ranked = priced_train.join(offsets, in_range).select(
-        *KEY, _train_struct().alias("t"),
-        (F.col("__off") + F.row_number().over(w_asc)).alias("r_asc"),
-        (F.col("__off") + F.row_number().over(w_desc)).alias("r_left"),
-    )
-    both = priced_train.select(*in_range, "sp", "listing_id", F.lit(1).alias("is_train")).unionByName(
-        priced_query.select(*in_range, "sp", "listing_id", F.lit(0).alias("is_train")))
-    w_run = Window.partitionBy(*in_range).orderBy(F.col("sp").asc(), F.col("is_train").asc(),
-                                                   F.col("listing_id").asc()).rowsBetween(
-        Window.unboundedPreceding, 0)
-    positions = both.withColumn("__lt", F.sum("is_train").over(w_run)).where(F.col("is_train") == 0).join(
-        offsets, in_range, "left").select(
-        *KEY, F.col("listing_id").alias("q_id"),
-        (F.coalesce(F.col("__off"), F.lit(0)) + F.col("__lt")).alias("n_lt"),
+    # Keys too large for one task: number rows with distributed sorts on total orders
+    # (ties broken by id), so even rows sharing one price are spread over many tasks.
+    def key_positions(df: DataFrame, order: list) -> DataFrame:
+        pos = ordered_positions(df, [*[F.col(c).asc() for c in KEY], *order])
+        first = pos.groupBy(*KEY).agg(F.min("__pos").alias("__first"))
+        return pos.join(first, KEY).withColumn("__rank", F.col("__pos") - F.col("__first") + 1).drop(
+            "__pos", "__first")
+
+    tr = priced_train.select(*KEY, "sp", "listing_id", _train_struct().alias("t"))
+    by_asc = key_positions(tr, [F.col("sp").asc(), F.col("listing_id").asc()]).select(
+        *KEY, "t", F.col("__rank").alias("r_asc"))
+    by_left = key_positions(tr, [F.col("sp").asc(), F.col("listing_id").desc()]).select(
+        *KEY, "t", F.col("__rank").alias("r_left"))
+    both = tr.select(*KEY, "sp", "listing_id", F.lit(1).alias("is_train")).unionByName(
+        priced_query.select(*KEY, "sp", "listing_id", F.lit(0).alias("is_train")))
+    in_union = key_positions(both, [F.col("sp").asc(), F.col("is_train").asc(), F.col("listing_id").asc()]).where(
+        F.col("is_train") == 0).select(*KEY, "listing_id", F.col("__rank").alias("__u"))
+    among_queries = key_positions(priced_query.select(*KEY, "sp", "listing_id"),
+                                  [F.col("sp").asc(), F.col("listing_id").asc()]).select(
+        *KEY, "listing_id", F.col("__rank").alias("__q"))
+    positions = in_union.join(among_queries, [*KEY, "listing_id"]).select(
+        *KEY, F.col("listing_id").alias("q_id"), (F.col("__u") - F.col("__q")).alias("n_lt"),
         F.explode(F.sequence(F.lit(1), F.lit(k))).alias("j"),
     )
+    ranked_right, ranked_left = by_asc, by_left
     right = positions.select(*KEY, "q_id", (F.col("n_lt") + F.col("j")).alias("r_asc")).join(
-        ranked.select(*KEY, "r_asc", "t"), [*KEY, "r_asc"])
+        ranked_right, [*KEY, "r_asc"])
     left = positions.select(*KEY, "q_id", (F.col("n_lt") + 1 - F.col("j")).alias("r_left")).where(
-        F.col("r_left") >= 1).join(ranked.select(*KEY, "r_left", "t"), [*KEY, "r_left"])
+        F.col("r_left") >= 1).join(ranked_left, [*KEY, "r_left"])
     found = (
         from_ids.select("fraction", "bag", "q_id", "t")
         .unionByName(right.select("fraction", "bag", "q_id", "t"))

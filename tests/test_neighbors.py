@@ -74,3 +74,22 @@ def test_matches_brute_force_over_many_price_ranges(spark, monkeypatch):
 
     monkeypatch.setattr(neighbors, "ROWS_PER_RANGE", 7)
     test_matches_brute_force(spark)
+
+
+def test_distributed_search_with_one_shared_price(spark, monkeypatch):
+    from quarry.operators import neighbors
+
+    monkeypatch.setattr(neighbors, "ROWS_PER_RANGE", 5)
+    rows = [(i, "train" if i % 3 else "test", i % 3, 1.0 if i % 2 else 2.0, "a" if i % 5 else "b")
+            for i in range(1, 61)]
+    df = spark.createDataFrame(rows, "listing_id bigint, split string, label int, price double, category string")
+    preds, cached = neighbors.bagged_knn_predictions(df, [0.6], 3, 2, 7)
+    got = {r["listing_id"]: r["prediction"] for r in preds.collect()}
+    for c in cached:
+        c.unpersist()
+    monkeypatch.setattr(neighbors, "ROWS_PER_RANGE", 10_000)
+    preds, cached = neighbors.bagged_knn_predictions(df, [0.6], 3, 2, 7)
+    want = {r["listing_id"]: r["prediction"] for r in preds.collect()}
+    for c in cached:
+        c.unpersist()
+    assert got == want and len(got) == 20
