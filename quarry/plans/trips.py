@@ -224,3 +224,17 @@ DRIVER_REVENUE_PERCENTILES_SQL = f"""
     UNION ALL SELECT 0.5, quantile_disc(total, 0.5) FROM d
     UNION ALL SELECT 0.75, quantile_disc(total, 0.75) FROM d
 """
+
+TRIP_REPORT_SQL = f"""
+    WITH f AS ({_TRIPS_SQL}),
+    d AS (SELECT driver_id, SUM(km) AS km, SUM(fare) AS fare FROM f WHERE driver_id IS NOT NULL GROUP BY driver_id),
+    p AS ({DRIVER_REVENUE_PERCENTILES_SQL}),
+    r AS ({TOP_POSTCODE_BY_REVENUE_SQL})
+    SELECT 'persona_con_mas_kilometros' AS metric,
+           (SELECT driver_id FROM d WHERE km IS NOT NULL ORDER BY km DESC, driver_id LIMIT 1) AS value
+    UNION ALL SELECT 'persona_con_mas_ingresos',
+           (SELECT driver_id FROM d WHERE fare IS NOT NULL ORDER BY fare DESC, driver_id LIMIT 1)
+    UNION ALL SELECT 'percentil_' || CAST(round(p * 100) AS INTEGER), printf('%.2f', value) FROM p
+    UNION ALL SELECT 'codigo_postal_origen_con_mas_ingresos', (SELECT postcode FROM r WHERE role = 'origin')
+    UNION ALL SELECT 'codigo_postal_destino_con_mas_ingresos', (SELECT postcode FROM r WHERE role = 'destination')
+"""

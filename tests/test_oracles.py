@@ -22,6 +22,7 @@ PAIRS = [
     (cycling.rider_key_diff, cycling.RIDER_KEY_DIFF_SQL),
     (cycling.province_value_counts, cycling.PROVINCE_VALUE_COUNTS_SQL),
     (cycling.route_length_profile, cycling.ROUTE_LENGTH_PROFILE_SQL),
+    (trips.trip_report, trips.TRIP_REPORT_SQL),
     (trips.trip_flatten, trips.TRIP_FLATTEN_SQL),
     (trips.trip_counts_by_postcode, trips.TRIP_COUNTS_BY_POSTCODE_SQL),
     (trips.trip_revenue_by_postcode, trips.TRIP_REVENUE_BY_POSTCODE_SQL),
