@@ -119,23 +119,39 @@ METRIC_NAMES = (
 )
 
 
-def metrics_table(trips: DataFrame) -> DataFrame:
-    """The seven headline metrics as (metric, value) text rows, always seven.
+def driver_totals(trips: DataFrame) -> DataFrame:
+    """Per non-NULL driver: total km and total fare (NULL when all are NULL)."""
+    return trips.where(F.col("driver_id").isNotNull()).groupBy("driver_id").agg(
+        F.sum("km").alias("km"), F.sum("fare").alias("fare"))
+
+
+def _top_key(totals: DataFrame, value: str) -> DataFrame:
+    return (
+        totals.where(F.col(value).isNotNull())
+        .orderBy(F.col(value).desc(), F.col("driver_id").asc())
+        .limit(1)
+        .select(F.col("driver_id").alias("value"))
+    )
 
-    Leaders are keys (never a NULL key); percentiles are printed with two
-    decimals; a metric without any value is NULL.
+
+def metrics_from(drivers: DataFrame, postcode_revenue: DataFrame) -> DataFrame:
+    """The seven headline metrics from per-driver totals and per-(postcode, role) revenue.
+
+    Always seven (metric, value) text rows: leaders are keys (never a NULL
+    key), percentiles are printed with two decimals, and a metric without
+    any value is NULL.
     """
-    spark = trips.sparkSession
-    pct = fare_percentiles(trips).collect()
-    pct_rows = local_rows(spark, 
+    spark = drivers.sparkSession
+    fares = drivers.where(F.col("fare").isNotNull()).select(F.col("fare").alias("total"))
+    pct = quantiles(fares, ["total"], PERCENTILES, method="disc").collect()
+    pct_rows = local_rows(
+        spark,
         [(f"percentil_{round(r['p'] * 100)}", None if r["value"] is None else f"{r['value']:.2f}") for r in pct],
         "metric string, value string",
     )
-    km_leader = leader(trips, "driver_id", "km").select(
-        F.lit("persona_con_mas_kilometros").alias("metric"), F.col("driver_id").alias("value"))
-    fare_leader = leader(trips, "driver_id", "fare").select(
-        F.lit("persona_con_mas_ingresos").alias("metric"), F.col("driver_id").alias("value"))
-    codes = top_postcodes(trips).select(
+    km_leader = _top_key(drivers, "km").select(F.lit("persona_con_mas_kilometros").alias("metric"), "value")
+    fare_leader = _top_key(drivers, "fare").select(F.lit("persona_con_mas_ingresos").alias("metric"), "value")
+    codes = leader_per_group(postcode_revenue, "role", "postcode", "revenue").select(
         F.concat(F.lit("codigo_postal_"), F.when(F.col("role") == "origin", F.lit("origen"))
                  .otherwise(F.lit("destino")), F.lit("_con_mas_ingresos")).alias("metric"),
         F.col("postcode").alias("value"),
@@ -145,22 +161,30 @@ def metrics_table(trips: DataFrame) -> DataFrame:
     return names.join(found, "metric", "left").orderBy("pos").select("metric", "value")
 
 
+def metrics_table(trips: DataFrame) -> DataFrame:
+    """The seven headline metrics of a flattened trip table."""
+    return metrics_from(driver_totals(trips), revenue_by_postcode(trips))
+
+
 def run_trip_report(spark: SparkSession, pattern: str, out_dir: str) -> DataFrame:
     """Read documents matching ``pattern``, write the three report folders and return the metrics.
 
     Writes headerless CSV folders ``trip_counts``, ``trip_revenue`` and
-    ``metrics`` under ``out_dir``, each overwritten.  The flattened trips are
+    ``metrics`` under ``out_dir``, each overwritten.  Trips are aggregated
+    once per driver and once per (postcode, role); those small tables are
     persisted for the three outputs and released afterwards.
     """
-    trips = flatten_trips(read_documents(spark, pattern)).persist()
+    trips = flatten_trips(read_documents(spark, pattern))
+    drivers = driver_totals(trips).persist()
+    revenue = revenue_by_postcode(trips).persist()
     try:
         write_csv(counts_by_postcode(trips).orderBy("postcode", "role"), f"{out_dir}/trip_counts")
-        write_csv(revenue_by_postcode(trips).orderBy("postcode", "role"), f"{out_dir}/trip_revenue")
-        metrics = metrics_table(trips).persist()
-        write_csv(metrics, f"{out_dir}/metrics")
+        write_csv(revenue.orderBy("postcode", "role"), f"{out_dir}/trip_revenue")
+        write_csv(metrics_from(drivers, revenue), f"{out_dir}/metrics")
         return spark.read.schema("metric string, value string").csv(f"{out_dir}/metrics")
     finally:
-        trips.unpersist()
+        drivers.unpersist()
+        revenue.unpersist()
 
 
 def trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
