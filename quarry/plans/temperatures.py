@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.scalar import parse_date
-from quarry.operators.features import min_max_by, z_scores_by
 from quarry.operators.profiling import histogram, kernel_density
 from quarry.sources.tables import read_table
 
@@ -25,10 +24,25 @@ def readings(temperatures: DataFrame) -> DataFrame:
 
 
 def scaled(temperatures: DataFrame) -> DataFrame:
-    """Per station: min-max scaling (0 for a constant series) and population/sample z-scores."""
+    """Per station: min-max scaling (0 for a constant series) and population/sample z-scores.
+
+    All five statistics come from one grouped aggregation joined back once.
+    """
     r = readings(temperatures)
-    mm = min_max_by(r, "temp", ["station_id"], out="minmax")
-    return z_scores_by(mm, "temp", ["station_id"]).select("station_id", "day", "temp", "minmax", "z_pop", "z_samp")
+    stats = r.groupBy("station_id").agg(
+        F.min("temp").alias("__lo"), F.max("temp").alias("__hi"), F.avg("temp").alias("__mean"),
+        F.stddev_pop("temp").alias("__sp"), F.stddev_samp("temp").alias("__ss"),
+    )
+    joined = r.join(stats, "station_id", "left")
+    rng = F.col("__hi") - F.col("__lo")
+    centred = F.col("temp") - F.col("__mean")
+    return joined.select(
+        "station_id", "day", "temp",
+        F.when(F.col("temp").isNull(), F.lit(None).cast("double")).when(rng == 0, F.lit(0.0))
+        .otherwise((F.col("temp") - F.col("__lo")) / rng).alias("minmax"),
+        F.when(F.col("__sp") > 0, centred / F.col("__sp")).alias("z_pop"),
+        F.when(F.col("__ss") > 0, centred / F.col("__ss")).alias("z_samp"),
+    )
 
 
 def temperature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
