@@ -37,8 +37,15 @@ def flatten_trips(docs: DataFrame) -> DataFrame:
     )
 
 
-def read_documents(spark: SparkSession, pattern: str) -> DataFrame:
-    """Driver documents matching a file pattern (Parquet), with the fixed nested schema."""
+def read_documents(spark: SparkSession, pattern: str, fmt: str = "parquet") -> DataFrame:
+    """Driver documents matching a file pattern, with the fixed nested schema.
+
+    ``fmt`` is "parquet" or "json" (one multi-line JSON document per file).
+    """
+    if fmt == "json":
+        from quarry.sources.files import read_json_documents
+
+        return read_json_documents(spark, pattern, TRIP_DOCS)
     return spark.read.schema(TRIP_DOCS).parquet(pattern)
 
 
@@ -166,7 +173,7 @@ def metrics_table(trips: DataFrame) -> DataFrame:
     return metrics_from(driver_totals(trips), revenue_by_postcode(trips))
 
 
-def run_trip_report(spark: SparkSession, pattern: str, out_dir: str) -> DataFrame:
+def run_trip_report(spark: SparkSession, pattern: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
     """Read documents matching ``pattern``, write the three report folders and return the metrics.
 
     Writes headerless CSV folders ``trip_counts``, ``trip_revenue`` and
@@ -174,7 +181,7 @@ def run_trip_report(spark: SparkSession, pattern: str, out_dir: str) -> DataFram
     once per driver and once per (postcode, role); those small tables are
     persisted for the three outputs and released afterwards.
     """
-    trips = flatten_trips(read_documents(spark, pattern))
+    trips = flatten_trips(read_documents(spark, pattern, fmt))
     drivers = driver_totals(trips).persist()
     revenue = revenue_by_postcode(trips).persist()
     try:

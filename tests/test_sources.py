@@ -146,3 +146,22 @@ def test_batches_and_typed_rows(spark, scratch_dir):
         df.write.parquet(p)
         paths.append(p)
     assert append_batches(spark, paths, schema).count() == 2
+
+
+def test_trip_report_from_json_documents(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "docs")
+    os.makedirs(folder)
+    docs = [("d1", [("10", "20", "3", "100"), ("10", "30", "1", "100")]), ("d2", [("20", "10", "3", "50")]),
+            ("d3", [])]
+    for driver, trip_list in docs:
+        with open(os.path.join(folder, f"{driver}.json"), "w") as f:
+            json.dump({"driver_id": driver, "source_file": f"{driver}.json", "trips": [
+                dict(zip(("origin_postcode", "dest_postcode", "km", "rate_per_km"), t)) for t in trip_list]}, f,
+                indent=2)
+    out = os.path.join(scratch_dir, "report")
+    metrics = {r["metric"]: r["value"] for r in
+               trips.run_trip_report(spark, os.path.join(folder, "*.json"), out, fmt="json").collect()}
+    assert metrics["persona_con_mas_kilometros"] == "d1" and metrics["persona_con_mas_ingresos"] == "d1"
+    assert metrics["percentil_50"] == "150.00" and metrics["codigo_postal_origen_con_mas_ingresos"] == "10"
+    counts = read_csv(spark, os.path.join(out, "trip_counts"), "postcode string, role string, trips long")
+    assert {(r[0], r[1]): r[2] for r in counts.collect()}[("10", "origin")] == 2
