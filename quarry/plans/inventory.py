@@ -291,6 +291,18 @@ def inventory_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame
         flows.unpersist()
 
 
+def read_movements_export(spark: SparkSession, path: str) -> DataFrame:
+    """The movements export as CSV with a header line (newest first in the file).
+
+    Columns bind by position to the movements schema; the order rows appear
+    in does not matter, since every job orders by time itself.
+    """
+    from quarry.sources.files import read_csv
+    from quarry.sources.tables import MOVEMENTS
+
+    return read_csv(spark, path, MOVEMENTS, header=True)
+
+
 def run_inventory_forecast(spark: SparkSession, movements: DataFrame, out_dir: str) -> DataFrame:
     """Write the flow table, per-series errors and aligned predictions; return the leaderboard."""
     write_table(monthly_flows(movements), f"{out_dir}/flows")

@@ -165,3 +165,17 @@ def test_trip_report_from_json_documents(spark, scratch_dir):
     assert metrics["percentil_50"] == "150.00" and metrics["codigo_postal_origen_con_mas_ingresos"] == "10"
     counts = read_csv(spark, os.path.join(out, "trip_counts"), "postcode string, role string, trips long")
     assert {(r[0], r[1]): r[2] for r in counts.collect()}[("10", "origin")] == 2
+
+
+def test_movements_export_feeds_the_flows(spark, scratch_dir):
+    from quarry.plans import inventory
+
+    path = os.path.join(scratch_dir, "movements.csv")
+    with open(path, "w") as f:
+        f.write("id,Producto/Nombre,Cantidad,Creado en,w,u,d,c,s,cost,notes\n")
+        f.write("3,Rice,-2.0,2021-08-30 10:00:00,W,kg,SO/1,sys,done,1.0,\n")
+        f.write("2,Rice,5.0,2021-08-02 09:00:00,W,kg,PO/1,sys,done,1.0,\n")
+        f.write("1,Rice,3.0, 2021-07-01 08:00:00,W,kg,PO/2,sys,done,1.0,late note\n")
+    flows = inventory.monthly_flows(inventory.read_movements_export(spark, path))
+    got = sorted((r["direction"], str(r["month"]), r["quantity"]) for r in flows.collect())
+    assert got == [("in", "2021-07-01", 3.0), ("in", "2021-08-01", 5.0), ("out", "2021-08-01", 2.0)]
