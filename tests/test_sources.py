@@ -179,3 +179,19 @@ def test_movements_export_feeds_the_flows(spark, scratch_dir):
     flows = inventory.monthly_flows(inventory.read_movements_export(spark, path))
     got = sorted((r["direction"], str(r["month"]), r["quantity"]) for r in flows.collect())
     assert got == [("in", "2021-07-01", 3.0), ("in", "2021-08-01", 5.0), ("out", "2021-08-01", 2.0)]
+
+
+def test_holdings_workbook_with_text_dates_and_bad_amounts(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "holdings_text")
+    os.makedirs(folder)
+    # Made-up report rows: a text date, an amount that does not parse and a missing code.
+    rows = {(12, 1): "FUND2", (12, 3): "2021-03-31 00:00:00", (12, 16): "CRC", (12, 21): "n/a",
+            (12, 27): 10.5, (12, 28): 10.5,
+            (13, 1): "FUND3", (13, 3): "2021-04-30", (13, 9): "x", (13, 27): 1, (13, 28): 2}
+    write_xlsx(os.path.join(folder, "h.xlsx"), [("Report", rows)])
+    out = sorted((tuple(r) for r in funds.holdings_from_cells(read_workbook_cells(spark, folder, base=folder))
+                  .select("fund_code", "report_ts", "security_type", "premium", "market_value").collect()),
+                 key=lambda t: t[0])
+    assert [(f, ts.date(), st, p) for f, ts, st, p, _mv in out] == [
+        ("FUND2", dt.date(2021, 3, 31), None, None), ("FUND3", dt.date(2021, 4, 30), None, None)]
+    assert out[0][4] == Decimal("10.50")
