@@ -207,6 +207,14 @@ def label_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
             .withColumnRenamed("id", id_col))
 
 
+def keep_main_language(docs: DataFrame, model: LanguageModel, least: float = 0.5, text_col: str = "text",
+                       lang_col: str = "lang") -> DataFrame:
+    """The documents with a language that holds the share ``least`` of their letters, noted in ``lang_col``."""
+    whole = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"))
+    found = label_languages(whole, model, "row").where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least))
+    return found.select(*[(F.col("lang_pred") if c == lang_col else F.col("row")[c]).alias(c) for c in docs.columns])
+
+
 def is_held_out(doc_id: Column) -> Column:
     """A quarter of the documents, by the checksum of their id, never used for training."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2

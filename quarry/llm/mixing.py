@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.context import small_side
 from quarry.llm.tables import read_corpus, stored
 
 #: Shares of all tokens that each domain should have.
@@ -114,6 +115,18 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
     return predicted.select(id_col, "tokens", "posterior", likeliest.alias("domain"), rate.alias("rate"))
 
 
+def draw_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS, id_col: str = "doc_id",
+                   text_col: str = "text") -> DataFrame:
+    """``docs`` drawn by their rates, none twice: a rate of 1 or more keeps a document, a lower one is its chance.
+
+    The draw follows the hash of the id, so a repeated run keeps the same documents.
+    """
+    rates = mix_documents(docs, labelled, targets, True, id_col, text_col)
+    chance = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / (1 << 30)
+    dropped = stored(rates.where(F.col("rate") <= chance).select(id_col).distinct(), "undrawn-documents")
+    return docs.join(small_side(dropped), id_col, "left_anti").select(docs.columns)
+
+
 def labelled_domains(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", domain_of(F.col("quality"), F.col("toxic")).alias("domain")).where("domain is not null")
 

@@ -145,6 +145,13 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
             .mapInArrow(run, f"id {id_type}, pieces array<int>").withColumnRenamed("id", id_col))
 
 
+def append_pieces(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``pieces`` and ``n_pieces`` in place of the text."""
+    rest = [c for c in docs.columns if c not in (text_col, "pieces", "n_pieces")]
+    encoded = encode_texts(docs.select(F.struct(*rest).alias("row"), F.col(text_col).alias("text")), model, "row", "text")
+    return encoded.select("row.*", "pieces", F.size("pieces").cast("long").alias("n_pieces"))
+
+
 def decode_pieces(encoded: DataFrame, model: bytes, id_col: str = "doc_id") -> DataFrame:
     """One row per document: id, ``text``.  NULL pieces have NULL text."""
     shared = encoded.sparkSession.sparkContext.broadcast(model)

@@ -8,6 +8,7 @@ few array operations per batch instead of a Python object per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,8 @@ BYTE_CODES[65:91] = BYTE_CODES[97:123]
 
 
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The batch in pieces of about ``max_bytes`` of text, whole texts always; bounds working memory."""
-    lengths = np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0), np.int64)
+    """The batch in pieces of about ``max_bytes`` of text and at most 50,000 texts, whole texts always."""
+    lengths = np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0), np.int64) + max_bytes // 50_000 + 1
     piece = np.cumsum(lengths) // max_bytes
     ends = np.flatnonzero(np.diff(piece, append=piece[-1] + 1 if len(piece) else 0)) + 1
     for begin, end in zip([0, *ends[:-1]], ends):
@@ -64,13 +65,22 @@ def find_words(in_word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return begins, ends, np.searchsorted(begins, offsets)
 
 
+@lru_cache
+def stored_powers(base: np.uint64, bits: int) -> np.ndarray:
+    powers = np.full(1 << bits, base)
+    powers[0] = 1
+    return np.multiply.accumulate(powers, out=powers)
+
+
+def powers_of(base: np.uint64, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo 2**64."""
+    return stored_powers(base, n.bit_length())[:n]
+
+
 def hash_words(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word, the same wherever the word stands; A-Z count as a-z."""
     n = len(data)
-    powers, inverse = np.full(n + 1, _STEP), np.full(n + 1, _BACK)
-    powers[0] = inverse[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    np.multiply.accumulate(inverse, out=inverse)
+    powers, inverse = (powers_of(base, n + 1) for base in (_STEP, _BACK))
     sums = np.zeros(n + 1, U64)
     np.cumsum(BYTE_CODES[data] * powers[:n], out=sums[1:])
     return mix((sums[ends] - sums[begins]) * inverse[begins])
