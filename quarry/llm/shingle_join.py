@@ -38,7 +38,8 @@ HASH_MASK = U64((1 << HASH_BITS) - 1)
 CELLS = 1 << 18
 GROUPS = 128  # coordinates of a count vector
 LEAF = 16
-SPLIT = 4  # a cluster of n documents is compared in blocks of about SPLIT * sqrt(n)
+BLOCK = 128  # documents of a cluster that are compared at once, at least
+SPLIT = 4  # a cluster of many documents n is compared in blocks of about SPLIT * sqrt(n)
 BLOCK_SHINGLES = 2_000_000  # and of no more shingles than this, unless one document has more
 
 
@@ -239,7 +240,7 @@ def verified_links(sets: DataFrame, least: Fraction) -> DataFrame:
     """
     kind = sets.schema["id"].dataType.simpleString()
     sizes = sets.groupBy("cluster").agg(F.count("*").alias("sets"), F.sum("n").alias("total"))
-    parts = F.ceil(F.greatest(F.sqrt("sets") / SPLIT, F.col("total") / BLOCK_SHINGLES)).cast("int")
+    parts = F.ceil(F.greatest(F.least(F.sqrt("sets") / SPLIT, F.col("sets") / BLOCK), F.col("total") / BLOCK_SHINGLES)).cast("int")
     large = stored(sizes.select("cluster", parts.alias("parts")).where("parts > 1"), "large-clusters")
     rows = sets.join(small_side(large), "cluster", "left")
     part = lambda seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.col("parts")).cast("int")
