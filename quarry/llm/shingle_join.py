@@ -35,7 +35,7 @@ U64 = np.uint64
 WORDS = 5
 HASH_BITS = 48  # the upper 16 bits hold the number of the document within its slice
 HASH_MASK = U64((1 << HASH_BITS) - 1)
-CELLS = 1 << 18
+CELLS = 1 << 20
 GROUPS = 128  # coordinates of a count vector
 LEAF = 16
 BLOCK = 128  # documents of a cluster that are compared at once, at least
@@ -63,50 +63,66 @@ def shingle_sets(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.nd
     return keys & HASH_MASK, np.searchsorted(keys, np.arange(len(n) + 1, dtype=U64) << U64(HASH_BITS))
 
 
+def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Pieces of the batches with the shingles of their rows, made from ``text`` or read from ``shingles``."""
+    for batch in batches:
+        if "text" in batch.schema.names:
+            for part in slices(batch, "text"):
+                yield part, *shingle_sets(part["text"])
+        else:
+            for start in range(0, len(batch), 1000):
+                part = batch.slice(start, 1000)
+                first = np.concatenate([[0], np.cumsum(np.asarray(part["shingles"].value_lengths()))]).astype(np.int64)
+                yield part, np.asarray(part["shingles"].flatten()).view(U64), first
+
+
 def count_sketch(docs: DataFrame) -> np.ndarray:
     """How many documents hold the shingles of each hash cell: CELLS numbers, over all documents."""
     strips = 64
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(CELLS, np.int64)
-        for batch in batches:
-            for part in slices(batch, "text"):
-                cells += np.bincount((shingle_sets(part["text"])[0] % U64(CELLS)).astype(np.int64), minlength=CELLS)
+        cells = np.zeros(CELLS, np.int32)
+        for _, hashes, _ in sets_of(batches):
+            cells += np.bincount((hashes % U64(CELLS)).astype(np.int64), minlength=CELLS).astype(np.int32)
         yield pa.RecordBatch.from_pydict({"strip": pa.array(range(strips), pa.int32()),
                                           "cells": [row.tobytes() for row in cells.reshape(strips, -1)]})
 
-    def add(strip: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(cells.as_py(), np.int64) for cells in strip["cells"])
-        return pa.table({"strip": strip["strip"][:1], "cells": [total.tobytes()]})
+    def add(strip: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, number = np.zeros(CELLS // strips, np.int64), None
+        for batch in strip:
+            number = batch["strip"][:1]
+            for cells in batch["cells"]:
+                total += np.frombuffer(cells.as_buffer(), np.int32)
+        yield pa.RecordBatch.from_arrays([number, pa.array([total.tobytes()])], ["strip", "cells"])
 
-    rows = (docs.select("text").mapInArrow(count, "strip int, cells binary").groupBy("strip")
-            .applyInArrow(add, "strip int, cells binary").collect())
+    rows = docs.drop("id").mapInArrow(count, "strip int, cells binary").groupBy("strip").applyInArrow(add, "strip int, cells binary")
     found = np.zeros((strips, CELLS // strips), np.int64)
-    for row in rows:
+    for row in rows.collect():
         found[row["strip"]] = np.frombuffer(row["cells"], np.int64)
     return found.ravel()
 
 
 def describe_sets(docs: DataFrame, least: Fraction) -> DataFrame:
-    """Per document: id, n (its shingles), a digest of its set, and the rare shingles that a similar set must share."""
-    counts = count_sketch(docs)
-    levels = docs.sparkSession.sparkContext.broadcast((8 * np.log2(1 + counts)).astype(np.uint8))
+    """Per document: id, n (its shingles), a digest of its set, and the rare shingles that a similar set must share.
+
+    ``docs`` has the columns ``id`` and ``text``, or ``id`` and ``shingles``.
+    """
+    _, rank = np.unique(count_sketch(docs), return_inverse=True)
+    ranks = docs.sparkSession.sparkContext.broadcast(np.minimum(rank, 65_535).astype(np.uint16))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                hashes, first = shingle_sets(part["text"])
-                n = np.diff(first)
-                sums = [np.concatenate([[U64(0)], np.cumsum(mix(hashes + U64(salt)))]) for salt in (1, 1 << 50)]
-                one, two = ((s[first[1:]] - s[first[:-1]]).view(np.int64) for s in sums)
-                doc = np.repeat(np.arange(len(n), dtype=U64), n)
-                level = levels.value[(hashes % U64(CELLS)).astype(np.int64)].astype(U64)
-                order = np.argsort(doc << U64(HASH_BITS) | level << U64(40) | hashes >> U64(8), kind="stable")
-                kept = np.where(n > 0, n - -(-n * least.numerator // least.denominator) + 1, 0)
-                rare = hashes[order[spread(first[:-1], kept)]].view(np.int64)
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(kept)]), pa.int32()), pa.array(rare))
-                yield pa.RecordBatch.from_arrays([part["id"], pa.array(n, pa.int64()), pa.array(one), pa.array(two), lists],
-                                                 ["id", "n", "one", "two", "rare"])
+        for part, hashes, first in sets_of(batches):
+            n = np.diff(first)
+            sums = [np.concatenate([[U64(0)], np.cumsum(mix(hashes + U64(salt)))]) for salt in (1, 1 << 50)]
+            one, two = ((s[first[1:]] - s[first[:-1]]).view(np.int64) for s in sums)
+            doc = np.repeat(np.arange(len(n), dtype=U64), n)
+            rank = ranks.value[(hashes % U64(CELLS)).astype(np.int64)].astype(U64)
+            order = np.argsort(doc << U64(HASH_BITS) | rank << U64(32) | hashes >> U64(16), kind="stable")
+            kept = np.where(n > 0, n - -(-n * least.numerator // least.denominator) + 1, 0)
+            rare = hashes[order[spread(first[:-1], kept)]].view(np.int64)
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(kept)]), pa.int32()), pa.array(rare))
+            yield pa.RecordBatch.from_arrays([part["id"], pa.array(n, pa.int64()), pa.array(one), pa.array(two), lists],
+                                             ["id", "n", "one", "two", "rare"])
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(describe, f"id {kind}, n long, one long, two long, rare array<long>")
@@ -160,6 +176,32 @@ def cluster_edges(sets: DataFrame, least: Fraction) -> DataFrame:
     return within.union(across)
 
 
+def find_clusters(sets: DataFrame, least: Fraction) -> DataFrame:
+    """``id`` and ``cluster`` of every set that may link with another."""
+    groups = connected_components(cluster_edges(sets, least))
+    return stored(groups.select(F.col("node").alias("id"), F.col("component").alias("cluster")), "clusters")
+
+
+def refined(clusters: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    """``clusters`` with the large ones divided further.
+
+    Shingles that are common only among the sets of large clusters stand out once these
+    are counted alone.  This goes on until the large clusters hold more than half of what
+    they held before, as groups of true copies do.
+    """
+    before = None
+    while True:
+        large = clusters.groupBy("cluster").count().where(F.col("count") > BLOCK)
+        held = large.agg(F.sum("count")).first()[0] or 0
+        if held == 0 or before is not None and 2 * held > before:
+            return clusters
+        before = held
+        large = small_side(stored(large.select("cluster"), "large-clusters"))
+        rows = sets.join(small_side(clusters.join(large, "cluster", "left_semi").select("id")), "id", "left_semi")
+        again = find_clusters(describe_sets(rows.select("id", "shingles"), least), least)
+        clusters = stored(clusters.join(large, "cluster", "left_anti").select("id", "cluster").union(again), "clusters")
+
+
 class CountTree:
     """An R-tree over the count vectors of a block of sets, with the sets for verification."""
 
@@ -278,21 +320,18 @@ def group_near_copies(docs: DataFrame, least: float = 0.75, id_col: str = "doc_i
     repeated = stored(described.where("n > 0 and id is not null").groupBy(digest).agg(F.min("id").alias("least_id"), F.count("*").alias("copies"))
                       .where("copies > 1").drop("copies"), "equal-sets")
     named = described.join(small_side(repeated), digest, "left").withColumn("set_id", F.coalesce("least_id", "id"))
-    edges = cluster_edges(named.where("n > 0 and id = set_id"), share)
-    clusters = stored(connected_components(edges).withColumnRenamed("node", "id").withColumnRenamed("component", "cluster"), "clusters")
+    clusters = find_clusters(named.where("n > 0 and id = set_id"), share)
     kind = rows.schema["id"].dataType.simpleString()
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in slices(batch, "text"):
-                hashes, first = shingle_sets(piece["text"])
-                lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(hashes.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([piece["cluster"], piece["id"], pa.array(np.diff(first), pa.int64()), lists],
-                                                 ["cluster", "id", "n", "shingles"])
-
-    sets = stored(rows.join(small_side(clusters), "id").select("cluster", "id", "text")
-                  .mapInArrow(shingles, f"cluster {kind}, id {kind}, n long, shingles array<long>"), "clustered-sets")
-    groups = connected_components(verified_links(sets, share)).withColumnRenamed("node", "set_id")
+        for part, hashes, first in sets_of(batches):
+            lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(hashes.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([part["id"], pa.array(np.diff(first), pa.int64()), lists], ["id", "n", "shingles"])
+
+    sets = stored(rows.join(small_side(clusters.select("id")), "id", "left_semi")
+                  .mapInArrow(shingles, f"id {kind}, n long, shingles array<long>"), "clustered-sets")
+    links = verified_links(sets.join(small_side(refined(clusters, sets, share)), "id"), share)
+    groups = connected_components(links).withColumnRenamed("node", "set_id")
     return named.select("id", "n", "set_id").join(small_side(stored(groups, "set-groups")), "set_id", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "set_id").alias("component_id"))
 
