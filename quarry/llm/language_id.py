@@ -51,6 +51,12 @@ def letter_groups(texts: pa.Array):
     return groups, SCRIPTS[data], begins, ends, first
 
 
+def plain_letters(texts: pa.Array) -> np.ndarray:
+    """How many of the letters a-z and A-Z each text has."""
+    data, offsets = text_bytes(texts)
+    return np.diff(np.concatenate([[0], np.cumsum(LETTER_BYTES[data] & (data < 128))])[offsets])
+
+
 @dataclass
 class LanguageModel:
     """Scores per letter group and language, and the scripts each language is written in."""
@@ -63,7 +69,7 @@ class LanguageModel:
         """Score of each word for each language, the words' bytes, and the first word of each text."""
         groups, scripts, begins, ends, first = letter_groups(texts)
         if not len(begins):
-            return np.empty((0, len(self.languages)), np.float32), ends, first
+            return np.empty((0, len(self.languages)), np.float32), ends - begins, first
         total = np.empty((len(begins), len(self.languages)), np.float32)
         inside = spread(begins, ends - begins)
         starts = np.cumsum(ends - begins) - (ends - begins)
@@ -167,8 +173,10 @@ def label_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
     shared = docs.sparkSession.sparkContext.broadcast(model)  # GROUPS x languages numbers
 
     def label(part: pa.RecordBatch) -> pa.RecordBatch:
-        scores, sizes, first = shared.value.word_scores(part["text"])
-        counts, n = np.diff(first), len(part)
+        pieces = [(*shared.value.word_scores(piece["text"]), plain_letters(piece["text"])) for piece in slices(part, "text")]
+        scores, sizes, ascii_letters = (np.concatenate([piece[k] for piece in pieces]) for k in (0, 1, 3))
+        counts, n = np.concatenate([np.diff(piece[2]) for piece in pieces]), len(part)
+        first = np.concatenate([[0], np.cumsum(counts)])
         if none and len(scores):
             labels = best_labels(scores, first, penalty)
             doc = np.repeat(np.arange(n), counts)
@@ -178,9 +186,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
         else:
             labels, doc, best, total, score = np.empty(0, int), np.empty(0, int), np.zeros(n, int), np.zeros(n), np.zeros(n)
         plain = np.flatnonzero(total > 0)
-        data, offsets = text_bytes(part["text"])
-        ascii_letters = np.concatenate([[0], np.cumsum(LETTER_BYTES[data] & (data < 128))])[offsets]
-        for i in plain[np.diff(ascii_letters)[plain] == 0]:  # symbols such as dashes are not letters
+        for i in plain[ascii_letters[plain] == 0]:  # symbols such as dashes are not letters
             if not any(c.isalpha() for c in part["text"][int(i)].as_py()):
                 total[i] = 0
         known = (total > 0)[doc]

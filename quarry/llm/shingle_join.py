@@ -143,7 +143,7 @@ def cluster_edges(sets: DataFrame, least: Fraction) -> DataFrame:
         for batch in batches:
             held.append(batch)
             size += len(batch["rare"].flatten())
-            if size > 4_000_000:
+            if size > 1_000_000:
                 yield group(pa.Table.from_batches(held), tied)
                 held, size = [], 0
         if held:

@@ -33,7 +33,7 @@ BYTE_CODES = mix(np.arange(1, 257, dtype=U64))
 BYTE_CODES[65:91] = BYTE_CODES[97:123]
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in pieces of about ``max_bytes`` of text and at most 50,000 texts, whole texts always."""
     lengths = np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0), np.int64) + max_bytes // 50_000 + 1
     piece = np.cumsum(lengths) // max_bytes
