@@ -115,9 +115,8 @@ def scan_licenses(docs: DataFrame, notices=NOTICES, least: float = 0.8, id_col:
     passages = lines.select(id_col, F.posexplode(F.concat(F.array(whole), F.col("lines"))).alias("line_no", "passage"))
     tidy = F.trim(F.regexp_replace("passage", " +", " "))
     sized = (passages.where(F.col("passage").rlike(holds_anchor)).select(id_col, "line_no", tidy.alias("passage"))
-             .withColumn("n_pairs", F.greatest(F.length("passage") - F.length(F.replace("passage", F.lit(" "))), F.lit(1))))
-    near = (sized.join(F.broadcast(templates_by_size(docs.sparkSession, notices, least)), "n_pairs")
-            .withColumn("pairs", word_pairs(F.col("passage"))))
+             .select(id_col, "line_no", word_pairs(F.col("passage")).alias("pairs")).withColumn("n_pairs", F.size("pairs")))
+    near = sized.join(F.broadcast(templates_by_size(docs.sparkSession, notices, least)), "n_pairs")
 
     def dice(t: Column) -> Column:
         return 2 * F.size(F.array_intersect("pairs", t["template"])) / (F.col("n_pairs") + F.size(t["template"]))

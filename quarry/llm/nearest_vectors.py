@@ -61,7 +61,8 @@ def search_shard(points: pa.Table, queries: pa.Table, k: int) -> pa.Table:
                 ordered = strings[t][tree]
                 lo[t, open_] = np.searchsorted(ordered, first)
                 hi[t, open_] = np.searchsorted(ordered, first + (1 << free))
-            open_ &= (hi - lo).sum(axis=0) < COVER * len(x)
+            held = hi - lo  # one tree alone must hold k others, where there are as many
+            open_ &= (held.sum(axis=0) < COVER * len(x)) | (held.max(axis=0) < min(k + 1, len(x)))
             if not open_.any():
                 break
         norms = (x**2).sum(axis=1)
