@@ -235,6 +235,7 @@ def kernel_density(df: DataFrame, col: str, points: int = 64) -> DataFrame:
     Bandwidth h = sample σ · n^(−1/5) (Scott).  One pass computes the
     statistics, a second computes every grid point's mean kernel as its own
     aggregate expression, so the data is never replicated per grid point.
+    When all values are equal the densities are NULL; without values there are no rows.
     """
     spark = df.sparkSession
     schema = "point int, x double, density double"
@@ -244,8 +245,10 @@ def kernel_density(df: DataFrame, col: str, points: int = 64) -> DataFrame:
         F.stddev_samp(_q(col)).alias("sd"),
     ).collect()[0]
     n = st["n"]
-    if not n or st["sd"] is None or st["sd"] == 0:
+    if not n:
         return local_rows(spark, [], schema)
+    if not st["sd"]:
+        return local_rows(spark, [(i + 1, float(st["lo"]), None) for i in range(points)], schema)
     lo, hi, h = float(st["lo"]), float(st["hi"]), float(st["sd"]) * n ** (-0.2)
     step = (hi - lo) / (points - 1) if points > 1 else 0.0
     xs = [lo + i * step for i in range(points)]

@@ -63,14 +63,18 @@ def top_n(df: DataFrame, n: int, by: str, ties: Sequence[str] | str) -> DataFram
 
 def unpivot_roles(df: DataFrame, roles: Mapping[str, str], name: str, extra: Sequence[str] = ()) -> DataFrame:
     """One row per input row and role: (``name`` = the role's column value, role, *extra)."""
-    branches = [
-        df.select(F.col(col).alias(name), F.lit(role).alias("role"), *extra)
-        for role, col in roles.items()
-    ]
-    out = branches[0]
-    for b in branches[1:]:
-        out = out.unionByName(b)
-    return out
+    each = F.explode(F.array(*[F.struct(F.col(col).alias(name), F.lit(role).alias("role")) for role, col in roles.items()]))
+    return df.select(each.alias("__role"), *extra).select("__role.*", *extra)
+
+
+def exact_total(value: str) -> Column:
+    """Sum of a numeric column as double, free of rounding for up to ten decimals.
+
+    The values are added as decimals, so equal totals compare equal in whatever order
+    rows arrive.  Values of 1e17 and more, which decimals cannot hold, are added as they are.
+    """
+    exact = F.sum(F.col(value).try_cast("decimal(28,10)")).cast("double")
+    return F.when(F.max(F.abs(value)) < 1e17, exact).otherwise(F.sum(value).cast("double"))
 
 
 def count_by_role(df: DataFrame, roles: Mapping[str, str], name: str, alias: str = "cnt") -> DataFrame:
@@ -83,12 +87,12 @@ def total_by_role(df: DataFrame, roles: Mapping[str, str], name: str, value: str
                   alias: str = "total") -> DataFrame:
     """(location, role, sum of value); a value counts in full under every role."""
     long = unpivot_roles(df, roles, name, extra=[value])
-    return long.groupBy(name, "role").agg(F.sum(value).alias(alias))
+    return long.groupBy(name, "role").agg(exact_total(value).alias(alias))
 
 
 def leader(df: DataFrame, key: str, value: str) -> DataFrame:
     """The key with the highest non-NULL total of ``value``; ties by ascending key."""
-    totals = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum(value).alias("__total"))
+    totals = df.where(F.col(key).isNotNull()).groupBy(key).agg(exact_total(value).alias("__total"))
     return (
         totals.where(F.col("__total").isNotNull())
         .orderBy(F.col("__total").desc(), F.col(key).asc())

@@ -127,7 +127,14 @@ HOLDINGS_SHEET_COLUMNS = {
 HOLDINGS_FIRST_ROW = 12
 
 
-def holdings_from_cells(cells: DataFrame, sheet_index: int = 0) -> DataFrame:
+def holdings_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells of the active sheet of every monthly holdings workbook under ``folder``."""
+    from quarry.sources.workbook import read_workbook_cells
+
+    return read_workbook_cells(spark, folder, base=folder, active_only=True)
+
+
+def holdings_from_cells(cells: DataFrame, sheet_index: int | None = None) -> DataFrame:
     """Typed holdings rows from the cells of monthly holdings workbooks.
 
     The report date is an Excel day serial or 'YYYY-MM-DD' text; codes are
@@ -257,11 +264,14 @@ def _load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def fund_margin_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Margin per fund and month from the statement cells; unparseable cells are logged."""
+    """Margin per fund and month from the statement cells.
+
+    All cells that fail to parse are stored as a table; its path and size are logged.
+    """
     series, rejects = margin_series_and_rejects(read_table(spark, data_dir, "margin_cells"))
-    sample = rejects.limit(20).collect()
-    if sample:
-        log.warning("statement cells that failed to parse (first %d): %s", len(sample), sample)
+    path = run_dir(spark, "margin_rejects")
+    write_table(rejects, path)
+    log.warning("%d statement cells failed to parse; see %s", spark.read.parquet(path).count(), path)
     return series
 
 

@@ -282,9 +282,8 @@ def listings_network_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     ).where(F.col("price").isNotNull() & F.col("category").isNotNull() & F.col("label").isNotNull())
     feats = feats.withColumn("split", hash_split(["listing_id"], SEED, TRAIN_SHARE)).persist()
     try:
-        n_features = 1 + feats.select("category").distinct().count() + 1
         return compare_networks(
-            feats.where(F.col("split") == "train"), feats.where(F.col("split") == "test"), n_features, 3,
+            feats.where(F.col("split") == "train"), feats.where(F.col("split") == "test"), 3,
             NETWORKS, NETWORK_STEPS, encoding_stages(), seed=SEED,
         )
     finally:

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from quarry.context import local_rows
 from quarry.functions.scalar import parse_plain_decimal
 from quarry.operators.quantiles import quantiles
-from quarry.operators.relational import count_by_role, leader, leader_per_group, total_by_role
+from quarry.operators.relational import (
+    count_by_role, exact_total, leader, leader_per_group, total_by_role, unpivot_roles,
+)
 from quarry.sources.files import write_csv
 from quarry.sources.tables import TRIP_DOCS, read_table
 
@@ -66,7 +68,7 @@ def revenue_by_postcode(trips: DataFrame) -> DataFrame:
 def driver_fare_totals(trips: DataFrame) -> DataFrame:
     """Per driver with a non-NULL fare total: total."""
     return (
-        trips.groupBy("driver_id").agg(F.sum("fare").alias("total"))
+        trips.groupBy("driver_id").agg(exact_total("fare").alias("total"))
         .where(F.col("total").isNotNull())
     )
 
@@ -129,7 +131,7 @@ METRIC_NAMES = (
 def driver_totals(trips: DataFrame) -> DataFrame:
     """Per non-NULL driver: total km and total fare (NULL when all are NULL)."""
     return trips.where(F.col("driver_id").isNotNull()).groupBy("driver_id").agg(
-        F.sum("km").alias("km"), F.sum("fare").alias("fare"))
+        exact_total("km").alias("km"), exact_total("fare").alias("fare"))
 
 
 def _top_key(totals: DataFrame, value: str) -> DataFrame:
@@ -183,15 +185,17 @@ def run_trip_report(spark: SparkSession, pattern: str, out_dir: str, fmt: str =
     """
     trips = flatten_trips(read_documents(spark, pattern, fmt))
     drivers = driver_totals(trips).persist()
-    revenue = revenue_by_postcode(trips).persist()
+    postcodes = unpivot_roles(trips, ROLES, "postcode", ["fare"]).groupBy("postcode", "role").agg(
+        F.count("postcode").alias("trips"), exact_total("fare").alias("revenue")).persist()
+    revenue = postcodes.select("postcode", "role", "revenue")
     try:
-        write_csv(counts_by_postcode(trips).orderBy("postcode", "role"), f"{out_dir}/trip_counts")
+        write_csv(postcodes.select("postcode", "role", "trips").orderBy("postcode", "role"), f"{out_dir}/trip_counts")
         write_csv(revenue.orderBy("postcode", "role"), f"{out_dir}/trip_revenue")
         write_csv(metrics_from(drivers, revenue), f"{out_dir}/metrics")
         return spark.read.schema("metric string, value string").csv(f"{out_dir}/metrics")
     finally:
         drivers.unpersist()
-        revenue.unpersist()
+        postcodes.unpersist()
 
 
 def trip_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quarry.functions.scalar import replace_literals
 
@@ -53,7 +53,7 @@ def repair_csv(spark: SparkSession, path: str | Sequence[str], rules: Sequence[t
         if first:
             fixed = fixed.where(F.col("value") != F.lit(first[0]["value"]))
     struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    parsed_schema = struct.add("_corrupt_record", "string")
+    parsed_schema = StructType([*struct.fields, StructField("_corrupt_record", StringType())])
     parsed = fixed.select(
         F.from_csv(
             "value", parsed_schema.simpleString(),
@@ -94,9 +94,10 @@ def from_rows(spark: SparkSession, rows: Sequence[tuple], schema: str | StructTy
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, header: bool = False) -> None:
-    """Overwrite ``path`` with headerless CSV part files (one file only on request)."""
+    """Overwrite ``path`` with headerless CSV part files (one file only on request); text keeps its spaces."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", header).csv(path)
+    (out.write.mode("overwrite").option("header", header).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -62,3 +62,9 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan table ``name`` under ``data_dir`` with its fixed schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def stream_pattern(data_dir: str, name: str) -> str:
+    """A path pattern that a stream can read table ``name`` by, be it one file or a folder of part files."""
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"

@@ -11,16 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.context import run_dir
 from quarry.plans.funds import typed_holdings
-from quarry.sources.tables import HOLDINGS
+from quarry.sources.tables import HOLDINGS, stream_pattern
 
 
 def start_holdings_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                          file_glob: str | None = None, files_per_batch: int | None = None,
+                          files_per_batch: int | None = None,
                           available_now: bool = True):
     """Start the stream from ``source_dir`` to the Parquet table ``out_dir``; returns the query."""
     reader = spark.readStream.schema(HOLDINGS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     typed = typed_holdings(reader.parquet(source_dir))
@@ -45,7 +43,6 @@ def typed_holdings_schema_reader(spark: SparkSession):
 def holdings_monthly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the holdings table's files through the appender and return the result table."""
     base = run_dir(spark, "holdings_stream")
-    query = start_holdings_stream(spark, data_dir, f"{base}/table", f"{base}/checkpoint",
-                                  file_glob="holdings.parquet")
+    query = start_holdings_stream(spark, stream_pattern(data_dir, "holdings"), f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
     return read_appended(spark, f"{base}/table")

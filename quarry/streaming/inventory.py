@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.context import run_dir
 from quarry.plans.inventory import EXACT, movements_clean
-from quarry.sources.tables import MOVEMENTS
+from quarry.sources.tables import MOVEMENTS, stream_pattern
 
 KEYS = ["product", "month", "direction"]
 
@@ -32,12 +32,10 @@ def running_totals(movements: DataFrame) -> DataFrame:
 
 
 def start_flows_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                       file_glob: str | None = None, files_per_batch: int | None = None,
+                       files_per_batch: int | None = None,
                        available_now: bool = True):
     """Start the running-total stream; changed totals land in ``out_dir/changes/batch=<id>``."""
     reader = spark.readStream.schema(MOVEMENTS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     totals = running_totals(reader.parquet(source_dir))
@@ -62,7 +60,6 @@ def current_flows(spark: SparkSession, out_dir: str) -> DataFrame:
 def inventory_flows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream over the movements table's files and return the maintained flow table."""
     base = run_dir(spark, "inventory_stream")
-    query = start_flows_stream(spark, data_dir, f"{base}/table", f"{base}/checkpoint",
-                               file_glob="movements.parquet")
+    query = start_flows_stream(spark, stream_pattern(data_dir, "movements"), f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
     return current_flows(spark, f"{base}/table")

@@ -85,7 +85,7 @@ def test_network_comparison_reports_both_splits(spark):
     rows = [(float(i % 10), float(i % 3), "train" if i % 5 else "test") for i in range(90)]
     df = spark.createDataFrame(rows, "x double, label double, split string")
     assembler = VectorAssembler(inputCols=["x"], outputCol="features")
-    out = compare_networks(df.where("split = 'train'"), df.where("split = 'test'"), 1, 3, {"small": (4,)}, [5],
+    out = compare_networks(df.where("split = 'train'"), df.where("split = 'test'"), 3, {"small": (4,)}, [5],
                            [assembler]).collect()
     assert sorted((r["architecture"], r["split"]) for r in out) == [("small", "test"), ("small", "train")]
     assert all(r["loss"] > 0 and 0 <= r["accuracy"] <= 1 for r in out)
