@@ -61,7 +61,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     number of edges never grows, and rounds grow with the logarithm of the nodes.
     """
     pairs = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    pairs = stored(tied_locally(pairs).distinct(), "edges")
+    # The first distinct() also ends the stage that finds the edges, so its Python workers are gone before these start.
+    pairs = stored(tied_locally(pairs.distinct()).distinct(), "edges")
     while True:
         ends = pairs.select("u", F.lit(1).alias("ups")).union(pairs.select("v", F.lit(0)))
         # In a star forest no node has two smaller neighbours, or a smaller and a larger one.

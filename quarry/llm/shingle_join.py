@@ -198,7 +198,7 @@ def refined(clusters: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
         before = held
         large = small_side(stored(large.select("cluster"), "large-clusters"))
         rows = sets.join(small_side(clusters.join(large, "cluster", "left_semi").select("id")), "id", "left_semi")
-        again = find_clusters(describe_sets(rows.select("id", "shingles"), least), least)
+        again = find_clusters(stored(describe_sets(rows.select("id", "shingles"), least), "shingle-digests"), least)
         clusters = stored(clusters.join(large, "cluster", "left_anti").select("id", "cluster").union(again), "clusters")
 
 
