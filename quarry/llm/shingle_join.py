@@ -64,16 +64,10 @@ def shingle_sets(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.nd
 
 
 def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Pieces of the batches with the shingles of their rows, made from ``text`` or read from ``shingles``."""
+    """Pieces of the batches with the shingles of their texts."""
     for batch in batches:
-        if "text" in batch.schema.names:
-            for part in slices(batch, "text"):
-                yield part, *shingle_sets(part["text"])
-        else:
-            for start in range(0, len(batch), 1000):
-                part = batch.slice(start, 1000)
-                first = np.concatenate([[0], np.cumsum(np.asarray(part["shingles"].value_lengths()))]).astype(np.int64)
-                yield part, np.asarray(part["shingles"].flatten()).view(U64), first
+        for part in slices(batch, "text"):
+            yield part, *shingle_sets(part["text"])
 
 
 def count_sketch(docs: DataFrame) -> np.ndarray:
@@ -105,7 +99,7 @@ def count_sketch(docs: DataFrame) -> np.ndarray:
 def describe_sets(docs: DataFrame, least: Fraction) -> DataFrame:
     """Per document: id, n (its shingles), a digest of its set, and the rare shingles that a similar set must share.
 
-    ``docs`` has the columns ``id`` and ``text``, or ``id`` and ``shingles``.
+    ``docs`` has the columns ``id`` and ``text``.
     """
     _, rank = np.unique(count_sketch(docs), return_inverse=True)
     ranks = docs.sparkSession.sparkContext.broadcast(np.minimum(rank, 65_535).astype(np.uint16))
@@ -182,7 +176,7 @@ def find_clusters(sets: DataFrame, least: Fraction) -> DataFrame:
     return stored(groups.select(F.col("node").alias("id"), F.col("component").alias("cluster")), "clusters")
 
 
-def refined(clusters: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+def refined(clusters: DataFrame, docs: DataFrame, least: Fraction) -> DataFrame:
     """``clusters`` with the large ones divided further.
 
     Shingles that are common only among the sets of large clusters stand out once these
@@ -197,20 +191,22 @@ def refined(clusters: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
             return clusters
         before = held
         large = small_side(stored(large.select("cluster"), "large-clusters"))
-        rows = sets.join(small_side(clusters.join(large, "cluster", "left_semi").select("id")), "id", "left_semi")
-        again = find_clusters(stored(describe_sets(rows.select("id", "shingles"), least), "shingle-digests"), least)
+        rows = docs.join(small_side(clusters.join(large, "cluster", "left_semi").select("id")), "id", "left_semi")
+        again = find_clusters(stored(describe_sets(rows.select("id", "text"), least), "shingle-digests"), least)
         clusters = stored(clusters.join(large, "cluster", "left_anti").select("id", "cluster").union(again), "clusters")
 
 
+def group_counts(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The count vector of every set."""
+    doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    return np.bincount(doc * GROUPS + hashes.view(np.int64) % GROUPS, minlength=(len(first) - 1) * GROUPS).reshape(-1, GROUPS)
+
+
 class CountTree:
-    """An R-tree over the count vectors of a block of sets, with the sets for verification."""
+    """An R-tree over the count vectors of a block of sets."""
 
-    def __init__(self, hashes: np.ndarray, first: np.ndarray, least: Fraction):
-        self.n, self.first, self.least = np.diff(first), first, least
-        distinct, self.codes = np.unique(hashes, return_inverse=True)
-        self.marked = np.zeros(len(distinct), bool)
-        doc = np.repeat(np.arange(len(self.n)), self.n)
-        self.counts = np.bincount(doc * GROUPS + hashes % GROUPS, minlength=len(self.n) * GROUPS).reshape(-1, GROUPS)
+    def __init__(self, counts: np.ndarray, least: Fraction):
+        self.n, self.counts, self.least = counts.sum(axis=1), counts, least
         self.order = np.lexsort((self.counts.argmax(axis=1), self.n))  # points of a leaf have like sizes
         starts = np.arange(0, len(self.n), LEAF)
         self.upper = np.maximum.reduceat(self.counts[self.order], starts, axis=0)
@@ -221,14 +217,28 @@ class CountTree:
         top, bottom = self.least.numerator, self.least.denominator
         return (top + bottom) * shared >= top * (a + b)
 
-    def linked(self, i: int, wanted: np.ndarray) -> np.ndarray:
-        """The sets among ``wanted`` (a flag per set) that link with set ``i``."""
+    def near(self, i: int, wanted: np.ndarray) -> np.ndarray:
+        """The sets among ``wanted`` (a flag per set) that may link with set ``i`` by their counts."""
         point, size = self.counts[i], self.n[i]
         leaves = np.flatnonzero(self.enough(np.minimum(self.upper, point).sum(axis=1), self.smallest, size))
         inside = (leaves[:, None] * LEAF + np.arange(LEAF)).ravel()
         inside = self.order[inside[inside < len(self.n)]]
         near = inside[wanted[inside]]
-        near = near[self.enough(np.minimum(self.counts[near], point).sum(axis=1), self.n[near], size)]
+        return near[self.enough(np.minimum(self.counts[near], point).sum(axis=1), self.n[near], size)]
+
+
+class SetTree(CountTree):
+    """A count tree that verifies what it finds on the sets themselves."""
+
+    def __init__(self, hashes: np.ndarray, first: np.ndarray, least: Fraction):
+        super().__init__(group_counts(hashes, first), least)
+        self.first = first
+        distinct, self.codes = np.unique(hashes, return_inverse=True)
+        self.marked = np.zeros(len(distinct), bool)
+
+    def linked(self, i: int, wanted: np.ndarray) -> np.ndarray:
+        """The sets among ``wanted`` that link with set ``i``."""
+        near = self.near(i, wanted)
         if not len(near):
             return near
         own = self.codes[self.first[i]:self.first[i + 1]]
@@ -236,7 +246,20 @@ class CountTree:
         sizes = self.n[near]
         shared = np.add.reduceat(self.marked[self.codes[spread(self.first[near], sizes)]], np.cumsum(sizes) - sizes, dtype=np.int64)
         self.marked[own] = False
-        return near[self.enough(shared, sizes, size)]
+        return near[self.enough(shared, sizes, self.n[i])]
+
+
+def possible_partners(rows: pa.Table, least: Fraction) -> pa.Table:
+    """The sets of a block that may link, by their counts, with a guest of another name, and these guests."""
+    counts = np.frombuffer(b"".join(c.as_py() for c in rows["counts"]), np.uint32).reshape(-1, GROUPS).astype(np.int64)
+    tree = CountTree(counts, least)
+    _, names = np.unique(rows["done"].to_numpy(zero_copy_only=False), return_inverse=True)
+    found = np.zeros(len(names), bool)
+    for i in np.flatnonzero(np.asarray(rows["guest"])):
+        near = tree.near(i, names != names[i])
+        found[near] = True
+        found[i] |= len(near) > 0
+    return rows.select(["cluster", "part", "id"]).filter(pa.array(found))
 
 
 def link_block(rows: pa.Table, least: Fraction) -> pa.Table:
@@ -247,7 +270,7 @@ def link_block(rows: pa.Table, least: Fraction) -> pa.Table:
     """
     lists = rows["shingles"].combine_chunks()
     first = np.concatenate([[0], np.cumsum(np.asarray(lists.value_lengths()))]).astype(np.int64)
-    tree = CountTree(np.asarray(lists.flatten()), first, least)
+    tree = SetTree(np.asarray(lists.flatten()), first, least)
     _, names = np.unique(rows["done"].to_numpy(zero_copy_only=False), return_inverse=True)
     guest = np.asarray(rows["guest"])
     left, right = [], []
@@ -273,36 +296,59 @@ def link_block(rows: pa.Table, least: Fraction) -> pa.Table:
     return pa.table({"a": ids.take(pa.array(a)), "b": ids.take(pa.array(b))})
 
 
-def verified_links(sets: DataFrame, least: Fraction) -> DataFrame:
-    """Links that connect the sets of each cluster, from rows of cluster, id, n and shingles.
+def verified_links(docs: DataFrame, clusters: DataFrame, least: Fraction) -> DataFrame:
+    """Links that connect the sets of each cluster.
 
+    Count vectors go first: only sets that may link by their counts are compared in full.
     A large cluster is compared in blocks.  Two different divisions into blocks connect most
     of it; then only the sets outside its largest group still visit all blocks.  The
     work stays in proportion to the cluster unless a large part of it links with little.
     """
-    kind = sets.schema["id"].dataType.simpleString()
-    sizes = sets.groupBy("cluster").agg(F.count("*").alias("sets"), F.sum("n").alias("total"))
+    kind = docs.schema["id"].dataType.simpleString()
+
+    def points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, hashes, first in sets_of(batches):
+            counts = [row.tobytes() for row in group_counts(hashes, first).astype(np.uint32)]
+            yield pa.RecordBatch.from_arrays([part["id"], pa.array(np.diff(first), pa.int64()), pa.array(counts, pa.binary())],
+                                             ["id", "n", "counts"])
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, hashes, first in sets_of(batches):
+            lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(hashes.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([part["id"], lists], ["id", "shingles"])
+
+    texts = lambda ids: docs.join(small_side(ids.select("id").distinct()), "id", "left_semi")
+    counted = stored(texts(clusters).mapInArrow(points, f"id {kind}, n long, counts binary"), "count-vectors")
+    counted = counted.join(small_side(clusters), "id")
+    sizes = counted.groupBy("cluster").agg(F.count("*").alias("sets"), F.sum("n").alias("total"))
     parts = F.ceil(F.greatest(F.least(F.sqrt("sets") / SPLIT, F.col("sets") / BLOCK), F.col("total") / BLOCK_SHINGLES)).cast("int")
     large = stored(sizes.select("cluster", parts.alias("parts")).where("parts > 1"), "large-clusters")
-    rows = sets.join(small_side(large), "cluster", "left")
     part = lambda seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.col("parts")).cast("int")
-    compare = lambda df: df.groupBy("cluster", "part").applyInArrow(lambda t: link_block(t, least), f"a {kind}, b {kind}")
-    columns = ["cluster", "id", "shingles", "part", "done", "guest"]
-    placed = rows.withColumn("part", F.explode(F.when(F.col("parts") > 1, F.array(part(1), -1 - part(2))).otherwise(F.array(F.lit(0)))))
-    links = stored(compare(placed.select(*columns[:4], F.col("id").alias("done"), F.lit(False).alias("guest"))), "set-links")
+    partners = lambda df: stored(df.groupBy("cluster", "part").applyInArrow(
+        lambda t: possible_partners(t, least), f"cluster {kind}, part int, id {kind}"), "possible-partners")
+    compare = lambda df: stored(df.select("cluster", "part", "id", "done", "guest", "shingles").groupBy("cluster", "part").applyInArrow(
+        lambda t: link_block(t, least), f"a {kind}, b {kind}"), "set-links")
+
+    division = F.when(F.col("parts") > 1, F.array(part(1), -1 - part(2))).otherwise(F.array(F.lit(0)))
+    placed = (counted.join(small_side(large), "cluster", "left").withColumn("part", F.explode(division))
+              .select("cluster", "part", "id", "counts", F.col("id").alias("done"), F.lit(True).alias("guest")))
+    first = partners(placed)
+    sets = stored(texts(first).mapInArrow(shingles, f"id {kind}, shingles array<long>"), "compared-sets")
+    links = compare(first.join(sets, "id").withColumns({"done": F.col("id"), "guest": F.lit(False)}))
     if large.isEmpty():
         return links
+
     members = connected_components(links).withColumnRenamed("node", "id")
-    split = rows.where("parts > 1").select("cluster", "id", "parts")
-    named = stored(split.join(members, "id", "left").withColumn("done", F.coalesce("component", "id")).drop("component"), "split-clusters")
+    named = stored(counted.join(small_side(large), "cluster").join(members, "id", "left")
+                   .withColumn("done", F.coalesce("component", "id")).drop("component"), "split-clusters")
     main = (named.groupBy("cluster", "done").count().groupBy("cluster")
             .agg(F.max_by("done", F.struct("count", "done")).alias("main")))
     visits = F.when(F.col("done") == F.col("main"), F.array(part(1))).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
     visiting = (named.join(small_side(main), "cluster").withColumn("part", F.explode(visits))
-                .select("cluster", "id", "part", "done", (F.col("done") != F.col("main")).alias("guest")))
-    busy = visiting.groupBy("cluster").agg(F.max("guest").alias("any")).where("any").select("cluster")
-    visiting = visiting.join(small_side(busy), "cluster")
-    return links.union(compare(visiting.join(sets.select("id", "shingles"), "id").select(columns)))
+                .select("cluster", "part", "id", "counts", "done", (F.col("done") != F.col("main")).alias("guest")))
+    last = partners(visiting).join(visiting.drop("counts"), ["cluster", "part", "id"])
+    more = texts(last).mapInArrow(shingles, f"id {kind}, shingles array<long>")
+    return links.union(compare(last.join(more, "id")))
 
 
 def group_near_copies(docs: DataFrame, least: float = 0.75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -321,16 +367,7 @@ def group_near_copies(docs: DataFrame, least: float = 0.75, id_col: str = "doc_i
                       .where("copies > 1").drop("copies"), "equal-sets")
     named = described.join(small_side(repeated), digest, "left").withColumn("set_id", F.coalesce("least_id", "id"))
     clusters = find_clusters(named.where("n > 0 and id = set_id"), share)
-    kind = rows.schema["id"].dataType.simpleString()
-
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, hashes, first in sets_of(batches):
-            lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(hashes.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([part["id"], pa.array(np.diff(first), pa.int64()), lists], ["id", "n", "shingles"])
-
-    sets = stored(rows.join(small_side(clusters.select("id")), "id", "left_semi")
-                  .mapInArrow(shingles, f"id {kind}, n long, shingles array<long>"), "clustered-sets")
-    links = verified_links(sets.join(small_side(refined(clusters, sets, share)), "id"), share)
+    links = verified_links(rows, refined(clusters, rows, share), share)
     groups = connected_components(links).withColumnRenamed("node", "set_id")
     return named.select("id", "n", "set_id").join(small_side(stored(groups, "set-groups")), "set_id", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "set_id").alias("component_id"))
