@@ -9,10 +9,11 @@ counts, and two boxes of points no more than the summed minima of their upper co
 so whole boxes are passed over at once.  Every surviving pair is verified on its sets.
 
 Counts of unrelated texts are alike, so one tree over a whole corpus would prune
-little.  Trees are therefore built over clusters that no link can leave: similar sets
-must share one of their rarest shingles, and documents are clustered by these.  A
-sketch of all shingle counts, of fixed size, tells which are rare; any order gives the
-same links.  Equal sets are compared once, however many documents have them.
+little.  Documents with too many shingles of their own, which no other document has,
+cannot link and leave first.  Trees are then built over clusters that no link can leave:
+similar sets must share one of their rarest shingles, and documents are clustered by
+these.  A sketch of the shingle counts, of fixed size, tells which are rare; any order
+gives the same links.  Equal sets are compared once, however many documents have them.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ GROUPS = 128  # coordinates of a count vector
 LEAF = 16
 BLOCK = 128  # documents of a cluster that are compared at once, at least
 SPLIT = 4  # a cluster of many documents n is compared in blocks of about SPLIT * sqrt(n)
+STRIP_SHINGLES = 4_000_000  # shingles that are counted in one task
 BLOCK_SHINGLES = 2_000_000  # and of no more shingles than this, unless one document has more
 
 
@@ -96,30 +98,77 @@ def count_sketch(docs: DataFrame) -> np.ndarray:
     return found.ravel()
 
 
-def describe_sets(docs: DataFrame, least: Fraction) -> DataFrame:
-    """Per document: id, n (its shingles), a digest of its set, and the rare shingles that a similar set must share.
+def set_digests(docs: DataFrame) -> DataFrame:
+    """Per document: id, n (its shingles) and two numbers, ``one`` and ``two``, that only equal sets share."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, hashes, first in sets_of(batches):
+            sums = [np.concatenate([[U64(0)], np.cumsum(mix(hashes + U64(salt)))]) for salt in (1, 1 << 50)]
+            one, two = ((s[first[1:]] - s[first[:-1]]).view(np.int64) for s in sums)
+            yield pa.RecordBatch.from_arrays([part["id"], pa.array(np.diff(first), pa.int64()), pa.array(one), pa.array(two)],
+                                             ["id", "n", "one", "two"])
+
+    return docs.mapInArrow(describe, f"id {docs.schema['id'].dataType.simpleString()}, n long, one long, two long")
+
 
-    ``docs`` has the columns ``id`` and ``text``.
+def lone_shingles(docs: DataFrame, shingles: int) -> DataFrame:
+    """``id`` and ``lone``: how many shingles of a document no other document has; documents without any are left out.
+
+    ``shingles`` is their total, which sets the number of strips that the hashes are dealt
+    into.  A shingle that several texts of a slice share is passed on once, without an owner.
+    Hashes are cut to 32 bits, so a few lone shingles pass for shared ones, never the reverse.
     """
+    kind, strips = docs.schema["id"].dataType.simpleString(), U64(shingles // STRIP_SHINGLES + 1)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, hashes, first in sets_of(batches):
+            hashes, at, times = np.unique(hashes, return_index=True, return_counts=True)
+            owner = np.where(times > 1, len(part), np.repeat(np.arange(len(part)), np.diff(first))[at])
+            place = (hashes % strips).astype(np.int64) * (len(part) + 1) + owner
+            order = np.argsort(place, kind="stable")
+            runs, lengths = np.unique(place, return_counts=True)
+            strip, begins = np.unique(runs // (len(part) + 1), return_index=True)
+            begins = np.append(begins, len(runs))
+            ends = np.concatenate([[0], np.cumsum(lengths)])[begins]
+            cut = (hashes[order] // strips).astype(np.uint32)
+            owner = runs % (len(part) + 1)
+            offsets = pa.array(begins, pa.int32())
+            yield pa.RecordBatch.from_arrays([
+                pa.array(strip), pa.ListArray.from_arrays(offsets, part["id"].take(pa.array(owner, mask=owner == len(part)))),
+                pa.ListArray.from_arrays(offsets, pa.array(lengths, pa.int32())),
+                pa.array([cut[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
+            ], ["strip", "ids", "lengths", "hashes"])
+
+    def count(strip: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(strip)
+        hashes = np.frombuffer(b"".join(h.as_buffer() for h in rows["hashes"].combine_chunks()), np.uint32)
+        ids, lengths = (rows[c].combine_chunks().flatten() for c in ("ids", "lengths"))
+        keys = np.sort(hashes.astype(U64) << U64(32) | np.repeat(np.arange(len(ids), dtype=U64), np.asarray(lengths)))
+        differs = np.concatenate([[True], keys[1:] >> U64(32) != keys[:-1] >> U64(32), [True]])
+        lone = np.bincount((keys[differs[1:] & differs[:-1]] & U64(0xFFFFFFFF)).astype(np.int64), minlength=len(ids))
+        held = pa.array((lone > 0) & np.asarray(ids.is_valid()))
+        yield pa.RecordBatch.from_arrays([ids.filter(held), pa.array(lone, pa.int64()).filter(held)], ["id", "lone"])
+
+    dealt = docs.mapInArrow(deal, f"strip long, ids array<{kind}>, lengths array<int>, hashes binary")
+    return dealt.groupBy("strip").applyInArrow(count, f"id {kind}, lone long").groupBy("id").agg(F.sum("lone").alias("lone"))
+
+
+def rare_shingles(docs: DataFrame, least: Fraction) -> DataFrame:
+    """Per document: id, n (its shingles) and the rare shingles of which a similar set must share one."""
     _, rank = np.unique(count_sketch(docs), return_inverse=True)
     ranks = docs.sparkSession.sparkContext.broadcast(np.minimum(rank, 65_535).astype(np.uint16))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, hashes, first in sets_of(batches):
             n = np.diff(first)
-            sums = [np.concatenate([[U64(0)], np.cumsum(mix(hashes + U64(salt)))]) for salt in (1, 1 << 50)]
-            one, two = ((s[first[1:]] - s[first[:-1]]).view(np.int64) for s in sums)
             doc = np.repeat(np.arange(len(n), dtype=U64), n)
             rank = ranks.value[(hashes % U64(CELLS)).astype(np.int64)].astype(U64)
             order = np.argsort(doc << U64(HASH_BITS) | rank << U64(32) | hashes >> U64(16), kind="stable")
             kept = np.where(n > 0, n - -(-n * least.numerator // least.denominator) + 1, 0)
             rare = hashes[order[spread(first[:-1], kept)]].view(np.int64)
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(kept)]), pa.int32()), pa.array(rare))
-            yield pa.RecordBatch.from_arrays([part["id"], pa.array(n, pa.int64()), pa.array(one), pa.array(two), lists],
-                                             ["id", "n", "one", "two", "rare"])
+            yield pa.RecordBatch.from_arrays([part["id"], pa.array(n, pa.int64()), lists], ["id", "n", "rare"])
 
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(describe, f"id {kind}, n long, one long, two long, rare array<long>")
+    return docs.mapInArrow(describe, f"id {docs.schema['id'].dataType.simpleString()}, n long, rare array<long>")
 
 
 def cluster_edges(sets: DataFrame, least: Fraction) -> DataFrame:
@@ -192,7 +241,7 @@ def refined(clusters: DataFrame, docs: DataFrame, least: Fraction) -> DataFrame:
         before = held
         large = small_side(stored(large.select("cluster"), "large-clusters"))
         rows = docs.join(small_side(clusters.join(large, "cluster", "left_semi").select("id")), "id", "left_semi")
-        again = find_clusters(stored(describe_sets(rows.select("id", "text"), least), "shingle-digests"), least)
+        again = find_clusters(stored(rare_shingles(rows.select("id", "text"), least), "rare-shingles"), least)
         clusters = stored(clusters.join(large, "cluster", "left_anti").select("id", "cluster").union(again), "clusters")
 
 
@@ -361,13 +410,17 @@ def group_near_copies(docs: DataFrame, least: float = 0.75, id_col: str = "doc_i
     """
     share = Fraction(least).limit_denominator(1000)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    described = stored(describe_sets(rows, share), "shingle-digests")
+    described = stored(set_digests(rows), "shingle-digests")
     digest = ["n", "one", "two"]
     repeated = stored(described.where("n > 0 and id is not null").groupBy(digest).agg(F.min("id").alias("least_id"), F.count("*").alias("copies"))
                       .where("copies > 1").drop("copies"), "equal-sets")
     named = described.join(small_side(repeated), digest, "left").withColumn("set_id", F.coalesce("least_id", "id"))
-    clusters = find_clusters(named.where("n > 0 and id = set_id"), share)
-    links = verified_links(rows, refined(clusters, rows, share), share)
+    lone = lone_shingles(rows.where("id is not null"), described.agg(F.sum("n")).first()[0] or 0)
+    shared = (F.col("n") - F.coalesce("lone", F.lit(0))) * share.denominator >= F.col("n") * share.numerator
+    able = stored(named.where("n > 0 and id = set_id").join(lone, "id", "left").where(shared).select("id").distinct(), "sets-with-company")
+    able = stored(rows.join(small_side(able), "id", "left_semi"), "texts-with-company")
+    clusters = find_clusters(stored(rare_shingles(able, share), "rare-shingles"), share)
+    links = verified_links(able, refined(clusters, able, share), share)
     groups = connected_components(links).withColumnRenamed("node", "set_id")
     return named.select("id", "n", "set_id").join(small_side(stored(groups, "set-groups")), "set_id", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "set_id").alias("component_id"))
