@@ -58,12 +58,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternating star contractions: all larger neighbours of a node, then all smaller
     ones, are tied to the smallest neighbour, until every component is one star.  The
-    number of edges never grows, and rounds grow with the logarithm of the nodes.
+    number of edges never grows, and rounds grow with the logarithm of the nodes.  Each
+    round first packs the edges into as few tasks as can hold them, which tie theirs
+    together, so the fewer edges are left, the more of them a round settles.
     """
     pairs = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
     # The first distinct() also ends the stage that finds the edges, so its Python workers are gone before these start.
     pairs = stored(tied_locally(pairs.distinct()).distinct(), "edges")
     while True:
+        pairs = stored(tied_locally(pairs.coalesce(pairs.count() // HELD_EDGES + 1)).distinct(), "edges")
         ends = pairs.select("u", F.lit(1).alias("ups")).union(pairs.select("v", F.lit(0)))
         # In a star forest no node has two smaller neighbours, or a smaller and a larger one.
         if ends.groupBy("u").agg(F.sum("ups").alias("ups"), F.min("ups").alias("least")).where("ups > 1 or ups = 1 and least = 0").isEmpty():
@@ -74,4 +77,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = stored(both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "edges")
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        pairs = stored(tied_locally(small.union(least.select("u", F.col("m").alias("v")))).distinct(), "edges")
+        pairs = stored(small.union(least.select("u", F.col("m").alias("v"))).distinct(), "edges")
