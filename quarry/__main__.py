@@ -3,12 +3,14 @@
 ``<module>`` is a module of ``quarry.plans`` or ``quarry.streaming`` and
 ``<job>`` one of its ``(spark, data_dir)`` functions.  Without an output
 folder the first rows are shown; with one the result is written as Parquet.
+Reports that a job logs, such as NULL counts and coverage, go to standard error.
 """
 
 from __future__ import annotations
 
 import argparse
 import importlib
+import logging
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +34,8 @@ def main(argv=None) -> None:
     parser.add_argument("out", nargs="?", help="write the result here as Parquet")
     parser.add_argument("--rows", type=int, default=20)
     args = parser.parse_args(argv)
+    logging.basicConfig()
+    logging.getLogger("quarry").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"quarry {args.job}").getOrCreate()
     df = resolve(args.job)(spark, args.data_dir)
     if args.out:
