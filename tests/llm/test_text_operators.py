@@ -106,6 +106,20 @@ def test_license_notices_equal_brute_force(spark):
     assert found == expected
 
 
+def test_licenses_are_found_within_and_across_lines(spark):
+    full = dict(license_scan.FULL_TEXTS)
+    wrap = lambda text, width: re.sub(rf"(.{{1,{width}}})(?: |$)", r"\1\n", " ".join(text.split()))
+    gpl = next(text for name, text in license_scan.NOTICES if name == "GPL-3.0-or-later")
+    texts = ["Copyright 2020 Acme Inc. All rights reserved.", "This library is small and fast. Released under the MIT License.",
+             " ".join(full["MIT"].split()), "# Fast sums\n\n" + wrap(full["MIT"], 70), "Copyright\n" + wrap(full["BSD-3-Clause"], 80) + "int main;",
+             "A tool.\n" + wrap(gpl, 60) + "More text follows here.", "Some words first.\n" * 40 + full["GPL-3.0"] + "The end.\n" * 3000,
+             "Released under the MIT License. Parts are not. Licensed under CC BY 4.0.", full["Apache-2.0"], "The license of the software is free."]
+    found = {(r["doc_id"], r["line_no"], r["license"]) for r in license_scan.scan_licenses(documents(spark, texts)).collect()}
+    assert {f for f in found if f[1]} == {
+        (0, 1, "all-rights-reserved"), (1, 1, "MIT"), (2, 1, "MIT"), (3, 3, "MIT"), (4, 2, "BSD-3-Clause"), (5, 2, "GPL-3.0-or-later"),
+        (6, 41, "GPL-3.0"), (7, 1, "MIT"), (7, 1, "CC-BY-4.0"), (8, 2, "Apache-2.0")}
+
+
 def test_rates_reach_the_targets(spark):
     domains = {"good": ("sun sea sky", 60), "poor": ("buy now cheap", 30), "toxic": ("hate hate rage", 10)}
     rows = [(words * 3, name) for name, (words, n) in domains.items() for _ in range(n)]
