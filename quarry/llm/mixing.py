@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer, UnivariateFeatureSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,11 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.translate(F.lower(F.coalesce(text, F.lit(""))), "\n\t\r", "   "), " "), lambda w: w != "")
 
 
+def separate_words(text: Column) -> Column:
+    """The words of a text apart from punctuation, so that a word counts the same at the end of a sentence."""
+    return words_of(F.regexp_replace(text, r"([^\p{L}\p{M}\p{N}\s]+)", " $1 "))
+
+
 def domain_of(quality: Column, toxic: Column) -> Column:
     """Toxic documents are a domain of their own; the others are good or poor."""
     return (F.when(toxic == 1, "toxic").when(quality == 1, "good").when(quality == 0, "poor"))
@@ -39,36 +44,52 @@ def predict_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], id
 
     ``labelled`` has the id column and ``domain``.  The classifier learns from at most
     ``max_labelled`` labelled documents, drawn by the hash of their id, so training does
-    not grow with the corpus.  Without labelled documents of two domains or more, all
-    documents get the shares of the labels (or equal shares without any).
+    not grow with the corpus.  It reads only words that are tied to a domain beyond
+    chance: with all words it would know the labelled documents by their rare words, and
+    fail on others.  Without such words, or labelled documents of two domains or more,
+    all documents get the shares of the labels (or equal shares without any).
     """
-    count_words = HashingTF(numFeatures=features, inputCol="words", outputCol="counts")
-    rows = docs.select(F.col(id_col), words_of(F.col(text_col)).alias("words"))
+    # Every document has the empty word too, so there is always a vocabulary.
+    rows = docs.select(F.col(id_col), F.concat(separate_words(F.col(text_col)), F.array(F.lit(""))).alias("words"),
+                       F.size(words_of(F.col(text_col))).cast("long").alias("tokens"))
     drawn = (labelled.where(F.col("domain").isin(domains)).select(id_col, "domain").dropDuplicates([id_col])
              .orderBy(F.xxhash64(id_col), id_col).limit(max_labelled))
     code = F.array_position(F.lit(domains), F.col("domain")) - 1
-    known = count_words.transform(rows.join(F.broadcast(drawn), id_col)).select(code.cast("double").alias("label"), "counts")
+    known = rows.join(F.broadcast(drawn), id_col).select(code.cast("double").alias("label"), "words")
     known = stored(known, "labelled-documents")
     seen = {int(r["label"]): r["count"] for r in known.groupBy("label").count().collect()}
-    size = F.size("words").cast("long").alias("tokens")
-    if len(seen) < 2:
+    chosen = None
+    if len(seen) > 1:
+        words = CountVectorizer(inputCol="words", outputCol="found", vocabSize=features, binary=True,
+                                minDF=float(min(5, *seen.values()))).fit(known)
+        selector = UnivariateFeatureSelector(featuresCol="found", outputCol="counts", labelCol="label", selectionMode="fwe")
+        selector.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(0.05)
+        chosen = selector.fit(words.transform(known))
+    if chosen is None or not chosen.selectedFeatures:
         shares = [seen.get(k, 0) / sum(seen.values()) if seen else 1 / len(domains) for k in range(len(domains))]
-        return rows.select(id_col, size, F.array(*map(F.lit, shares)).alias("posterior"))
+        return rows.select(id_col, "tokens", F.array(*map(F.lit, shares)).alias("posterior"))
     learner = LogisticRegression(featuresCol="counts", family="multinomial", regParam=0.01, maxIter=40)
-    model = learner.fit(known)
-    scored = model.transform(count_words.transform(rows))
+    counted = lambda df: chosen.transform(words.transform(df))
+    model = learner.fit(counted(known))
+    scored = model.transform(counted(rows))
     # Classes above the last one seen are unknown to the model and get no share.
     padded = F.concat(vector_to_array("probability"), F.array_repeat(F.lit(0.0), len(domains) - model.numClasses))
-    return scored.select(id_col, size, padded.alias("posterior"))
+    return scored.select(id_col, "tokens", padded.alias("posterior"))
+
+
+def likeliest(domains: list[str]) -> Column:
+    return F.element_at(F.lit(domains), F.array_position("posterior", F.array_max("posterior")).cast("int"))
 
 
-def fit_rates(predicted: DataFrame, targets: dict[str, float], budget: Column | None = None, steps: int = 30,
-              tolerance: float = 1e-6) -> tuple[Column, np.ndarray]:
+def fit_rates(predicted: DataFrame, targets: dict[str, float], budget: float | None = None, steps: int = 30,
+              tolerance: float = 1e-6, whole: str | None = None) -> tuple[Column, np.ndarray]:
     """A rate per document as an expression over ``posterior``, and the domains' expected token totals.
 
     ``targets`` are shares of the token budget, by default all tokens of the corpus.
     All rates start at 1.  A step moves every rate by the posterior-weighted mismatch
     of the domains, scaled by the domains' second moments, and sets negative rates to 0.
+    It also sets the rates of documents whose likeliest domain has the target 0 to 0, and
+    those of documents that most likely belong to the domain ``whole`` to 1 at least.
     """
     k = len(targets)
     domain = [F.element_at("posterior", i + 1) for i in range(k)]
@@ -80,10 +101,13 @@ def fit_rates(predicted: DataFrame, targets: dict[str, float], budget: Column |
     goal = np.array(list(targets.values())) / sum(targets.values()) * (total if budget is None else budget)
     scale = np.linalg.pinv(np.array([first[f"m{i}"] or 0.0 for i in range(k * k)]).reshape(k, k), rcond=1e-9)
     pulls: list[list[float]] = []
+    domain_name = likeliest(list(targets))
+    unwanted = domain_name.isin([name for name, target in targets.items() if target == 0])
+    least = F.when(domain_name == F.lit(whole), 1.0).otherwise(0.0)
 
     def rate() -> Column:
-        move = lambda r, pull: F.greatest(F.lit(0.0), r - sum((domain[i] * pull[i] for i in range(k)), F.lit(0.0)))
-        return F.aggregate(F.lit(pulls), F.lit(1.0), move) if pulls else F.lit(1.0)
+        move = lambda r, pull: F.greatest(least, r - sum((domain[i] * pull[i] for i in range(k)), F.lit(0.0)))
+        return F.when(unwanted, 0.0).otherwise(F.aggregate(F.lit(pulls), F.lit(1.0), move) if pulls else F.lit(1.0))
 
     for _ in range(steps):
         if total == 0 or np.abs(totals - goal).max() <= tolerance * total:
@@ -99,20 +123,19 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
     """One row per document: id, tokens, posterior, domain (the likeliest), rate.
 
     A rate is the number of times a document should be used on average.  With
-    ``unrepeated`` the token budget shrinks until the scarcest domain fits its target
-    with each document used about once (2% above once, so that none of it is lost).
+    ``unrepeated`` the token budget shrinks until the domain with the largest target fits
+    it with each document used about once, and no document of this domain gets less.
     NULL and empty texts have no tokens; they get a rate like any other document.
     """
     domains = list(targets)
     predicted = stored(predict_domains(docs, labelled, domains, id_col, text_col), "domain-posteriors")
-    budget = None
+    budget = main = None
     if unrepeated:
-        sums = predicted.agg(*[F.sum(F.col("tokens") * F.element_at("posterior", i + 1)) for i in range(len(domains))]).first()
-        whole = sum(targets.values())
-        budget = 1.02 * min((s or 0.0) * whole / t for s, t in zip(sums, targets.values()) if t > 0)
-    rate, _ = fit_rates(predicted, targets, budget)
-    likeliest = F.element_at(F.lit(domains), F.array_position("posterior", F.array_max("posterior")).cast("int"))
-    return predicted.select(id_col, "tokens", "posterior", likeliest.alias("domain"), rate.alias("rate"))
+        main = max(domains, key=targets.get)
+        used = F.col("tokens") * F.element_at("posterior", domains.index(main) + 1)
+        budget = (predicted.agg(F.sum(used)).first()[0] or 0.0) * sum(targets.values()) / targets[main]
+    rate, _ = fit_rates(predicted, targets, budget, whole=main)
+    return predicted.select(id_col, "tokens", "posterior", likeliest(domains).alias("domain"), rate.alias("rate"))
 
 
 def draw_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS, id_col: str = "doc_id",

@@ -135,6 +135,25 @@ def test_rates_reach_the_targets(spark):
     assert mixing.mix_documents(docs.limit(0), labels).count() == 0
 
 
+def test_unlabelled_good_documents_stay_and_toxic_ones_go(spark):
+    draw = random.Random(3)  # made-up prose; the insults are made up for the test too
+    word = lambda: "".join(draw.choices("abcdefghij", k=draw.choice([2, 3, 4])))
+    prose = lambda: [word() for _ in range(draw.randrange(30, 120))]
+    kinds = ["good"] * 280 + ["poor"] * 60 + ["toxic"] * 60
+    extra = {"good": [], "poor": ["click!", "here,"], "toxic": ["idiot!", "scum,", "idiot", "scum."]}
+    texts = []
+    for kind in kinds:
+        words = prose() + extra[kind]
+        draw.shuffle(words)
+        texts.append(" ".join(words))
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, kind) for i, kind in enumerate(kinds) if i % 2], "doc_id long, domain string")
+    kept = {r["doc_id"] for r in mixing.draw_documents(docs, labels).collect()}
+    unseen = {kind: {i for i, k in enumerate(kinds) if k == kind and i % 2 == 0} for kind in extra}
+    assert unseen["good"] <= kept
+    assert not unseen["toxic"] & kept
+
+
 def test_personal_data_equals_plain_patterns(spark):
     # Made-up addresses and numbers; the card number is a well-known test number.
     texts = [*ODD, "a@b.com_x@y.zz, é me@x.org.", "1.2.3.4.5.6.7.8 300.1.1.1", "card 4111 1111 1111 1111 or 4111-1111-1111-1112",
