@@ -6,12 +6,15 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import sentencepiece
 from tokenizers import Tokenizer
 
-from quarry.llm import byte_pair_codec, middle_filling
+from quarry.llm import byte_pair_codec, middle_filling, pair_index, sentencepiece_codec, token_alignment
 
 DOC = "doc_id long, text string, n int, tokens string"  # with columns that clash with inner names
 ODD = [None, "", " ", " \n\t ", "One", "é", "x" * 50_000, "two words", "two words", "a\x00b \x1c c\x85 d\xa0e　f", "it's  ''s 're  \n\n x",
@@ -93,3 +96,59 @@ def test_queries_cover_every_document(spark, tiny_dir):
     for query in (byte_pair_codec.token_digests, middle_filling.middle_digests):
         found = {r["doc_id"]: r[-1] for r in query(spark, tiny_dir).collect()}
         assert found == {i: sha(t or "") for i, t in rows.items()}
+
+
+def aligned(rows):
+    """The plain version, with both libraries: groups and links of every text, then the counts."""
+    library = Tokenizer.from_str(byte_pair_codec.read_vocabulary().decode())
+    library.encode_special_tokens = True
+    pieces = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_codec.read_model())
+    signs = byte_pair_codec.byte_signs()
+    found = []
+    for text in rows:
+        a = [(i, bytes(signs[c] for c in library.id_to_token(i))) for i in library.encode(" " + text, add_special_tokens=False).ids] if text else []
+        b = [(i, bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if pieces.is_byte(i) else pieces.id_to_piece(i).replace("▁", " ").encode())
+             for i in pieces.encode(text)] if text else []
+        whole = (" " + (text or "")).encode()
+        if b"".join(t for _, t in a) != whole or b"".join(t for _, t in b) != whole:
+            a, b = [], []
+        ends = [np.cumsum([len(t) for _, t in side]).tolist() for side in (a, b)]
+        groups, i, j = [], 0, 0
+        for end in sorted(set(ends[0]) & set(ends[1])):
+            next_i, next_j = ends[0].index(end) + 1, ends[1].index(end) + 1
+            groups.append(([t for t, _ in a[i:next_i]], [t for t, _ in b[j:next_j]]))
+            i, j = next_i, next_j
+        found.append((len(a), len(b), groups, [(x, y) for xs, ys in groups for x in xs for y in ys]))
+    counts = Counter(pair for _, _, _, links in found for pair in set(links))
+    best = {}
+    for (x, _), n in counts.items():
+        best[x] = max(best.get(x, 0), n)
+    return [(n_a, n_b, len(groups), len(links), sum(counts[p] == best[p[0]] for p in links), sum(counts[p] for p in links),
+             sha(";".join(",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups)) if groups else "")
+            for n_a, n_b, groups, links in found], [groups for _, _, groups, _ in found]
+
+
+@pytest.mark.parametrize("pairs,keys", [(token_alignment.PAIRS, pair_index.SLICE), (100, 100)])
+def test_aligned_tokens_equal_the_plain_version(spark, monkeypatch, pairs, keys):
+    monkeypatch.setattr(token_alignment, "SLICE", keys)  # few keys a slice, and so several passes
+    rows = [t[:3000] if t else t for t in texts()[:len(ODD) + (600 if pairs > 100 else 30)]]
+    files = byte_pair_codec.read_vocabulary(), sentencepiece_codec.read_model()
+    expected, groups = aligned(rows)
+    docs = documents(spark, rows)
+    found = token_alignment.align_texts(docs.union(docs.where("doc_id = 4")), *files, pairs=pairs * 2).orderBy("doc_id").collect()
+    assert len(found) == len(rows) + 1 and found[4] == found[5]  # a repeated row stays
+    found = token_alignment.align_texts(docs, *files, pairs=pairs).orderBy("doc_id").collect()
+    assert [tuple(r)[1:] for r in found] == expected
+    if pairs > 100:
+        lists = token_alignment.aligned_groups(docs, *files).orderBy("doc_id").collect()
+        assert [[tuple(g) for g in r["groups"]] for r in lists] == groups
+        assert token_alignment.align_texts(docs.limit(0), *files).count() == 0
+
+
+def test_keys_are_numbered_without_gaps():
+    keys = np.unique(np.random.default_rng(3).integers(0, 1 << 48, 30_000))
+    held = pair_index.deal(keys) % 7
+    rows = [pair_index.build_slice(pa.table({"slice": np.full((held == s).sum(), s), "key": keys[held == s]})).to_pylist()[0] for s in range(7)]
+    index = pair_index.PairIndex(rows, 7)
+    assert sorted(index.find(keys)) == list(range(len(keys)))
+    assert (index.keys[index.find(keys)] == keys).all() and (index.find(keys + (1 << 50)) == -1).all()
