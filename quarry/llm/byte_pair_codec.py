@@ -20,15 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
-from quarry.llm.fragments import cut_texts, pairs_within
+from quarry.llm.fragments import Encoder, cut_texts, pairs_within
 from quarry.llm.tables import read_corpus
 from quarry.llm.text_blocks import slices, spread
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
-MOST_FRAGMENTS = 300_000  # encoded fragments that a task remembers between batches
-LONGEST_KEPT = 100  # bytes of a fragment worth remembering
-
-
+PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")  # most fragments need no splitter
 NEVER = np.int64(1 << 40)  # the rank of a pair that does not merge
 
 
@@ -70,7 +67,7 @@ class ByteVocabulary:
         self.pairs = pairs[self.pair_ranks]
         self.within = pairs_within(self.tokens.values())
         added = {t["content"].encode(): t["id"] for t in content["added_tokens"]}
-        self.special = {token: [i] for token, i in added.items()} if special else {}
+        self.special = added if special else {}
         self.whole = re.compile(b"|".join(map(re.escape, sorted(added, key=len, reverse=True)))) if self.special else None
         self.tokens |= {i: token for token, i in added.items()}
         self.sizes = np.zeros(max(self.tokens) + 2, np.int64)  # the last entry, without bytes, is for unknown ids
@@ -78,7 +75,7 @@ class ByteVocabulary:
             self.sizes[i] = len(token)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.bytes = np.frombuffer(b"".join(self.tokens[i] for i in sorted(self.tokens)), np.uint8)
-        self.known: dict[bytes, list[int]] = {}  # encoded fragments of the batches before
+        self.fragments = Encoder(self.encode_new)
 
     def ranks(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """The rank of the merge of each pair of tokens, ``NEVER`` if there is none."""
@@ -86,8 +83,8 @@ class ByteVocabulary:
         at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pairs, self.pair_ranks[at], NEVER)
 
-    def merge(self, words: list[bytes]) -> list[np.ndarray]:
-        """The tokens of each word: the merge learned first goes first, in all words at once.
+    def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all words in a row, and how many each word has: the merge learned first goes first, in all words at once.
 
         No merge makes a pair that was learned before it, so all places of a word that have
         its lowest rank can merge together; of places that overlap, every second one does.
@@ -117,32 +114,33 @@ class ByteVocabulary:
                 same = (right > left) & (word[left] == word[right])
                 rank[left] = np.where(same, self.ranks(ids[left], ids[right]), NEVER)
         word, ids = (np.concatenate([part[k] for part in done] or [np.empty(0, np.int64)]) for k in (0, 1))
-        order = np.argsort(word, kind="stable")
-        return np.split(ids[order], np.searchsorted(word[order], np.arange(1, len(words))))
-
-    def encode_fragments(self, fragments: list[bytes]) -> list[list[int]]:
-        """The tokens of every fragment."""
-        new = [f for f in fragments if f not in self.known]
-        split = [[] if f in self.special else [sign_word for sign_word, _ in self.splitter.pre_tokenize_str(f.decode())] for f in new]
-        number: dict[str, int] = {}
-        codes = [[number.setdefault(w, len(number)) for w in words] for words in split]
-        merged = [ids.tolist() for ids in self.merge([w.translate(SIGNS).encode("latin-1") for w in number])] if number else []
-        found = {f: [i for code in own for i in merged[code]] for f, own in zip(new, codes)} | self.special
-        ids = [self.known.get(f) or found[f] for f in fragments]
-        if len(self.known) > MOST_FRAGMENTS:
-            self.known.clear()
-        self.known |= {f: own for f, own in found.items() if len(f) <= LONGEST_KEPT}
-        return ids
+        return ids[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
+
+    def split(self, fragment: bytes) -> list[bytes]:
+        """Words, numbers, other signs and white space, which merge on their own."""
+        if PLAIN_WORD.fullmatch(fragment):
+            return [fragment]
+        return [word.translate(SIGNS).encode("latin-1") for word, _ in self.splitter.pre_tokenize_str(fragment.decode())]
+
+    def encode_new(self, fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all fragments in a row, and how many each has."""
+        words = [[] if f in self.special else self.split(f) for f in fragments]
+        ids, sizes = self.merge([w for own in words for w in own])
+        last = np.cumsum([len(own) for own in words], dtype=np.int64)
+        ends = np.concatenate([[0], np.cumsum(sizes)])[last]
+        special = [i for i, own in enumerate(words) if not own]
+        ids = np.insert(ids, ends[special], [self.special[fragments[i]] for i in special])
+        counts = np.diff(ends, prepend=0)
+        counts[special] = 1
+        return ids, counts
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and where each text begins, with the end added."""
         codes, fragments, first = cut_texts(texts, self.within, self.whole)
-        ids = self.encode_fragments(fragments)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for found in ids for i in found), np.int32, int(sizes.sum()))
+        ids, sizes = self.fragments.encode(fragments)
         starts = np.cumsum(sizes) - sizes
         ends = np.concatenate([[0], np.cumsum(sizes[codes])])
-        return flat[spread(starts[codes], sizes[codes])], ends[first]
+        return ids[spread(starts[codes], sizes[codes])], ends[first]
 
     def decode(self, tokens: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The texts that the ids spell; ids outside the vocabulary spell nothing, broken characters U+FFFD."""

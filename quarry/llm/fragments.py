@@ -9,12 +9,13 @@ again and again, so a batch has far fewer distinct fragments than fragments.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 
-from quarry.llm.text_blocks import text_bytes
+from quarry.llm.text_blocks import spread, text_bytes
 
 #: White space outside ASCII: code points of two and of three bytes.
 WHITE_TWO = [0x85, 0xA0]
@@ -45,7 +46,7 @@ def white_ends(data: np.ndarray) -> np.ndarray:
     return white
 
 
-def cut_texts(texts: pa.Array, within: np.ndarray, whole: re.Pattern | None = None) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+def cut_texts(texts: pa.Array, within: np.ndarray, whole: re.Pattern | None = None) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """The fragments of a column of texts: their codes in text order, the distinct fragments, and each text's first one.
 
     ``within`` comes from ``pairs_within``.  The cuts also suit a splitter that separates words, numbers
@@ -67,4 +68,39 @@ def cut_texts(texts: pa.Array, within: np.ndarray, whole: re.Pattern | None = No
     begins = np.flatnonzero(begins)
     fragments = pa.Array.from_buffers(pa.large_binary(), len(begins) - 1, [None, pa.py_buffer(begins.astype(np.int64)), pa.py_buffer(data)])
     coded = fragments.dictionary_encode()
-    return np.asarray(coded.indices), coded.dictionary.to_pylist(), np.searchsorted(begins, offsets)
+    return np.asarray(coded.indices), coded.dictionary, np.searchsorted(begins, offsets)
+
+
+class Encoder:
+    """Encodes distinct fragments, and remembers short ones between batches.
+
+    ``encode_new`` returns the ids of all given fragments in a row, and how many each has.
+    """
+
+    most, longest = 300_000, 100  # fragments to remember at most, and their bytes
+
+    def __init__(self, encode_new: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
+        self.encode_new = encode_new
+        self.forget()
+
+    def forget(self) -> None:
+        self.places: dict[bytes, int] = {}
+        self.ids, self.sizes = np.empty(0, np.int32), np.empty(0, np.int64)
+
+    def encode(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the fragments in a row, and how many each has."""
+        if len(self.places) > self.most:
+            self.forget()
+        fragments, known = fragments.to_pylist(), len(self.sizes)
+        at = np.fromiter(map(self.places.get, fragments, repeat(-1)), np.int64, len(fragments))
+        new = np.flatnonzero(at < 0)
+        own_ids, own_sizes = self.encode_new([fragments[i] for i in new])
+        ids, sizes = np.concatenate([self.ids, own_ids.astype(np.int32)]), np.concatenate([self.sizes, own_sizes])
+        at[new] = known + np.arange(len(new))
+        short = [i for i in new.tolist() if len(fragments[i]) <= self.longest]
+        kept = at[short]
+        starts = np.cumsum(sizes) - sizes
+        self.places.update(zip([fragments[i] for i in short], range(known, known + len(short))))
+        self.sizes = np.concatenate([self.sizes, sizes[kept]])
+        self.ids = np.concatenate([self.ids, ids[spread(starts[kept], sizes[kept])]])
+        return ids[spread(starts[at], sizes[at])], sizes[at]

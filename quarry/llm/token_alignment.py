@@ -15,10 +15,10 @@ executors hold does not grow with the corpus.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,40 +28,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.byte_pair_codec import ByteVocabulary, read_vocabulary
-from quarry.llm.fragments import cut_texts, pairs_within
+from quarry.llm.fragments import Encoder, cut_texts, pairs_within
 from quarry.llm.pair_index import FIELDS, SLICE, PairIndex, add_up, build_slice, deal, sum_vectors
 from quarry.llm.sentencepiece_codec import MARK, read_model
 from quarry.llm.tables import read_corpus, stored
 from quarry.llm.text_blocks import slices, spread
 
 PAIRS = 1 << 23  # pairs that a pass looks up, about
-MOST_FRAGMENTS = 100_000  # aligned fragments that a task remembers between batches
-LONGEST_KEPT = 100  # bytes of a fragment worth remembering
-ROW = "n_a long, n_b long, n_groups long, n_links long, groups string, n_best long, count_sum long"
-
-
-@dataclass
-class Fragment:
-    """An aligned fragment: numbers of tokens, groups and links, the groups as text, and its pairs with their links."""
-
-    numbers: tuple[int, int, int, int]
-    text: str
-    keys: list[int]
-    links: list[int]
+LOW = (1 << 32) - 1  # a pair's key holds the token of the first vocabulary above these bits, that of the second in them
+ROW = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
 @dataclass
 class Batch:
-    """The aligned fragments of a batch: each one's texts, and all their pairs in a row."""
+    """The aligned fragments of a batch.  Groups and pairs follow the order of the distinct fragments."""
 
     codes: np.ndarray  # fragments in text order
     first: np.ndarray  # the first fragment of each text
     sound: np.ndarray  # whether a text has tokens: it is not empty, and both vocabularies spell it
-    fragments: list[Fragment | None]
-    starts: np.ndarray
-    sizes: np.ndarray
-    keys: np.ndarray
-    links: np.ndarray
+    numbers: np.ndarray  # for each distinct fragment: tokens of both vocabularies, groups, links
+    sizes: np.ndarray  # pairs of each distinct fragment
+    keys: np.ndarray  # the pairs
+    links: np.ndarray  # links of each pair within its group
+    sides: list[tuple[np.ndarray, np.ndarray]]  # for both vocabularies: the tokens, and how many each group has
+
+    def groups(self) -> pa.Array:
+        """The groups of each text as ``a1,a2|b1;a3|b2,b3``."""
+        def joined(parts: pa.Array, sizes: np.ndarray, between: str) -> pa.Array:
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+            return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), parts), between)
+
+        a, b = (joined(pa.array(ids).cast(pa.string()), sizes, ",") for ids, sizes in self.sides)
+        fragments = joined(pc.binary_join_element_wise(a, b, "|"), self.numbers[:, 2], ";")
+        texts = joined(fragments.take(pa.array(self.codes)), np.diff(self.first), ";")
+        return pc.if_else(pa.array(self.sound), texts, "")
 
 
 class Aligner:
@@ -70,65 +70,74 @@ class Aligner:
     def __init__(self, vocabulary: bytes, model: bytes):
         self.a = ByteVocabulary(vocabulary, special=False)
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
-        ids = range(self.b.get_piece_size())
-        self.spelled = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
-                        else self.b.id_to_piece(i).replace(MARK, " ").encode() for i in ids]
-        self.within = self.a.within | pairs_within(t for i, t in zip(ids, self.spelled) if not self.b.is_byte(i))
-        self.sizes_a = self.a.sizes.tolist()
-        self.known: dict[bytes, Fragment | None] = {}
-
-    def pieces(self, fragments: list[bytes]) -> list[list[int]]:
+        names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        spelled = [bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace(MARK, " ").encode() for i, name in enumerate(names)]
+        self.within = self.a.within | pairs_within(spelled)
+        self.sizes = np.array([len(t) for t in spelled])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.bytes = np.frombuffer(b"".join(spelled), np.uint8)
+        self.pieces = Encoder(self.new_pieces)
+
+    def new_pieces(self, fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """SentencePiece ids.  No piece reaches over a line end, so one in front takes the space that the library adds."""
-        return [ids[2:] for ids in self.b.encode(["\n" + f.decode() for f in fragments], num_threads=1)]
-
-    def align_fragment(self, fragment: bytes, a: list[int], b: list[int]) -> Fragment | None:
-        """The groups of one fragment; None if its tokens do not spell it."""
-        if b"".join(self.spelled[i] for i in b) != fragment:
-            return None
-        groups, pairs, n_links, at_a, at_b, rest = [], Counter(), 0, 0, 0, iter(b)
-        own_a, own_b = [], []
-        for token in a:
-            own_a.append(token)
-            at_a += self.sizes_a[token]
-            while at_b < at_a:
-                own_b.append(next(rest))
-                at_b += len(self.spelled[own_b[-1]])
-            if at_a == at_b:
-                groups.append(",".join(map(str, own_a)) + "|" + ",".join(map(str, own_b)))
-                n_links += len(own_a) * len(own_b)
-                counts_b = Counter(own_b)
-                for x, n in Counter(own_a).items():
-                    for y, m in counts_b.items():
-                        pairs[x << 32 | y] += n * m
-                own_a, own_b = [], []
-        return Fragment((len(a), len(b), len(groups), n_links), ";".join(groups), list(pairs), list(pairs.values()))
+        ids = [own[2:] for own in self.b.encode(["\n" + f.decode() for f in fragments], num_threads=1)]
+        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
+
+    def spells(self, fragments: pa.Array, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether the pieces of each fragment join to its bytes."""
+        ends = np.concatenate([[0], np.cumsum(self.sizes[ids])])[np.cumsum(sizes)]
+        lengths = np.diff(ends, prepend=0)
+        right = lengths == np.asarray(pc.binary_length(fragments))
+        own = ids[np.repeat(right, sizes)]
+        own = self.bytes[spread(self.starts[own], self.sizes[own])]
+        given = np.frombuffer(b"".join(fragments.filter(pa.array(right)).to_pylist()), np.uint8)
+        at = np.searchsorted(np.cumsum(lengths[right]), np.flatnonzero(own != given), "right")
+        right[np.flatnonzero(right)[at]] = False
+        return right
 
     def align(self, texts: pa.Array) -> Batch:
         """Align all texts of a column, each with a space in front; every distinct fragment once."""
         filled = pc.greater(pc.fill_null(pc.binary_length(texts), 0), 0)
         spaced = pc.if_else(filled, pc.binary_join_element_wise(" ", texts, "", null_handling="replace"), "")
-        codes, found, first = cut_texts(spaced, self.within)
-        new = [f for f in found if f not in self.known]
-        aligned = dict(zip(new, map(self.align_fragment, new, self.a.encode_fragments(new), self.pieces(new))))
-        fragments = [aligned[f] if f in aligned else self.known[f] for f in found]
-        if len(self.known) > MOST_FRAGMENTS:
-            self.known.clear()
-        self.known |= {f: own for f, own in aligned.items() if len(f) <= LONGEST_KEPT}
-        odd = np.concatenate([[0], np.cumsum(np.array([f is None for f in fragments], bool)[codes])])
-        sizes = np.array([len(f.keys) if f else 0 for f in fragments], np.int64)
-        return Batch(codes, first, np.asarray(filled) & (np.diff(odd[first]) == 0), fragments, np.cumsum(sizes) - sizes, sizes,
-                     np.array([k for f in fragments if f for k in f.keys], np.int64),
-                     np.array([n for f in fragments if f for n in f.links], np.int64))
+        codes, fragments, first = cut_texts(spaced, self.within)
+        a, sizes_a = self.a.fragments.encode(fragments)
+        b, sizes_b = self.pieces.encode(fragments)
+        right = self.spells(fragments, b, sizes_b)
+        a, b = a[np.repeat(right, sizes_a)], b[np.repeat(right, sizes_b)]
+        sizes_a, sizes_b = sizes_a * right, sizes_b * right
+
+        ends_a, ends_b = np.cumsum(self.a.sizes[a]), np.cumsum(self.sizes[b])
+        is_end = np.zeros((2, int(ends_a[-1]) + 1 if len(a) else 1), bool)
+        is_end[0, ends_a], is_end[1, ends_b] = True, True
+        last_a, last_b = is_end[1, ends_a], is_end[0, ends_b]
+        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+        owner = np.repeat(np.arange(len(right)), sizes_a)[last_a]  # the fragment of each group
+        in_a, in_b = np.bincount(group_a, minlength=len(owner)), np.bincount(group_b, minlength=len(owner))
+        n_groups = np.bincount(owner, minlength=len(right))
+        n_links = np.diff(np.concatenate([[0], np.cumsum(in_a * in_b)])[np.cumsum(n_groups)], prepend=0)
+
+        # Tokens that come several times in a group make one pair with several links.
+        held_a, times_a = np.unique(group_a << 32 | a, return_counts=True)
+        held_b, times_b = np.unique(group_b << 32 | b, return_counts=True)
+        own_b = np.bincount(held_b >> 32, minlength=len(owner))
+        n_pairs = own_b[held_a >> 32]
+        partner = spread((np.cumsum(own_b) - own_b)[held_a >> 32], n_pairs)
+        keys = np.repeat(held_a & LOW, n_pairs) << 32 | held_b[partner] & LOW
+        odd = np.concatenate([[0], np.cumsum(~right[codes])])
+        return Batch(codes, first, np.asarray(filled) & (np.diff(odd[first]) == 0), np.stack([sizes_a, sizes_b, n_groups, n_links], 1),
+                     np.bincount(np.repeat(owner[held_a >> 32], n_pairs), minlength=len(right)), keys,
+                     np.repeat(times_a, n_pairs) * times_b[partner], [(a, in_a), (b, in_b)])
 
 
 def text_pairs(batch: Batch) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a batch, and how many of its texts hold each."""
     text = np.repeat(np.arange(len(batch.sound)), np.diff(batch.first))
     kept = batch.sound[text]
-    held = np.unique(text[kept] * len(batch.fragments) + batch.codes[kept])  # each fragment once a text
-    text, code = held // max(len(batch.fragments), 1), held % max(len(batch.fragments), 1)
+    held = np.unique(text[kept] * len(batch.sizes) + batch.codes[kept])  # each fragment once a text
+    text, code = held // max(len(batch.sizes), 1), held % max(len(batch.sizes), 1)
     keys, local = np.unique(batch.keys, return_inverse=True)
-    pairs = np.unique(np.repeat(text, batch.sizes[code]) * len(keys) + local[spread(batch.starts[code], batch.sizes[code])])
+    starts = np.cumsum(batch.sizes) - batch.sizes
+    pairs = np.unique(np.repeat(text, batch.sizes[code]) * len(keys) + local[spread(starts[code], batch.sizes[code])])
     counts = np.bincount(pairs % max(len(keys), 1), minlength=len(keys))
     return keys[counts > 0], counts[counts > 0]
 
@@ -174,18 +183,14 @@ def look_up(docs: DataFrame, vocabulary: bytes, model: bytes, index: PairIndex,
             for part in slices(batch, "text"):
                 found = aligner.align(part["text"])
                 at = index.find(found.keys)
-                owner = np.repeat(np.arange(len(found.sizes)), found.sizes)
-                values = np.zeros((len(found.fragments) + 1, 6), np.int64)
-                for k, weights in enumerate((top[at] * found.links, counts[at] * found.links)):
-                    np.add.at(values[:, 4 + k], owner, weights)
-                values[:-1, :4] = [f.numbers if f else (0, 0, 0, 0) for f in found.fragments] or np.empty((0, 4))
+                weights = np.stack([top[at], counts[at]], 1) * found.links[:, None]
+                ends = np.cumsum(found.sizes)
+                scores = np.diff(np.concatenate([np.zeros((1, 2), np.int64), np.cumsum(weights, axis=0)])[ends], axis=0, prepend=[[0, 0]])
+                values = np.concatenate([found.numbers, scores], axis=1)
                 sums = np.concatenate([np.zeros((1, 6), np.int64), np.cumsum(values[found.codes], axis=0)])[found.first]
-                sums = np.diff(sums, axis=0) * found.sound[:, None]
-                texts = [f.text if f else "" for f in found.fragments]
-                codes, first = found.codes.tolist(), found.first.tolist()
-                groups = [";".join([texts[c] for c in codes[i:j]]) if ok else "" for i, j, ok in zip(first, first[1:], found.sound.tolist())]
-                yield pa.RecordBatch.from_arrays([part["id"], *map(pa.array, sums.T[:4]), pa.array(groups, pa.string()), *map(pa.array, sums.T[4:])],
-                                                 ["id", "n_a", "n_b", "n_groups", "n_links", "groups", "n_best", "count_sum"])
+                sums = (np.diff(sums, axis=0) * found.sound[:, None]).T
+                yield pa.RecordBatch.from_arrays([part["id"], *map(pa.array, sums), found.groups()],
+                                                 ["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, f"id {id_type}, {ROW}")
