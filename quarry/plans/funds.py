@@ -24,7 +24,8 @@ from quarry.operators.metrics import regression_errors, rmse_by
 from quarry.operators.profiling import coverage, null_counts, rank_by_frequency
 from quarry.operators.relational import key_set_diff, next_period_label
 from quarry.sources.files import write_table
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, table_path
+from quarry.sources.workbook import sheet_table, workbook_cells
 
 log = logging.getLogger(__name__)
 
@@ -105,16 +106,13 @@ def margin_series(cells: DataFrame) -> DataFrame:
     return margin_series_and_rejects(cells)[0]
 
 
-def statement_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Cells of every statement workbook under ``folder`` that the margin series reads.
+def statement_cells(files: DataFrame) -> DataFrame:
+    """The cells of statement workbooks (workbook, content) that the margin series reads.
 
     Summary sheets and rows other than the header and value rows are skipped
     while each workbook is parsed, so they never leave the task.
     """
-    from quarry.sources.workbook import read_workbook_cells
-
-    return read_workbook_cells(spark, folder, base=folder, min_sheet_index=FIRST_FUND_SHEET,
-                               rows=[HEADER_ROW, VALUE_ROW])
+    return workbook_cells(files, min_sheet_index=FIRST_FUND_SHEET, rows=[HEADER_ROW, VALUE_ROW])
 
 
 # ---------------------------------------------------------------- holdings
@@ -127,35 +125,25 @@ HOLDINGS_SHEET_COLUMNS = {
 HOLDINGS_FIRST_ROW = 12
 
 
-def holdings_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Cells of the active sheet of every monthly holdings workbook under ``folder``."""
-    from quarry.sources.workbook import read_workbook_cells
-
-    return read_workbook_cells(spark, folder, base=folder, active_only=True)
-
-
-def holdings_from_cells(cells: DataFrame, sheet_index: int | None = None) -> DataFrame:
-    """Typed holdings rows from the cells of monthly holdings workbooks.
+def read_holdings(files: DataFrame) -> DataFrame:
+    """Typed holdings from the active sheets of monthly holdings workbooks (workbook, content).
 
-    The report date is an Excel day serial or 'YYYY-MM-DD' text; codes are
-    integers and amounts decimal(12,2) (text that does not parse is NULL).
+    The report date is a day number, 1 being 1899-12-31, or 'YYYY-MM-DD' text.  Codes are whole numbers;
+    amounts are rounded half up to cents.  Text stays as it is; numbers that do not parse are NULL.
     """
-    from quarry.sources.workbook import sheet_rows
-
-    raw = sheet_rows(cells, HOLDINGS_FIRST_ROW, HOLDINGS_SHEET_COLUMNS, sheet_index)
+    raw = sheet_table(files, HOLDINGS_FIRST_ROW, HOLDINGS_SHEET_COLUMNS)
     serial = F.col("report_date").try_cast("double")
     report = F.when(serial.isNotNull(), F.date_add(F.lit("1899-12-30").cast("date"), F.floor(serial).cast("int"))
                     ).otherwise(F.try_to_date(F.substring(F.trim("report_date"), 1, 10), "yyyy-MM-dd"))
     return raw.select(
-        F.trim("fund_code").alias("fund_code"),
-        report.cast("timestamp_ntz").alias("report_ts"),
+        "fund_code", report.cast("timestamp_ntz").alias("report_ts"),
         F.col("security_type").try_cast("double").cast("int").alias("security_type"),
-        F.col("sector").try_cast("double").cast("int").alias("sector"),
-        "currency",
-        *[F.col(a).try_cast("decimal(12,2)").alias(a) for a in AMOUNTS],
+        F.col("sector").try_cast("double").cast("int").alias("sector"), "currency",
+        *[F.round(F.col(a).try_cast("decimal(38,20)"), 2).try_cast("decimal(12,2)").alias(a) for a in AMOUNTS],
         F.col("workbook").alias("source_file"),
     )
 
+
 def typed_holdings(holdings: DataFrame) -> DataFrame:
     """Holdings with a first-of-month ``month``; repeated rows kept."""
     return holdings.select(
@@ -263,16 +251,33 @@ def _load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "holdings"), read_table(spark, data_dir, "margin_cells")
 
 
+def stored_series(spark: SparkSession, cells: DataFrame, out_dir: str) -> DataFrame:
+    """The margin series, stored with all cells that failed to parse (tables ``series`` and ``rejects``)."""
+    for name, table in zip(("series", "rejects"), margin_series_and_rejects(cells)):
+        write_table(table, f"{out_dir}/{name}")
+    log.warning("%d statement cells failed to parse; see %s/rejects", spark.read.parquet(f"{out_dir}/rejects").count(), out_dir)
+    return spark.read.parquet(f"{out_dir}/series")
+
+
 def fund_margin_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Margin per fund and month from the statement cells.
+    """Margin per fund and month from the statement cells; cells that fail to parse are stored beside it."""
+    return stored_series(spark, read_table(spark, data_dir, "margin_cells"), run_dir(spark, "fund_margins"))
 
-    All cells that fail to parse are stored as a table; its path and size are logged.
-    """
-    series, rejects = margin_series_and_rejects(read_table(spark, data_dir, "margin_cells"))
-    path = run_dir(spark, "margin_rejects")
-    write_table(rejects, path)
-    log.warning("%d statement cells failed to parse; see %s", spark.read.parquet(path).count(), path)
-    return series
+
+def _workbooks(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Collected workbook files.  Each file is work for a task, so they are dealt out before they are parsed."""
+    files = spark.read.parquet(table_path(data_dir, name)).select("workbook", "content")
+    return files.repartition(spark.sparkContext.defaultParallelism, "workbook")
+
+
+def fund_margin_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margin per fund and month, read from the statement workbooks themselves."""
+    return stored_series(spark, statement_cells(_workbooks(spark, data_dir, "statement_workbooks")), run_dir(spark, "fund_margins"))
+
+
+def holdings_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All monthly holdings, read from the holdings workbooks themselves."""
+    return typed_holdings(read_holdings(_workbooks(spark, data_dir, "holdings_workbooks")))
 
 
 def fund_next_month_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,6 +425,67 @@ def fund_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return top
 
 
+def outlook_features(holdings: DataFrame, margins: DataFrame) -> DataFrame:
+    """Each holding with its fund's margin of that month, next month's margin (NULL if there is none), and all features.
+
+    Features that are missing take the column's mean, so every fund gets a forecast.
+    """
+    typed = typed_holdings(holdings)
+    coded = attach_codes(to_local_currency(typed), category_codes(holdings), ["fund_code", "currency"])
+    nexts = margins.select("fund_code", F.add_months("month", -1).alias("month"), F.col("margin").alias("label"))
+    panel = (coded.join(margins, ["fund_code", "month"]).join(nexts, ["fund_code", "month"], "left")
+             .withColumnRenamed("fund_code_idx", "fund_idx").withColumn("month_seconds", epoch_seconds(F.col("month"))))
+    means = panel.agg(*[F.avg(f).alias(f) for f in FEATURES if f != "margin"]).first().asDict()
+    filled = [F.coalesce(F.col(f).cast("double"), F.lit(means.get(f) or 0.0)).alias(f"f_{name}") for f, name in zip(FEATURES, FEATURE_NAMES)]
+    return panel.select("fund_code", "month", "margin", "label", *filled)
+
+
+def expected_margins(panel: DataFrame, month) -> DataFrame:
+    """(fund_code, expected): each fund's margin for the month after ``month``, the mean over its holdings in ``month``.
+
+    Learned from earlier months only, whose labels were known by then.
+    """
+    known = panel.where((F.col("month") < F.lit(month)) & F.col("label").isNotNull())
+    current = panel.where(F.col("month") == F.lit(month))
+    if known.isEmpty():  # nothing to learn from: margins stay as they are
+        return current.groupBy("fund_code").agg(F.avg("margin").alias("expected"))
+    assembler = VectorAssembler(inputCols=[f"f_{n}" for n in FEATURE_NAMES], outputCol="features")
+    # Margins move little from month to month, so a penalty on the coefficients would only pull funds to the mean.
+    model = Pipeline(stages=[assembler, LinearRegression(labelCol="label", regParam=0.0)]).fit(known)
+    return model.transform(current).groupBy("fund_code").agg(F.avg("prediction").alias("expected"))
+
+
+def run_fund_outlook(spark: SparkSession, holdings: DataFrame, cells: DataFrame, out_dir: str) -> DataFrame:
+    """Rank funds by the margin expected for the month after the last statement.
+
+    Stores the holdings, their NULL counts, the months covered per fund, the labelled panel and the
+    predictions below ``out_dir``.  ``backtest`` is what the same method expected for the last month.
+    """
+    series = stored_series(spark, cells, out_dir)
+    write_table(holdings, f"{out_dir}/holdings")
+    holdings = spark.read.parquet(f"{out_dir}/holdings")
+    write_table(null_counts(holdings), f"{out_dir}/holdings_nulls")
+    write_table(coverage(series, "fund_code", "margin", alias="months"), f"{out_dir}/coverage")
+    margins = series.groupBy("fund_code", "month").agg(F.avg("margin").alias("margin"))
+    panel = store_panel(spark, outlook_features(holdings, margins), f"{out_dir}/panel")
+    last = margins.agg(F.max("month")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], "fund_code string, margin double, backtest double, prediction double, rank int")
+    before = spark.range(1).select(F.add_months(F.lit(last), -1)).first()[0]
+    found = (panel.where(F.col("month") == F.lit(last)).groupBy("fund_code").agg(F.avg("margin").alias("margin"))
+             .join(expected_margins(panel, before).withColumnRenamed("expected", "backtest"), "fund_code", "left")
+             .join(expected_margins(panel, last).withColumnRenamed("expected", "prediction"), "fund_code"))
+    ranked = found.withColumn("rank", F.row_number().over(Window.orderBy(F.col("prediction").desc(), "fund_code")))  # one row a fund
+    write_table(ranked.select("fund_code", "margin", "backtest", "prediction", "rank"), f"{out_dir}/predictions")
+    return spark.read.parquet(f"{out_dir}/predictions")
+
+
+def fund_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The margins expected for the month without statements, from the workbooks themselves."""
+    return run_fund_outlook(spark, read_holdings(_workbooks(spark, data_dir, "holdings_workbooks")),
+                            statement_cells(_workbooks(spark, data_dir, "statement_workbooks")), run_dir(spark, "fund_outlook"))
+
+
 # DuckDB SQL over the same tables stating what each query returns; the tests compare each job with it.
 _SERIES_SQL = r"""
     WITH hdr AS (SELECT workbook, sheet_index, sheet, col_no, cell_value AS header

@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.context import local_rows, run_dir
-from quarry.functions.scalar import parse_date, round_half_even
+from quarry.functions.scalar import parse_date, parse_plain_decimal, round_half_even
 from quarry.operators.features import hash_split, min_max_by
 from quarry.sources.files import write_table
-from quarry.sources.tables import read_table
+from quarry.sources.raw_text import csv_records
+from quarry.sources.tables import read_table, table_path
 
 INCOMPLETE_FROM = "2021-09-01"
 SERIES = ["product", "direction"]
@@ -291,27 +292,31 @@ def inventory_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame
         flows.unpersist()
 
 
-def read_movements_export(spark: SparkSession, path: str) -> DataFrame:
-    """The movements export as CSV with a header line (newest first in the file).
+#: Fields of the movements export by their names in its header line.
+EXPORT_FIELDS = {"Product/Name": "product_name", "Quantity": "quantity", "Created on": "created_at"}
 
-    Columns bind by position to the movements schema; the order rows appear
-    in does not matter, since every job orders by time itself.
-    """
-    from quarry.sources.files import read_csv
-    from quarry.sources.tables import MOVEMENTS
 
-    return read_csv(spark, path, MOVEMENTS, header=True)
+def movements_of_export(files: DataFrame) -> DataFrame:
+    """(product_name, quantity, created_at) of all movements in CSV files with a header (column ``content``)."""
+    return csv_records(files, EXPORT_FIELDS).withColumn("quantity", parse_plain_decimal("quantity"))
+
+
+def read_movements_export(spark: SparkSession, path: str) -> DataFrame:
+    """The movements of the CSV exports at ``path`` (a file, folder or glob)."""
+    return movements_of_export(spark.read.text(path, wholetext=True).withColumnRenamed("value", "content"))
 
 
 def run_inventory_forecast(spark: SparkSession, movements: DataFrame, out_dir: str) -> DataFrame:
-    """Write the flow table, per-series errors and aligned predictions; return the leaderboard."""
+    """Write the flow table, per-series errors, aligned predictions and pooled errors; return the leaderboard."""
     write_table(monthly_flows(movements), f"{out_dir}/flows")
     flows = spark.read.parquet(f"{out_dir}/flows")
     preds = per_series_predictions(flows)
     write_table(per_series_errors(preds), f"{out_dir}/per_series_errors")
     write_table(aligned(preds), f"{out_dir}/aligned")
     per_series = per_series_run(preds)
-    board = leaderboard(per_series, _pooled_run(pooled_rows(flows)))
+    pooled = _pooled_run(pooled_rows(flows))
+    write_table(pooled, f"{out_dir}/pooled")
+    board = leaderboard(per_series, pooled)
     write_table(board, f"{out_dir}/leaderboard")
     return spark.read.parquet(f"{out_dir}/leaderboard")
 
@@ -320,6 +325,73 @@ def inventory_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_inventory_forecast(spark, read_table(spark, data_dir, "movements"), run_dir(spark, "inventory"))
 
 
+def inventory_forecast_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole inventory forecast from the movements export; returns the errors of each series."""
+    files = spark.read.parquet(table_path(data_dir, "movements_export"))
+    out_dir = run_dir(spark, "inventory")
+    run_inventory_forecast(spark, movements_of_export(files), out_dir)
+    return spark.read.parquet(f"{out_dir}/per_series_errors")
+
+
+LOOK_BACK = 3
+LEAST_CASES = 8
+#: The determinant of the features' correlations above which a fit counts as unique; it is 1 for unrelated features.
+UNIQUE = 1e-9
+
+
+def next_month(flows: DataFrame) -> DataFrame:
+    """Forecast the row after each series' last from its last three, with the error on held-out rows.
+
+    A case is four successive rows of one split: three features and a label.  Each series has its own least
+    squares fit, solved from the means and covariances of its training cases.  With fewer than 8 of them, or
+    features that depend on each other, the forecast is their mean label; with none, the mean quantity of the series.
+    """
+    series, rows = Window.partitionBy(*SERIES), range(LOOK_BACK)
+    by_month = series.orderBy("month")
+    x = [F.col(f"x{i}") for i in rows]
+    cases = ordered_split(flows).select("*", *[F.lag("quantity", LOOK_BACK - i).over(by_month).alias(f"x{i}") for i in rows],
+                                        F.lag("split", LOOK_BACK).over(by_month).alias("first_split"))
+    case = F.when(F.col("first_split") == F.col("split"), F.col("split"))
+
+    def trained(column: F.Column) -> F.Column:
+        return F.when(F.col("case") == "train", column)
+
+    y = F.col("quantity")
+    stats = {f"m{i}": F.avg(trained(x[i])) for i in rows} | {f"c{i}": F.covar_pop(trained(x[i]), trained(y)) for i in rows}
+    stats |= {f"c{i}{j}": F.covar_pop(trained(x[i]), trained(x[j])) for i in rows for j in rows if i <= j}
+    stats |= {"my": F.avg(trained(y)), "n": F.count(trained(y)), "mean": F.avg(y)}
+    cases = cases.withColumn("case", case).select("*", *[value.over(series).alias(name) for name, value in stats.items()])
+
+    # Cramer's rule on correlations: scaled features keep the determinant comparable between series.
+    size = [F.sqrt(f"c{i}{i}") for i in rows]
+    r = [[F.col(f"c{min(i, j)}{max(i, j)}") / (size[i] * size[j]) for j in rows] for i in rows]
+    to_label = [F.col(f"c{i}") / size[i] for i in rows]
+
+    def determinant(m: list[list[F.Column]]) -> F.Column:
+        return (m[0][0] * (m[1][1] * m[2][2] - m[1][2] * m[2][1]) - m[0][1] * (m[1][0] * m[2][2] - m[1][2] * m[2][0])
+                + m[0][2] * (m[1][0] * m[2][1] - m[1][1] * m[2][0]))
+
+    varied = (F.col("c00") > 0) & (F.col("c11") > 0) & (F.col("c22") > 0)
+    cases = cases.withColumn("det", F.when(varied & (F.col("n") >= LEAST_CASES), determinant(r)))
+    slopes = [determinant([[to_label[i] if j == k else r[i][j] for j in rows] for i in rows]) / F.col("det") / size[k] for k in rows]
+    cases = cases.select("*", *[F.when(F.col("det") > UNIQUE, slope).alias(f"b{k}") for k, slope in enumerate(slopes)])
+
+    def predicted(features: list[F.Column]) -> F.Column:
+        fitted = F.col("my") + sum((F.col(f"b{k}") * (features[k] - F.col(f"m{k}")) for k in rows), F.lit(0.0))
+        return F.coalesce(fitted, F.col("my"), F.col("mean"))
+
+    cases = cases.select("*", F.when(F.col("case") == "test", F.pow(y - predicted(x), 2)).alias("error"),
+                         predicted([x[1], x[2], y]).alias("next"))
+    return cases.groupBy(*SERIES).agg(
+        F.max("month").alias("last_month"), F.max("n").alias("train_cases"), F.count_if(F.col("case") == "test").alias("test_cases"),
+        F.avg("error").alias("test_mse"), F.max_by("next", "month").alias("forecast"))
+
+
+def inventory_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's inflow and outflow of every product, from its last three months."""
+    return next_month(_flows(spark, data_dir))
+
+
 def first_movements(movements: DataFrame, n: int = 10) -> DataFrame:
     """The n earliest movements by parsed creation time, ties by movement_id."""
     ts = F.try_to_timestamp(F.trim(F.col("created_at")), F.lit("yyyy-MM-dd HH:mm:ss"))

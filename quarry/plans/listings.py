@@ -15,7 +15,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.context import local_rows
+from quarry.context import local_rows, run_dir
 from quarry.functions.scalar import inner_path, parse_plain_decimal, round_half_even, strip_tokens, threshold_class
 from quarry.operators.features import hash_split
 from quarry.operators.neighbors import bagged_knn_accuracy
@@ -23,7 +23,9 @@ from quarry.operators.profiling import (
     bin_index, correlation_matrix, filter_funnel, histogram, joint_counts, profile_text,
 )
 from quarry.operators.quantiles import fill_median
-from quarry.sources.tables import read_table
+from quarry.sources.files import write_table
+from quarry.sources.raw_text import repair_lines, rule_report, split_fields
+from quarry.sources.tables import read_table, table_path
 
 FLAG = "Average price may be skewed, outlier found"
 CUTS_A = (3.2, 4.1)
@@ -168,6 +170,47 @@ def listings_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
 
 
+EXPORT_FIELDS = ("vendor", "category", "item", "item_description", "price", "origin", "destination", "rating", "remarks")
+
+
+def repaired_export(lines: DataFrame, rules: DataFrame, out_dir: str) -> DataFrame:
+    """The repaired lines (line_no, line, hits) of a listings export, stored in ``repaired`` below ``out_dir``."""
+    write_table(repair_lines(lines, rules), f"{out_dir}/repaired")
+    return lines.sparkSession.read.parquet(f"{out_dir}/repaired")
+
+
+def listings_of_export(repaired: DataFrame, out_dir: str) -> DataFrame:
+    """Clean listings from repaired lines.
+
+    Stores the lines that are not nine sound fields in ``rejects`` and the rows left after each
+    step in ``funnel``, below ``out_dir``.
+    """
+    fields = repaired.select("line_no", "line", split_fields(F.col("line"), EXPORT_FIELDS).alias("f"))
+    write_table(fields.where("f IS NULL").select("line_no", "line"), f"{out_dir}/rejects")
+    listings = fields.select(F.col("line_no").alias("listing_id"), "f.*", F.col("f").isNotNull().alias("sound"))
+    price, _ = price_num(strip_tilde=False)
+    write_table(filter_funnel(listings, [
+        ("all", F.lit(True)), ("nine_fields", F.col("sound")), ("not_flagged", not_flagged()),
+        ("has_price", price.isNotNull()), ("price_up_to_5", price <= PRICE_CAP)]), f"{out_dir}/funnel")
+    return clean_lenient(listings.where("sound")).withColumnRenamed("listing_id", "line_no")
+
+
+def _export(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return tuple(spark.read.parquet(table_path(data_dir, name)) for name in ("listings_raw_lines", "listing_repair_rules"))
+
+
+def listings_repair_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of the raw export each repair rule changed; the repaired text is stored."""
+    lines, rules = _export(spark, data_dir)
+    return rule_report(repaired_export(lines, rules, run_dir(spark, "listings_export")), rules)
+
+
+def listings_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean listings from the raw export, with repaired text, rejected lines and row counts stored."""
+    out_dir = run_dir(spark, "listings_export")
+    return listings_of_export(repaired_export(*_export(spark, data_dir), out_dir), out_dir)
+
+
 def listings_rating_class(spark: SparkSession, data_dir: str) -> DataFrame:
     p = parsed(_listings(spark, data_dir))
     return p.select(

@@ -11,16 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.context import local_rows
+from quarry.context import local_rows, run_dir
 from quarry.functions.scalar import parse_plain_decimal
 from quarry.operators.quantiles import quantiles
 from quarry.operators.relational import (
     count_by_role, exact_total, leader, leader_per_group, total_by_role, unpivot_roles,
 )
 from quarry.sources.files import write_csv
-from quarry.sources.tables import TRIP_DOCS, read_table
+from quarry.sources.raw_text import json_document
+from quarry.sources.tables import TRIP_DOCS, read_table, table_path
 
 ROLES = {"origin": "origin", "destination": "destination"}
+DOCUMENT = ("driver_id:string, trips:array<struct<origin_postcode:string, dest_postcode:string, "
+            "km:string, rate_per_km:string>>")
 PERCENTILES = (0.25, 0.5, 0.75)
 
 
@@ -39,15 +42,15 @@ def flatten_trips(docs: DataFrame) -> DataFrame:
     )
 
 
-def read_documents(spark: SparkSession, pattern: str, fmt: str = "parquet") -> DataFrame:
-    """Driver documents matching a file pattern, with the fixed nested schema.
+def parse_documents(files: DataFrame) -> DataFrame:
+    """Driver documents from the text of JSON files (column ``content``); files that are no complete object are left out."""
+    return files.select(json_document(F.col("content"), DOCUMENT).alias("doc")).where("doc IS NOT NULL").select("doc.*")
 
-    ``fmt`` is "parquet" or "json" (one multi-line JSON document per file).
-    """
-    if fmt == "json":
-        from quarry.sources.files import read_json_documents
 
-        return read_json_documents(spark, pattern, TRIP_DOCS)
+def read_documents(spark: SparkSession, pattern: str, fmt: str = "parquet") -> DataFrame:
+    """Driver documents matching a file pattern: ``fmt`` is "parquet", or "json" with one document per file."""
+    if fmt == "json":
+        return parse_documents(spark.read.text(pattern, wholetext=True).withColumnRenamed("value", "content"))
     return spark.read.schema(TRIP_DOCS).parquet(pattern)
 
 
@@ -176,14 +179,18 @@ def metrics_table(trips: DataFrame) -> DataFrame:
 
 
 def run_trip_report(spark: SparkSession, pattern: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Read documents matching ``pattern``, write the three report folders and return the metrics.
+    """Write the trip report for the documents matching ``pattern`` and return its metrics."""
+    return write_trip_report(flatten_trips(read_documents(spark, pattern, fmt)), out_dir)
+
+
+def write_trip_report(trips: DataFrame, out_dir: str) -> DataFrame:
+    """Write the three report folders for flattened trips and return the metrics.
 
     Writes headerless CSV folders ``trip_counts``, ``trip_revenue`` and
     ``metrics`` under ``out_dir``, each overwritten.  Trips are aggregated
     once per driver and once per (postcode, role); those small tables are
     persisted for the three outputs and released afterwards.
     """
-    trips = flatten_trips(read_documents(spark, pattern, fmt))
     drivers = driver_totals(trips).persist()
     postcodes = unpivot_roles(trips, ROLES, "postcode", ["fare"]).groupBy("postcode", "role").agg(
         F.count("postcode").alias("trips"), exact_total("fare").alias("revenue")).persist()
@@ -192,7 +199,7 @@ def run_trip_report(spark: SparkSession, pattern: str, out_dir: str, fmt: str =
         write_csv(postcodes.select("postcode", "role", "trips").orderBy("postcode", "role"), f"{out_dir}/trip_counts")
         write_csv(revenue.orderBy("postcode", "role"), f"{out_dir}/trip_revenue")
         write_csv(metrics_from(drivers, revenue), f"{out_dir}/metrics")
-        return spark.read.schema("metric string, value string").csv(f"{out_dir}/metrics")
+        return trips.sparkSession.read.schema("metric string, value string").csv(f"{out_dir}/metrics")
     finally:
         drivers.unpersist()
         postcodes.unpersist()
@@ -200,12 +207,15 @@ def run_trip_report(spark: SparkSession, pattern: str, out_dir: str, fmt: str =
 
 def trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip report over the ``trip_docs`` table, written below the shared folder."""
-    from quarry.context import run_dir
-    from quarry.sources.tables import table_path
-
     return run_trip_report(spark, table_path(data_dir, "trip_docs"), run_dir(spark, "trip_report"))
 
 
+def trip_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip report over collected JSON files, one driver document each."""
+    docs = parse_documents(spark.read.parquet(table_path(data_dir, "trip_docs_json")))
+    return write_trip_report(flatten_trips(docs), run_dir(spark, "trip_report"))
+
+
 # DuckDB SQL over the same tables stating what each query returns; the tests compare each job with it.
 _TRIPS_SQL = r"""
     WITH t AS (SELECT driver_id, unnest(trips) AS t FROM trip_docs),

@@ -1,4 +1,4 @@
-"""File sources and sinks: typed CSV, inferred CSV, repaired CSV, JSON documents,
+"""File sources and sinks: typed CSV, inferred CSV, repaired CSV,
 batches of monthly files, typed rows, and headerless CSV output."""
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quarry.functions.scalar import replace_literals
+from quarry.sources.raw_text import valid_text
 
 
 def read_csv(spark: SparkSession, path: str | Sequence[str], schema: str | StructType,
@@ -21,12 +22,12 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], schema: str | Struc
 def read_csv_inferred(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """CSV scan taking names from the header and inferring types.
 
-    Doubled quotes inside quoted fields are honoured (``escape='"'``).  Prefer
+    Quoted fields may hold doubled quotes and line breaks.  Prefer
     ``read_csv`` with a schema in production: inference reads the data twice.
     """
     return (
         spark.read.option("header", True).option("inferSchema", True)
-        .option("escape", '"').option("multiLine", False).csv(path)
+        .option("escape", '"').option("multiLine", True).csv(path)
     )
 
 
@@ -34,24 +35,20 @@ def repair_csv(spark: SparkSession, path: str | Sequence[str], rules: Sequence[t
                schema: str | StructType, header: bool = True, out: str | None = None) -> DataFrame:
     """Repair a broken CSV export line by line, then parse it.
 
-    Each line is decoded leniently (invalid UTF-8 bytes are dropped), the
-    literal (search, replacement) ``rules`` are applied in order, and the
-    repaired lines are parsed with ``schema``.  Lines that still fail to
+    Bytes of no valid character are removed, the literal (search, replacement)
+    ``rules`` are applied in order, and the repaired lines are parsed with
+    ``schema``.  With ``header`` the first line of every file is left out.  Lines that still fail to
     parse land in ``_corrupt_record``.  With ``out`` the repaired text is also
     written there.  Every line is processed; nothing is truncated.
     """
-    raw = spark.read.option("wholetext", False).text(path)
-    fixed = raw.select(
-        replace_literals(
-            F.replace(F.make_valid_utf8(F.col("value")), F.lit("�"), F.lit("")), rules
-        ).alias("value")
-    )
+    raw = spark.read.text(path)
+    if header:
+        raw = raw.select("value", F.monotonically_increasing_id().alias("at"), "_metadata.file_path", "_metadata.file_block_start")
+        first = raw.where("file_block_start = 0").groupBy("file_path").agg(F.min("at").alias("at"))  # one row a file
+        raw = raw.join(first.select("at"), "at", "left_anti")
+    fixed = raw.select(replace_literals(valid_text(F.col("value").cast("binary")), rules).alias("value"))
     if out is not None:
         fixed.write.mode("overwrite").text(out)
-    if header:
-        first = fixed.limit(1).collect()
-        if first:
-            fixed = fixed.where(F.col("value") != F.lit(first[0]["value"]))
     struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     parsed_schema = StructType([*struct.fields, StructField("_corrupt_record", StringType())])
     parsed = fixed.select(
@@ -63,11 +60,6 @@ def repair_csv(spark: SparkSession, path: str | Sequence[str], rules: Sequence[t
     return parsed.select("r.*")
 
 
-def read_json_documents(spark: SparkSession, pattern: str | Sequence[str], schema: str | StructType) -> DataFrame:
-    """One multi-line JSON document per file, read with a fixed (possibly nested) schema."""
-    return spark.read.schema(schema).option("multiLine", True).json(pattern)
-
-
 def append_batches(spark: SparkSession, paths: Sequence[str], schema: str | StructType,
                    fmt: str = "parquet") -> DataFrame:
     """UNION ALL of many batch files as one distributed scan; no files give an empty typed table."""

@@ -10,10 +10,9 @@ from decimal import Decimal
 
 from quarry.plans import funds, trips
 from quarry.sources.files import (
-    append_batches, from_rows, read_csv, read_csv_inferred, read_json_documents, repair_csv, write_csv,
+    append_batches, from_rows, read_csv, read_csv_inferred, repair_csv, write_csv,
 )
-from quarry.sources.tables import TRIP_DOCS
-from quarry.sources.workbook import column_number, read_workbook_cells
+from quarry.sources.workbook import column_number, workbook_cells, workbook_files
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 RELS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -68,14 +67,14 @@ def test_statement_workbooks_become_a_margin_series(spark, scratch_dir):
     summary = [("Cover", {(1, 1): "x"}), ("Notes", {(12, 3): "see fund sheets"}), ("Summary", {(1, 1): "y"})]
     write_xlsx(os.path.join(folder, "a.xlsx"), summary + [("FUND1", fund)])
     write_xlsx(os.path.join(folder, "b.xlsx"), summary + [("FUND2", {(12, 3): "2021/05", (16, 3): 0})])
-    cells = read_workbook_cells(spark, folder, base=folder)
-    assert cells.where("workbook = 'a.xlsx' AND sheet = 'FUND1' AND row_no = 12 AND col_no = 4").first()[
+    cells = workbook_cells(workbook_files(spark, folder))
+    assert cells.where("workbook LIKE '%/a.xlsx' AND sheet = 'FUND1' AND row_no = 12 AND col_no = 4").first()[
         "cell_value"] == " 2020/02 "
     series, rejects = funds.margin_series_and_rejects(cells)
     got = sorted((r["fund_code"], r["month"], r["margin"]) for r in series.collect())
     assert got == [("FUND1", dt.date(2020, 1, 1), 0.05), ("FUND2", dt.date(2021, 5, 1), 0.0)]
     assert [r["cell_value"] for r in rejects.collect()] == ["n.d."]
-    pruned = funds.statement_cells(spark, folder)
+    pruned = funds.statement_cells(workbook_files(spark, folder))
     assert pruned.where("sheet_index < 3 OR row_no NOT IN (12, 16)").count() == 0
     assert sorted(tuple(r) for r in funds.margin_series(pruned).collect()) == got
 
@@ -87,7 +86,7 @@ def test_holdings_workbook_rows(spark, scratch_dir):
            (12, 23): 28796.12, (12, 25): -2.1, (12, 26): 0, (12, 27): 28794.02, (12, 28): 16495237.81,
            (5, 1): "header noise"}
     write_xlsx(os.path.join(folder, "h.xlsx"), [("Report", row)])
-    out = funds.holdings_from_cells(read_workbook_cells(spark, folder, base=folder)).collect()
+    out = funds.read_holdings(workbook_files(spark, folder)).collect()
     assert len(out) == 1
     r = out[0]
     assert (r["fund_code"], r["report_ts"].date(), r["security_type"], r["currency"]) == (
@@ -111,10 +110,10 @@ def test_repair_csv_applies_rules_to_every_line(spark, scratch_dir):
     path = os.path.join(scratch_dir, "broken.csv")
     # Made up for the test: a header, a line with a stray quote the rule fixes, and invalid UTF-8.
     with open(path, "wb") as f:
-        f.write(b"vendor,price\nv1,\"0.5 BTC\nv2,0.7 BTC\nv3,\xff0.9 BTC\n")
+        f.write(b"vendor,price\nv1,\"0.5 BTC\nv2,0.7 BTC\nv3,\xff0.9 BTC\nvendor,price\n")
     df = repair_csv(spark, path, [('"0.5', "0.5")], "vendor string, price string")
     rows = sorted((r["vendor"], r["price"]) for r in df.collect())
-    assert rows == [("v1", "0.5 BTC"), ("v2", "0.7 BTC"), ("v3", "0.9 BTC")]
+    assert rows == [("v1", "0.5 BTC"), ("v2", "0.7 BTC"), ("v3", "0.9 BTC"), ("vendor", "price")]
 
 
 def test_json_documents_and_csv_sink(spark, scratch_dir):
@@ -124,7 +123,7 @@ def test_json_documents_and_csv_sink(spark, scratch_dir):
                                     []]):
         with open(os.path.join(folder, f"persona{i}.json"), "w") as f:
             json.dump({"driver_id": f"d{i}", "source_file": f"persona{i}.json", "trips": trips_list}, f, indent=2)
-    docs = read_json_documents(spark, os.path.join(folder, "persona*.json"), TRIP_DOCS)
+    docs = trips.read_documents(spark, os.path.join(folder, "persona*.json"), "json")
     flat = trips.flatten_trips(docs)
     assert [(r["driver_id"], r["fare"]) for r in flat.collect()] == [("d0", 30.0)]
     out = os.path.join(scratch_dir, "out")
@@ -172,7 +171,7 @@ def test_movements_export_feeds_the_flows(spark, scratch_dir):
 
     path = os.path.join(scratch_dir, "movements.csv")
     with open(path, "w") as f:
-        f.write("id,Producto/Nombre,Cantidad,Creado en,w,u,d,c,s,cost,notes\n")
+        f.write("id,Product/Name,Quantity,Created on,w,u,d,c,s,cost,notes\n")
         f.write("3,Rice,-2.0,2021-08-30 10:00:00,W,kg,SO/1,sys,done,1.0,\n")
         f.write("2,Rice,5.0,2021-08-02 09:00:00,W,kg,PO/1,sys,done,1.0,\n")
         f.write("1,Rice,3.0, 2021-07-01 08:00:00,W,kg,PO/2,sys,done,1.0,late note\n")
@@ -189,7 +188,7 @@ def test_holdings_workbook_with_text_dates_and_bad_amounts(spark, scratch_dir):
             (12, 27): 10.5, (12, 28): 10.5,
             (13, 1): "FUND3", (13, 3): "2021-04-30", (13, 9): "x", (13, 27): 1, (13, 28): 2}
     write_xlsx(os.path.join(folder, "h.xlsx"), [("Report", rows)])
-    out = sorted((tuple(r) for r in funds.holdings_from_cells(read_workbook_cells(spark, folder, base=folder))
+    out = sorted((tuple(r) for r in funds.read_holdings(workbook_files(spark, folder))
                   .select("fund_code", "report_ts", "security_type", "premium", "market_value").collect()),
                  key=lambda t: t[0])
     assert [(f, ts.date(), st, p) for f, ts, st, p, _mv in out] == [
