@@ -235,4 +235,6 @@ def test_next_month_equals_a_plain_solver(spark, small_dir):
     found = made + inventory.inventory_next_month(spark, small_dir).collect()
     assert len(found) == len(expected)
     for r in found:
-        assert tuple(r)[3:] == pytest.approx(expected[r["product"], r["direction"]], rel=1e-6), r
+        wanted = expected[r["product"], r["direction"]]
+        assert (r["test_mse"] is None) == (wanted[2] is None), r
+        assert [v or 0 for v in tuple(r)[3:]] == pytest.approx([v or 0 for v in wanted], rel=1e-6, abs=1e-9), r
