@@ -160,8 +160,8 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", m
 
 
 def label_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text",
-                    penalty: float = 12.0) -> DataFrame:
-    """One row per document: id, lang_pred, score, spans.
+                    penalty: float = 12.0, keep_text: bool = False) -> DataFrame:
+    """One row per document: id, lang_pred, score, spans, and with ``keep_text`` the ``text``.
 
     ``spans`` are runs of words (counted from 0, end exclusive) with their language.
     ``lang_pred`` is the language with the most letters and ``score`` its share of
@@ -204,21 +204,23 @@ def label_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 16 << 20):
-                yield label(part)
+            for part in slices(batch, "text", 8 << 20):
+                found = label(part)
+                yield found.append_column("text", part["text"]) if keep_text else found
 
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return (rows.mapInArrow(run, f"id {id_type}, lang_pred string, score double, spans {SPANS}")
+    return (rows.mapInArrow(run, f"id {id_type}, lang_pred string, score double, spans {SPANS}" + ", text string" * keep_text)
             .withColumnRenamed("id", id_col))
 
 
 def keep_main_language(docs: DataFrame, model: LanguageModel, least: float = 0.5, text_col: str = "text",
                        lang_col: str = "lang") -> DataFrame:
     """The documents with a language that holds the share ``least`` of their letters, noted in ``lang_col``."""
-    whole = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"))
-    found = label_languages(whole, model, "row").where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least))
-    return found.select(*[(F.col("lang_pred") if c == lang_col else F.col("row")[c]).alias(c) for c in docs.columns])
+    rest = docs.select(F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c != text_col]).alias("row"), F.col(text_col).alias("text"))
+    found = label_languages(rest, model, "row", keep_text=True).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least))
+    take = {text_col: F.col("text"), lang_col: F.col("lang_pred")}
+    return found.select(*[take.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def is_held_out(doc_id: Column) -> Column:
