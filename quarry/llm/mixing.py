@@ -10,6 +10,8 @@ documents; the driver sees one number per domain.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, UnivariateFeatureSelector
@@ -20,10 +22,17 @@ from pyspark.sql import functions as F
 from quarry.context import small_side
 from quarry.llm.tables import read_corpus, stored
 
+log = logging.getLogger(__name__)
+
 #: Shares of all tokens that each domain should have.
 TARGETS = {"good": 0.95, "poor": 0.05, "toxic": 0.0}
 
 
+def count_words(text: Column) -> Column:
+    """The number of words between spaces, tabs and line ends."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^ \n\t\r]++")), F.lit(0)).cast("long")
+
+
 def words_of(text: Column) -> Column:
     return F.filter(F.split(F.translate(F.lower(F.coalesce(text, F.lit(""))), "\n\t\r", "   "), " "), lambda w: w != "")
 
@@ -50,12 +59,11 @@ def predict_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], id
     all documents get the shares of the labels (or equal shares without any).
     """
     # Every document has the empty word too, so there is always a vocabulary.
-    rows = docs.select(F.col(id_col), F.concat(separate_words(F.col(text_col)), F.array(F.lit(""))).alias("words"),
-                       F.size(words_of(F.col(text_col))).cast("long").alias("tokens"))
+    words_and = lambda df, *more: df.select(*more, F.concat(separate_words(F.col(text_col)), F.array(F.lit(""))).alias("words"))
     drawn = (labelled.where(F.col("domain").isin(domains)).select(id_col, "domain").dropDuplicates([id_col])
              .orderBy(F.xxhash64(id_col), id_col).limit(max_labelled))
     code = F.array_position(F.lit(domains), F.col("domain")) - 1
-    known = rows.join(F.broadcast(drawn), id_col).select(code.cast("double").alias("label"), "words")
+    known = words_and(docs.select(id_col, text_col).join(F.broadcast(drawn), id_col), code.cast("double").alias("label"))
     known = stored(known, "labelled-documents")
     seen = {int(r["label"]): r["count"] for r in known.groupBy("label").count().collect()}
     chosen = None
@@ -67,11 +75,11 @@ def predict_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], id
         chosen = selector.fit(words.transform(known))
     if chosen is None or not chosen.selectedFeatures:
         shares = [seen.get(k, 0) / sum(seen.values()) if seen else 1 / len(domains) for k in range(len(domains))]
-        return rows.select(id_col, "tokens", F.array(*map(F.lit, shares)).alias("posterior"))
+        return docs.select(id_col, count_words(F.col(text_col)).alias("tokens"), F.array(*map(F.lit, shares)).alias("posterior"))
     learner = LogisticRegression(featuresCol="counts", family="multinomial", regParam=0.01, maxIter=40)
     counted = lambda df: chosen.transform(words.transform(df))
     model = learner.fit(counted(known))
-    scored = model.transform(counted(rows))
+    scored = model.transform(counted(words_and(docs, id_col, count_words(F.col(text_col)).alias("tokens"))))
     # Classes above the last one seen are unknown to the model and get no share.
     padded = F.concat(vector_to_array("probability"), F.array_repeat(F.lit(0.0), len(domains) - model.numClasses))
     return scored.select(id_col, "tokens", padded.alias("posterior"))
@@ -81,41 +89,55 @@ def likeliest(domains: list[str]) -> Column:
     return F.element_at(F.lit(domains), F.array_position("posterior", F.array_max("posterior")).cast("int"))
 
 
-def fit_rates(predicted: DataFrame, targets: dict[str, float], budget: float | None = None, steps: int = 30,
-              tolerance: float = 1e-6, whole: str | None = None) -> tuple[Column, np.ndarray]:
+def fit_rates(predicted: DataFrame, targets: dict[str, float], budget: float | None = None, steps: int = 60,
+              evenness: float = 1e-6, whole: str | None = None) -> tuple[Column, np.ndarray]:
     """A rate per document as an expression over ``posterior``, and the domains' expected token totals.
 
-    ``targets`` are shares of the token budget, by default all tokens of the corpus.
-    All rates start at 1.  A step moves every rate by the posterior-weighted mismatch
-    of the domains, scaled by the domains' second moments, and sets negative rates to 0.
-    It also sets the rates of documents whose likeliest domain has the target 0 to 0, and
-    those of documents that most likely belong to the domain ``whole`` to 1 at least.
+    ``targets`` are shares of the token budget, by default all tokens of the corpus.  The rates
+    minimise the squared mismatch of the domains; ``evenness`` weighs how far rates may leave 1 for that, and makes
+    the solution unique.  A document's rate is 1 less its posterior-weighted share of a pull per domain, projected
+    onto the rates allowed: 0 or more, 1 or more if it most likely belongs to the domain ``whole``, and 0 if
+    its likeliest domain has the target 0.  Each step follows the gradient of the mismatch, scaled by the second
+    moments of the documents whose rates are free to move, and halves it until the mismatch shrinks.
     """
-    k = len(targets)
-    domain = [F.element_at("posterior", i + 1) for i in range(k)]
-    moments = [F.sum(F.col("tokens") * domain[i] * domain[j]) for i in range(k) for j in range(k)]
-    first = predicted.agg(F.sum("tokens").alias("all"), *[m.alias(f"m{i}") for i, m in enumerate(moments)],
-                          *[F.sum(F.col("tokens") * d).alias(f"t{i}") for i, d in enumerate(domain)]).first()
-    total = float(first["all"] or 0)
-    totals = np.array([first[f"t{i}"] or 0.0 for i in range(k)])
-    goal = np.array(list(targets.values())) / sum(targets.values()) * (total if budget is None else budget)
-    scale = np.linalg.pinv(np.array([first[f"m{i}"] or 0.0 for i in range(k * k)]).reshape(k, k), rcond=1e-9)
-    pulls: list[list[float]] = []
-    domain_name = likeliest(list(targets))
-    unwanted = domain_name.isin([name for name, target in targets.items() if target == 0])
-    least = F.when(domain_name == F.lit(whole), 1.0).otherwise(0.0)
-
-    def rate() -> Column:
-        move = lambda r, pull: F.greatest(least, r - sum((domain[i] * pull[i] for i in range(k)), F.lit(0.0)))
-        return F.when(unwanted, 0.0).otherwise(F.aggregate(F.lit(pulls), F.lit(1.0), move) if pulls else F.lit(1.0))
-
+    k = range(len(targets))
+    domain, tokens = [F.element_at("posterior", i + 1) for i in k], F.col("tokens").cast("double")
+    first = predicted.agg(F.sum("tokens")).first()
+    total = float(first[0] or 0)
+    goal = np.array(list(targets.values())) / sum(targets.values()) * (1.0 if budget is None or not total else budget / total)
+    name = likeliest(list(targets))
+    unwanted = name.isin([n for n, target in targets.items() if target == 0])
+    least = F.when(name == F.lit(whole), 1.0).otherwise(0.0)
+
+    def moved(pull: np.ndarray) -> Column:
+        return F.lit(1.0) - sum((domain[i] * float(pull[i]) for i in k), F.lit(0.0))
+
+    def rate(pull: np.ndarray) -> Column:
+        return F.when(unwanted, 0.0).otherwise(F.greatest(least, moved(pull)))
+
+    def look(pull: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Totals, what is left to balance, and second moments of the free documents, as shares of all tokens."""
+        free = F.when(~unwanted & (moved(pull) > least), tokens).otherwise(0.0)
+        sums = predicted.agg(*[F.sum(tokens * d * rate(pull)) for d in domain], *[F.sum(free * a * b) for a in domain for b in domain]).first()
+        found = np.array([v or 0.0 for v in sums]) / total
+        return found[:len(goal)], found[:len(goal)] - goal - evenness * pull, found[len(goal):].reshape(len(goal), -1)
+
+    pull = np.zeros(len(goal))
+    if not total:
+        return rate(pull), pull
+    totals, rest, moments = look(pull)
     for _ in range(steps):
-        if total == 0 or np.abs(totals - goal).max() <= tolerance * total:
+        size = np.linalg.norm(rest)
+        if size <= 1e-9:
             break
-        pulls.append([float(x) for x in scale @ (totals - goal)])
-        now = predicted.agg(*[F.sum(F.col("tokens") * d * rate()).alias(f"t{i}") for i, d in enumerate(domain)]).first()
-        totals = np.array(list(now), float)
-    return rate(), totals
+        move = np.linalg.solve(moments + evenness * np.eye(len(goal)), rest)
+        while True:
+            found = look(pull + move)
+            if np.linalg.norm(found[1]) < size or np.abs(move).max() < 1e-9:
+                break
+            move = move / 2
+        pull, (totals, rest, moments) = pull + move, found
+    return rate(pull), totals * total
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS, unrepeated: bool = False,
@@ -134,7 +156,8 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
         main = max(domains, key=targets.get)
         used = F.col("tokens") * F.element_at("posterior", domains.index(main) + 1)
         budget = (predicted.agg(F.sum(used)).first()[0] or 0.0) * sum(targets.values()) / targets[main]
-    rate, _ = fit_rates(predicted, targets, budget, whole=main)
+    rate, totals = fit_rates(predicted, targets, budget, whole=main)
+    log.info("expected shares of all tokens: %s", dict(zip(domains, (totals / max(totals.sum(), 1)).round(4).tolist())))
     return predicted.select(id_col, "tokens", "posterior", likeliest(domains).alias("domain"), rate.alias("rate"))
 
 
