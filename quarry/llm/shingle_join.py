@@ -24,6 +24,8 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +43,7 @@ GROUPS = 128  # coordinates of a count vector
 LEAF = 16
 BLOCK = 128  # documents of a cluster that are compared at once, at least
 SPLIT = 4  # a cluster of many documents n is compared in blocks of about SPLIT * sqrt(n)
+GUESTS = 20_000  # sets that visit the blocks of a cluster together
 STRIP_SHINGLES = 4_000_000  # shingles that are counted in one task
 BLOCK_SHINGLES = 2_000_000  # and of no more shingles than this, unless one document has more
 
@@ -114,13 +117,15 @@ def lone_shingles(docs: DataFrame, shingles: int) -> DataFrame:
     """``id`` and ``lone``: how many shingles of a document no other document has; documents without any are left out.
 
     ``shingles`` is their total, which sets the number of strips that the hashes are dealt
-    into.  A shingle that several texts of a slice share is passed on once, without an owner.
+    into.  A shingle that several texts of a slice share is passed on once, without an owner.  The
+    counts of a strip go back slice by slice and are summed there, not document by document.
     Hashes are cut to 32 bits, so a few lone shingles pass for shared ones, never the reverse.
     """
     kind, strips = docs.schema["id"].dataType.simpleString(), U64(shingles // STRIP_SHINGLES + 1)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, hashes, first in sets_of(batches):
+        task = TaskContext.get().partitionId() << 32
+        for number, (part, hashes, first) in enumerate(sets_of(batches)):
             hashes, at, times = np.unique(hashes, return_index=True, return_counts=True)
             owner = np.where(times > 1, len(part), np.repeat(np.arange(len(part)), np.diff(first))[at])
             place = (hashes % strips).astype(np.int64) * (len(part) + 1) + owner
@@ -133,10 +138,10 @@ def lone_shingles(docs: DataFrame, shingles: int) -> DataFrame:
             owner = runs % (len(part) + 1)
             offsets = pa.array(begins, pa.int32())
             yield pa.RecordBatch.from_arrays([
-                pa.array(strip), pa.ListArray.from_arrays(offsets, part["id"].take(pa.array(owner, mask=owner == len(part)))),
+                pa.array(np.full(len(strip), task + number)), pa.array(strip), pa.ListArray.from_arrays(offsets, part["id"].take(pa.array(owner, mask=owner == len(part)))),
                 pa.ListArray.from_arrays(offsets, pa.array(lengths, pa.int32())),
                 pa.array([cut[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
-            ], ["strip", "ids", "lengths", "hashes"])
+            ], ["slice", "strip", "ids", "lengths", "hashes"])
 
     def count(strip: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(strip)
@@ -145,11 +150,18 @@ def lone_shingles(docs: DataFrame, shingles: int) -> DataFrame:
         keys = np.sort(hashes.astype(U64) << U64(32) | np.repeat(np.arange(len(ids), dtype=U64), np.asarray(lengths)))
         differs = np.concatenate([[True], keys[1:] >> U64(32) != keys[:-1] >> U64(32), [True]])
         lone = np.bincount((keys[differs[1:] & differs[:-1]] & U64(0xFFFFFFFF)).astype(np.int64), minlength=len(ids))
-        held = pa.array((lone > 0) & np.asarray(ids.is_valid()))
-        yield pa.RecordBatch.from_arrays([ids.filter(held), pa.array(lone, pa.int64()).filter(held)], ["id", "lone"])
+        offsets = rows["ids"].combine_chunks().offsets
+        yield pa.RecordBatch.from_arrays([rows["slice"].combine_chunks(), pa.ListArray.from_arrays(offsets, ids),
+                                          pa.ListArray.from_arrays(offsets, pa.array(lone, pa.int64()))], ["slice", "ids", "lone"])
+
+    def add(strips: pa.Table) -> pa.Table:
+        found = pa.table([strips[c].combine_chunks().flatten() for c in ("ids", "lone")], ["id", "lone"])
+        found = found.filter(pc.and_(pc.is_valid(found["id"]), pc.greater(found["lone"], 0)))
+        return found.group_by("id").aggregate([("lone", "sum")]).rename_columns(["id", "lone"])
 
-    dealt = docs.mapInArrow(deal, f"strip long, ids array<{kind}>, lengths array<int>, hashes binary")
-    return dealt.groupBy("strip").applyInArrow(count, f"id {kind}, lone long").groupBy("id").agg(F.sum("lone").alias("lone"))
+    dealt = docs.mapInArrow(deal, f"slice long, strip long, ids array<{kind}>, lengths array<int>, hashes binary")
+    counted = dealt.groupBy("strip").applyInArrow(count, f"slice long, ids array<{kind}>, lone array<long>")
+    return counted.groupBy("slice").applyInArrow(add, f"id {kind}, lone long").groupBy("id").agg(F.sum("lone").alias("lone"))
 
 
 def rare_shingles(docs: DataFrame, least: Fraction) -> DataFrame:
@@ -350,8 +362,8 @@ def verified_links(docs: DataFrame, clusters: DataFrame, least: Fraction) -> Dat
 
     Count vectors go first: only sets that may link by their counts are compared in full.
     A large cluster is compared in blocks.  Two different divisions into blocks connect most
-    of it; then only the sets outside its largest group still visit all blocks.  The
-    work stays in proportion to the cluster unless a large part of it links with little.
+    of it; then only the sets outside its largest group still visit all blocks, in blocks
+    of their own, so no task holds more than two blocks.  The work stays in proportion to the cluster unless a large part of it links with little.
     """
     kind = docs.schema["id"].dataType.simpleString()
 
@@ -392,10 +404,18 @@ def verified_links(docs: DataFrame, clusters: DataFrame, least: Fraction) -> Dat
                    .withColumn("done", F.coalesce("component", "id")).drop("component"), "split-clusters")
     main = (named.groupBy("cluster", "done").count().groupBy("cluster")
             .agg(F.max_by("done", F.struct("count", "done")).alias("main")))
-    visits = F.when(F.col("done") == F.col("main"), F.array(part(1))).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
-    visiting = (named.join(small_side(main), "cluster").withColumn("part", F.explode(visits))
-                .select("cluster", "part", "id", "counts", "done", (F.col("done") != F.col("main")).alias("guest")))
-    last = partners(visiting).join(visiting.drop("counts"), ["cluster", "part", "id"])
+    named = stored(named.join(small_side(main), "cluster").withColumn("guest", F.col("done") != F.col("main")), "named-sets")
+    guests = named.where("guest").groupBy("cluster").agg(
+        F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / GUESTS)).cast("int").alias("rounds"))
+    # A task compares one block of hosts with one block of guests.  Every set is host in its own block.
+    own_round = F.pmod(F.xxhash64("id", F.lit(3)), F.col("rounds")).cast("int")
+    place = lambda block, round_, guest: F.struct((block * F.col("rounds") + round_).alias("part"), F.lit(guest).alias("guest"))
+    hosts = F.transform(F.sequence(F.lit(0), F.col("rounds") - 1), lambda r: place(part(1), r, False))
+    visits = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda b: place(b, own_round, True))
+    visiting = (named.join(small_side(guests), "cluster")
+                .withColumn("at", F.explode(F.when(F.col("guest"), F.concat(hosts, visits)).otherwise(hosts)))
+                .select("cluster", "at.part", "id", "counts", "done", "at.guest"))
+    last = partners(visiting).distinct().join(visiting.drop("counts"), ["cluster", "part", "id"])
     more = texts(last).mapInArrow(shingles, f"id {kind}, shingles array<long>")
     return links.union(compare(last.join(more, "id")))
 
@@ -427,10 +447,17 @@ def group_near_copies(docs: DataFrame, least: float = 0.75, id_col: str = "doc_i
 
 
 def drop_near_copies(docs: DataFrame, least: float = 0.75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that have a near copy of smaller id in their group; rows without id or shingles stay."""
+    """``docs`` without the rows that have a near copy of smaller id in their group; rows without id or shingles stay.
+
+    Of rows with shingles that repeat an id, one stays.
+    """
     groups = group_near_copies(docs, least, id_col, text_col)
     surplus = stored(groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), "near-copies")
-    return docs.join(small_side(surplus), id_col, "left_anti").select(docs.columns)
+    kept = docs.join(small_side(surplus), id_col, "left_anti").select(docs.columns)
+    repeated = stored(groups.where(F.col(id_col).isNotNull() & (F.col("n_shingles") > 0)).groupBy(id_col).count().where("count > 1").select(id_col),
+                      "repeated-ids")
+    once = kept.join(small_side(repeated), id_col, "left_semi").dropDuplicates([id_col]).select(docs.columns)
+    return kept.join(small_side(repeated), id_col, "left_anti").select(docs.columns).union(once)
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +69,20 @@ def test_near_copies_of_repeated_rows_and_empty_tables(spark):
     rows = documents(spark, ["a b c d e f"] * 2)
     assert shingle_join.group_near_copies(rows.union(rows)).count() == 4
     assert shingle_join.group_near_copies(rows.limit(0)).count() == 0
+    assert shingle_join.drop_near_copies(rows.union(rows).union(documents(spark, ["", None]).selectExpr("doc_id + 9 AS doc_id", "text", "n", "cluster"))).count() == 3
+
+
+def test_sets_visit_blocks_in_blocks(spark, monkeypatch):
+    for name, value in {"BLOCK": 10, "SPLIT": 1, "GUESTS": 7}.items():
+        monkeypatch.setattr(shingle_join, name, value)
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choices("abcdefgh", k=3))
+    passage, texts = [word() for _ in range(60)], []
+    for _ in range(30):  # many small groups, tied by a passage that all of them share
+        own = [word() for _ in range(40)]
+        texts += [" ".join(own[:i] + [word()] + own[i:] + passage) for i in (0, 39, 40)[:draw.choice([1, 2, 3])]]
+    found = shingle_join.group_near_copies(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["component_id"] for r in found] == components([shingles(t) for t in texts])
 
 
 def test_languages_are_learned_and_mixed_texts_are_cut(spark, small_dir):
@@ -135,6 +150,24 @@ def test_rates_reach_the_targets(spark):
     assert mixing.mix_documents(docs.limit(0), labels).count() == 0
 
 
+def test_unreachable_targets_are_approached_as_a_plain_solver_does(spark):
+    draw = np.random.default_rng(6)
+    posterior = draw.dirichlet([8, 1, 0.6], 400)
+    tokens = draw.integers(1, 900, 400)
+    rows = [(int(n), p.tolist()) for n, p in zip(tokens, posterior)]
+    predicted = spark.createDataFrame(rows, "tokens long, posterior array<double>")
+    _, totals = mixing.fit_rates(predicted, mixing.TARGETS)
+    goal, weight = np.array(list(mixing.TARGETS.values())), tokens / tokens.sum()
+    wanted = posterior.argmax(axis=1) != 2
+    rate = last = wanted.astype(float)
+    step = 1 / np.linalg.eigvalsh((posterior * weight[:, None]).T @ posterior)[-1]
+    for t in range(60_000):  # plain projected gradient steps with momentum
+        ahead = rate + t / (t + 3) * (rate - last)
+        last, rate = rate, np.where(wanted, np.maximum(0, ahead - step * (posterior @ ((weight * ahead) @ posterior - goal))), 0)
+    best = np.linalg.norm((weight * rate) @ posterior - goal)
+    assert np.linalg.norm(totals / tokens.sum() - goal) <= best + 2e-3
+
+
 def test_unlabelled_good_documents_stay_and_toxic_ones_go(spark):
     draw = random.Random(3)  # made-up prose; the insults are made up for the test too
     word = lambda: "".join(draw.choices("abcdefghij", k=draw.choice([2, 3, 4])))
