@@ -33,7 +33,7 @@ from quarry.llm.text_blocks import slices, spread
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"  # stands for a space inside pieces
 WORDS = re.compile(r"\n| +[^ \n]*|[^ \n]+")
-MOST_WORDS = 500_000  # segmented words that a task remembers between batches
+MOST_WORDS = 300_000  # segmented words that a task remembers between batches
 UNKNOWN_COST = 10.0  # below the worst piece, as the SentencePiece library has it
 
 
@@ -133,7 +133,7 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(shared.value)
         for batch in batches:
-            for part in slices(batch, "text", 8 << 20):
+            for part in slices(batch, "text", 4 << 20):
                 texts = part["text"].to_pylist()
                 tokens, offsets = vocabulary.encode([t or "" for t in texts])
                 missing = np.array([t is None for t in texts])
