@@ -64,6 +64,13 @@ class Batch:
         return pc.if_else(pa.array(self.sound), texts, "")
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys and how often each occurs."""
+    keys = np.sort(keys)
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first], np.diff(first, append=len(keys))
+
+
 class Aligner:
     """Two vocabularies: byte-level pairs (a) and SentencePiece (b)."""
 
@@ -117,8 +124,8 @@ class Aligner:
         n_links = np.diff(np.concatenate([[0], np.cumsum(in_a * in_b)])[np.cumsum(n_groups)], prepend=0)
 
         # Tokens that come several times in a group make one pair with several links.
-        held_a, times_a = np.unique(group_a << 32 | a, return_counts=True)
-        held_b, times_b = np.unique(group_b << 32 | b, return_counts=True)
+        held_a, times_a = distinct(group_a << 32 | a)
+        held_b, times_b = distinct(group_b << 32 | b)
         own_b = np.bincount(held_b >> 32, minlength=len(owner))
         n_pairs = own_b[held_a >> 32]
         partner = spread((np.cumsum(own_b) - own_b)[held_a >> 32], n_pairs)
@@ -133,11 +140,11 @@ def text_pairs(batch: Batch) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a batch, and how many of its texts hold each."""
     text = np.repeat(np.arange(len(batch.sound)), np.diff(batch.first))
     kept = batch.sound[text]
-    held = np.unique(text[kept] * len(batch.sizes) + batch.codes[kept])  # each fragment once a text
+    held, _ = distinct(text[kept] * len(batch.sizes) + batch.codes[kept])  # each fragment once a text
     text, code = held // max(len(batch.sizes), 1), held % max(len(batch.sizes), 1)
     keys, local = np.unique(batch.keys, return_inverse=True)
     starts = np.cumsum(batch.sizes) - batch.sizes
-    pairs = np.unique(np.repeat(text, batch.sizes[code]) * len(keys) + local[spread(starts[code], batch.sizes[code])])
+    pairs, _ = distinct(np.repeat(text, batch.sizes[code]) * len(keys) + local[spread(starts[code], batch.sizes[code])])
     counts = np.bincount(pairs % max(len(keys), 1), minlength=len(keys))
     return keys[counts > 0], counts[counts > 0]
 
@@ -155,7 +162,7 @@ def count_pairs(docs: DataFrame, vocabulary: bytes, model: bytes, text_col: str
             return pa.RecordBatch.from_pydict({"key": distinct, "deal": deal(distinct), "n": np.bincount(at, n, len(distinct)).astype(np.int64)})
 
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 4 << 20):
                 waiting.append(text_pairs(aligner.align(part["text"])))
                 rows += len(waiting[-1][0])
                 if rows > 4_000_000:
@@ -180,7 +187,7 @@ def look_up(docs: DataFrame, vocabulary: bytes, model: bytes, index: PairIndex,
         vocabulary, model, index, counts, top = shared.value
         aligner = Aligner(vocabulary, model)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 4 << 20):
                 found = aligner.align(part["text"])
                 at = index.find(found.keys)
                 weights = np.stack([top[at], counts[at]], 1) * found.links[:, None]
