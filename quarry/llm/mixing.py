@@ -89,8 +89,8 @@ def likeliest(domains: list[str]) -> Column:
     return F.element_at(F.lit(domains), F.array_position("posterior", F.array_max("posterior")).cast("int"))
 
 
-def fit_rates(predicted: DataFrame, targets: dict[str, float], budget: float | None = None, steps: int = 60,
-              evenness: float = 1e-6, whole: str | None = None) -> tuple[Column, np.ndarray]:
+def fit_rates(predicted: DataFrame, targets: dict[str, float], budget: float | None = None, evenness: float = 1e-6,
+              whole: str | None = None) -> tuple[Column, np.ndarray]:
     """A rate per document as an expression over ``posterior``, and the domains' expected token totals.
 
     ``targets`` are shares of the token budget, by default all tokens of the corpus.  The rates
@@ -99,6 +99,7 @@ def fit_rates(predicted: DataFrame, targets: dict[str, float], budget: float | N
     onto the rates allowed: 0 or more, 1 or more if it most likely belongs to the domain ``whole``, and 0 if
     its likeliest domain has the target 0.  Each step follows the gradient of the mismatch, scaled by the second
     moments of the documents whose rates are free to move, and halves it until the mismatch shrinks.
+    Larger weights of evenness come first: their solutions lie close to each other and are quickly found.
     """
     k = range(len(targets))
     domain, tokens = [F.element_at("posterior", i + 1) for i in k], F.col("tokens").cast("double")
@@ -115,28 +116,27 @@ def fit_rates(predicted: DataFrame, targets: dict[str, float], budget: float | N
     def rate(pull: np.ndarray) -> Column:
         return F.when(unwanted, 0.0).otherwise(F.greatest(least, moved(pull)))
 
-    def look(pull: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def look(pull: np.ndarray, weight: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Totals, what is left to balance, and second moments of the free documents, as shares of all tokens."""
-        free = F.when(~unwanted & (moved(pull) > least), tokens).otherwise(0.0)
+        free = F.when(~unwanted & (moved(pull) >= least), tokens).otherwise(0.0)
         sums = predicted.agg(*[F.sum(tokens * d * rate(pull)) for d in domain], *[F.sum(free * a * b) for a in domain for b in domain]).first()
         found = np.array([v or 0.0 for v in sums]) / total
-        return found[:len(goal)], found[:len(goal)] - goal - evenness * pull, found[len(goal):].reshape(len(goal), -1)
+        return found[:len(goal)], found[:len(goal)] - goal - weight * pull, found[len(goal):].reshape(len(goal), -1)
 
     pull = np.zeros(len(goal))
     if not total:
         return rate(pull), pull
-    totals, rest, moments = look(pull)
-    for _ in range(steps):
-        size = np.linalg.norm(rest)
-        if size <= 1e-9:
-            break
-        move = np.linalg.solve(moments + evenness * np.eye(len(goal)), rest)
-        while True:
-            found = look(pull + move)
-            if np.linalg.norm(found[1]) < size or np.abs(move).max() < 1e-9:
+    for weight in (1000 * evenness, 100 * evenness, 10 * evenness, evenness):
+        totals, rest, moments = look(pull, weight)
+        while (size := np.linalg.norm(rest)) > 1e-6:
+            move = np.linalg.solve(moments + weight * np.eye(len(goal)), rest)
+            found = look(pull + move, weight)
+            while np.linalg.norm(found[1]) >= size and np.abs(move).max() > 1e-6:
+                move = move / 2
+                found = look(pull + move, weight)
+            if np.linalg.norm(found[1]) >= size:  # as near as numbers allow
                 break
-            move = move / 2
-        pull, (totals, rest, moments) = pull + move, found
+            pull, (totals, rest, moments) = pull + move, found
     return rate(pull), totals * total
 
 
