@@ -329,15 +329,19 @@ def holdings_local_currency(spark: SparkSession, data_dir: str) -> DataFrame:
                         "cost_local", "gains_local", "impairment_local")
 
 
+def report_inputs(holdings: DataFrame, cells: DataFrame) -> None:
+    """Log the NULL counts of the holdings and how many months the margins cover."""
+    log.info("holdings NULL counts: %s", null_counts(holdings).collect()[0].asDict())
+    months = coverage(margin_series(cells), "fund_code", "margin", alias="months").agg(
+        F.count("*").alias("funds"), F.min("months").alias("fewest"), F.max("months").alias("most")).collect()[0]
+    log.info("margin panel coverage: %s", months.asDict())
+
+
 def stored_panel(spark: SparkSession, data_dir: str, report: bool = True) -> DataFrame:
     """Build the labelled panel, report NULL counts and coverage, store it and read it back."""
     holdings, cells = _load(spark, data_dir)
     if report:
-        log.info("holdings NULL counts: %s", null_counts(holdings).collect()[0].asDict())
-        cov = coverage(margin_series(cells), "fund_code", "margin", alias="months").agg(
-            F.count("*").alias("funds"), F.min("months").alias("fewest"), F.max("months").alias("most")
-        ).collect()[0]
-        log.info("margin panel coverage: %s", cov.asDict())
+        report_inputs(holdings, cells)
     return store_panel(spark, build_panel(holdings, cells), f"{run_dir(spark, 'fund_panel')}/panel")
 
 
@@ -393,6 +397,7 @@ def run_fund_forecast(spark: SparkSession, holdings: DataFrame, cells: DataFrame
     Returns (top funds, per-model RMSE table).  The winner has the lowest test
     RMSE; the baseline predicts the mean training label.
     """
+    report_inputs(holdings, cells)
     panel = store_panel(spark, build_panel(holdings, cells), f"{out_dir}/panel")
     table = model_table(panel).persist()
     try:
