@@ -95,38 +95,16 @@ def profile_numeric(df: DataFrame, cols: Sequence[str], approx: bool = False,
     ``approx`` they are observed values within n/accuracy ranks.  NULLs are
     ignored; stddev is NULL below two values.
     """
-    long = df.select(
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(c).alias("column_name"), _q(c).cast("double").alias("v")) for c in cols
-            ])
-        ).alias("__cell")
-    ).select("__cell.column_name", "__cell.v").where(F.col("v").isNotNull())
-    moments = long.groupBy("column_name").agg(
-        F.count("v").alias("n"),
-        F.avg("v").alias("mean"),
-        F.stddev_samp("v").alias("stddev"),
-        F.min("v").alias("min"),
-        F.max("v").alias("max"),
-    )
-    q = quantiles(df, cols, [0.25, 0.5, 0.75], method="linear", approx=approx, accuracy=accuracy)
-    wide = q.groupBy("column_name").agg(
-        F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q1"),
-        F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("median"),
-        F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("q3"),
-    )
-    names = local_rows(df.sparkSession, [(c,) for c in cols], "column_name string")
-    return (
-        names.join(F.broadcast(moments), "column_name", "left")
-        .join(F.broadcast(wide), "column_name", "left")
-        .select(
-            "column_name",
-            F.coalesce("n", F.lit(0).cast("long")).alias("n"),
-            "mean",
-            F.when(F.col("n") >= 2, F.col("stddev")).alias("stddev"),
-            "min", "q1", "median", "q3", "max",
-        )
-    )
+    found = {(r["column_name"], r["p"]): r["value"]
+             for r in quantiles(df, cols, [0.25, 0.5, 0.75], approx=approx, accuracy=accuracy).collect()}
+    measures = (F.count, F.avg, F.stddev_samp, F.min, F.max)
+    row = df.agg(*[measure(_q(c).cast("double")) for c in cols for measure in measures]).first()
+    out = []
+    for i, c in enumerate(cols):
+        n, mean, stddev, low, high = row[5 * i:5 * i + 5]
+        out.append((c, n, mean, stddev if n >= 2 else None, low, *[found[c, p] for p in (0.25, 0.5, 0.75)], high))
+    return local_rows(df.sparkSession, out, "column_name string, n long, mean double, stddev double, min double, "
+                                            "q1 double, median double, q3 double, max double")
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -1,43 +1,29 @@
 """Exact and approximate quantiles that never gather a column into one task.
 
 Spark's exact ``percentile`` aggregates merge every distinct value into a
-single final task.  ``quantiles`` instead:
-
-1. sketches each column with ``percentile_approx`` (partial aggregation) over
-   the (column, value) table, which is persisted for the three passes;
-2. counts, in one pass, the values below a narrow band around every target
-   rank and the values inside it, widening a side only if the sketch missed;
-3. orders only the band values, whose number is bounded by the sketch
-   accuracy, and reads off the exact order statistics.
-
-``approx=True`` stops after step 1 and returns observed values whose rank is
-within ``n / accuracy`` of the target.
+single final task.  ``quantiles`` selects order statistics instead: a sketch
+(``percentile_approx``, partially aggregated) proposes observed values around
+each wanted rank, one more pass counts the rows below and up to them, and
+both repeat between the two closest values until every rank is met.  Each
+round leaves about 4 / accuracy of the rows in question, and nothing is ever
+sorted or shuffled but the sketches, however large the column is.
+
+``approx=True`` stops after the first sketch and returns observed values whose
+rank is within ``n / accuracy`` of the target.
 """
 
 from __future__ import annotations
-from quarry.context import local_rows
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from decimal import ROUND_CEILING, Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LONG_SCHEMA = "column_name string, p double, value double"
-
+from quarry.context import local_rows
 
-def to_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(column_name, v) for every non-NULL value of each column, as double."""
-    stacked = df.select(
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("v"))
-                for c in cols
-            ])
-        ).alias("__cell")
-    ).select("__cell.column_name", "__cell.v")
-    return stacked.where(F.col("v").isNotNull() & ~F.isnan("v"))
+LONG_SCHEMA = "column_name string, p double, value double"
 
 
 def _ranks(p: float, n: int, method: str) -> tuple[int, int, float]:
@@ -53,6 +39,59 @@ def _ranks(p: float, n: int, method: str) -> tuple[int, int, float]:
     return lo + 1, min(hi + 1, n), frac
 
 
+def _around(shares: Iterable[float], accuracy: int) -> list[float]:
+    """The shares themselves, and a little more than the sketch's error to either side."""
+    step = 2.0 / accuracy
+    return sorted({min(max(share + side * step, 0.0), 1.0) for share in shares for side in (-1, 0, 1)})
+
+
+def order_statistics(values: DataFrame, wanted: dict[str, set[int]], cuts: dict[str, set[float]], sizes: dict[str, int],
+                     accuracy: int) -> dict[tuple[str, int], float]:
+    """The values at the ``wanted`` ranks (from 1) of each column, starting from observed values ``cuts``.
+
+    ``sizes`` holds the number of values of each column.  Every round removes at least
+    the cuts themselves from the open ranges, so it ends whatever the sketch returns.
+    """
+    found = {}
+    # Per rank still sought: the open range (low, high) it lies in, the values up to low, and those inside.
+    sought = {(c, k): (None, None, 0, sizes[c]) for c, ranks in wanted.items() for k in ranks}
+    while sought:
+        points = [(c, cut) for c in {c for c, _k in sought} for cut in cuts[c]]
+        row = values.agg(*[F.count_if(test).cast("long") for c, cut in points
+                           for test in (F.col(c) < F.lit(cut), F.col(c) <= F.lit(cut))]).first()
+        counted = [(c, cut, row[2 * i], row[2 * i + 1]) for i, (c, cut) in enumerate(points)]
+        for (c, k), (low, high, below, inside) in list(sought.items()):
+            top = below + inside
+            for name, cut, less, upto in counted:
+                if name != c:
+                    continue
+                if less < k <= upto:
+                    found[c, k] = cut
+                elif upto < k and upto > below:
+                    low, below = cut, upto
+                elif less >= k and less < top:
+                    high, top = cut, less
+            sought[c, k] = (low, high, below, top - below)
+        sought = {key: gap for key, gap in sought.items() if key not in found}
+        if sought:
+            keys = list(sought)
+            sketches = values.agg(*[_sketch(c, sought[c, k], k, accuracy) for c, k in keys]).first()
+            cuts = {c: set() for c, _k in keys}
+            for (c, _k), near in zip(keys, sketches):
+                cuts[c].update(near)
+    return found
+
+
+def _sketch(column: str, gap: tuple, rank: int, accuracy: int) -> F.Column:
+    """Observed values near ``rank`` among those inside the open range."""
+    low, high, below, inside = gap
+    value = F.col(column)
+    for bound, test in ((low, value > F.lit(low)), (high, value < F.lit(high))):
+        if bound is not None:
+            value = F.when(test, value)
+    return F.percentile_approx(value, _around([(rank - below - 0.5) / inside], accuracy), accuracy)
+
+
 def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], method: str = "linear",
               approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Quantiles of each column: (column_name, p, value).
@@ -62,99 +101,35 @@ def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], method
     least a share p of values at or below it.  NULL and NaN are ignored; a
     column without values gives NULL.
     """
-    spark: SparkSession = df.sparkSession
     probs = [float(p) for p in probs]
-    long = to_long(df, cols).persist()
+    names = [f"v{i}" for i in range(len(cols))]
+    numbers = [F.col(f"`{c}`").cast("double") for c in cols]
+    values = df.select(*[F.when(~F.isnan(v), v).alias(n) for n, v in zip(names, numbers)])
+    if approx:
+        row = values.agg(*[F.percentile_approx(n, probs, accuracy) for n in names]).first()
+        out = [(c, p, q[i] if q else None) for c, q in zip(cols, row) for i, p in enumerate(probs)]
+        return local_rows(df.sparkSession, out, LONG_SCHEMA)
+
+    values = values.persist()
     try:
-        return _quantiles(spark, long, cols, probs, method, approx, accuracy)
+        near = _around(probs, accuracy)
+        row = values.agg(*[F.count(n) for n in names], *[F.percentile_approx(n, near, accuracy) for n in names]).first()
+        sizes = dict(zip(names, row))
+        cuts = {n: set(row[len(names) + i] or []) for i, n in enumerate(names)}
+        places = {(n, p): _ranks(p, sizes[n], method) for n in names if sizes[n] for p in probs}
+        wanted = {n: {k for p in probs for k in places[n, p][:2]} for n in names if sizes[n]}
+        at = order_statistics(values, wanted, cuts, sizes, accuracy)
     finally:
-        long.unpersist()
+        values.unpersist()
 
+    def value(name: str, p: float) -> float | None:
+        if not sizes[name]:
+            return None
+        first, second, weight = places[name, p]
+        low, high = at[name, first], at[name, second]
+        return low + (high - low) * weight if weight else low
 
-def _quantiles(spark: SparkSession, long: DataFrame, cols: Sequence[str], probs: list[float], method: str,
-               approx: bool, accuracy: int) -> DataFrame:
-    """The passes over the persisted (column_name, v) table; returns literal rows."""
-    if approx:
-        sketch = long.groupBy("column_name").agg(
-            F.percentile_approx("v", probs, accuracy).alias("q")
-        )
-        rows = {r["column_name"]: r["q"] for r in sketch.collect()}
-        out = [(c, p, (rows.get(c) or [None] * len(probs))[i]) for c in cols for i, p in enumerate(probs)]
-        return local_rows(spark, out, LONG_SCHEMA)
-
-    delta = 4.0 / accuracy
-    grid = sorted({min(max(p + s * delta, 0.0), 1.0) for p in probs for s in (-1, 1)})
-    stats = long.groupBy("column_name").agg(
-        F.count("v").alias("n"), F.percentile_approx("v", grid, accuracy).alias("q")
-    ).collect()
-    by_col = {r["column_name"]: r for r in stats}
-
-    targets = []  # (column, p, rank_lo, rank_hi, weight, lo_bound, hi_bound)
-    for c in cols:
-        r = by_col.get(c)
-        if r is None or r["n"] == 0:
-            continue
-        n, q = r["n"], dict(zip(grid, r["q"]))
-        for p in probs:
-            k1, k2, w = _ranks(p, n, method)
-            lo = q[min(max(p - delta, 0.0), 1.0)]
-            hi = q[min(max(p + delta, 0.0), 1.0)]
-            targets.append([c, p, k1, k2, w, lo, hi])
-
-    def counts(tgts):
-        exprs = []
-        for i, (c, _p, _k1, _k2, _w, lo, hi) in enumerate(tgts):
-            in_col = F.col("column_name") == F.lit(c)
-            below = in_col if lo is None else in_col & (F.col("v") < F.lit(lo))
-            band = in_col
-            if lo is not None:
-                band = band & (F.col("v") >= F.lit(lo))
-            if hi is not None:
-                band = band & (F.col("v") <= F.lit(hi))
-            exprs += [F.count_if(below).alias(f"b{i}"), F.count_if(band).alias(f"m{i}")]
-        row = long.agg(*exprs).collect()[0] if exprs else None
-        return [(row[f"b{i}"] if t[5] is not None else 0, row[f"m{i}"]) for i, t in enumerate(tgts)]
-
-    if targets:
-        got = counts(targets)
-        retry = False
-        for t, (below, band) in zip(targets, got):
-            if t[2] <= below:
-                t[5], retry = None, True
-            if t[3] > below + band:
-                t[6], retry = None, True
-        if retry:
-            got = counts(targets)
-    else:
-        got = []
-
-    result_rows = [(c, p, None) for c in cols if by_col.get(c) is None or by_col[c]["n"] == 0 for p in probs]
-    if not targets:
-        return local_rows(spark, result_rows, LONG_SCHEMA)
-
-    tdf = local_rows(spark, 
-        [
-            (c, p, k1, k2, w, lo, hi, below)
-            for (c, p, k1, k2, w, lo, hi), (below, _band) in zip(targets, got)
-        ],
-        "column_name string, p double, k1 long, k2 long, w double, lo double, hi double, below long",
-    )
-    band = long.join(F.broadcast(tdf), "column_name").where(
-        (F.col("lo").isNull() | (F.col("v") >= F.col("lo")))
-        & (F.col("hi").isNull() | (F.col("v") <= F.col("hi")))
-    )
-    per_value = band.groupBy("column_name", "p", "k1", "k2", "w", "below", "v").agg(F.count("*").alias("cnt"))
-    win = Window.partitionBy("column_name", "p").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    cum = per_value.withColumn("cum", F.col("below") + F.sum("cnt").over(win))
-    picked = cum.groupBy("column_name", "p", "w").agg(
-        F.min(F.when(F.col("cum") >= F.col("k1"), F.col("v"))).alias("v1"),
-        F.min(F.when(F.col("cum") >= F.col("k2"), F.col("v"))).alias("v2"),
-    )
-    exact = picked.select(
-        "column_name", "p",
-        (F.col("v1") + (F.col("v2") - F.col("v1")) * F.col("w")).alias("value"),
-    ).collect()
-    return local_rows(spark, [tuple(r) for r in exact] + result_rows, LONG_SCHEMA)
+    return local_rows(df.sparkSession, [(c, p, value(n, p)) for c, n in zip(cols, names) for p in probs], LONG_SCHEMA)
 
 
 def quantile_values(df: DataFrame, col: str, probs: Sequence[float], method: str = "linear",

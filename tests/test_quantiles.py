@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators.quantiles import fill_median, quantile_values, quantiles
 
@@ -69,3 +70,23 @@ def test_histogram_and_density_ignore_nan_and_null(spark):
     assert abs(sum(r["density"] * 0.5 for r in hist) - 1.0) < 1e-12
     dens = kernel_density(df, "v", 5).collect()
     assert len(dens) == 5 and all(r["density"] > 0 for r in dens)
+
+
+def test_coarse_sketches_narrow_until_every_rank_is_met(spark):
+    """Many rounds, many equal values, and infinities at both ends."""
+    rng = np.random.default_rng(4)
+    values = [*rng.normal(size=700), *[0.25] * 900, float("inf"), float("-inf"), -0.0, 0.0]
+    other = [float(v) for v in rng.integers(0, 3, len(values))]
+    df = spark.createDataFrame([(float(v), w) for v, w in zip(values, other)], "v double, w double").repartition(5)
+    got = {(r["column_name"], r["p"]): r["value"]
+           for r in quantiles(df, ["v", "w"], PROBS, method="disc", accuracy=20).collect()}
+    assert got == {(c, p): _disc(vs, p) for c, vs in (("v", values), ("w", other)) for p in PROBS}
+
+
+def test_exact_quantiles_sort_nothing(spark):
+    """The passes over the column are aggregations; their result is a handful of literals."""
+    df = spark.range(50000).select((F.col("id") * 7919 % 50021).cast("double").alias("v"))
+    out = quantiles(df, ["v"], [0.5])
+    assert "Window" not in out._jdf.queryExecution().optimizedPlan().toString()
+    want = float(np.quantile(np.arange(50000, dtype=np.int64) * 7919 % 50021, 0.5))
+    assert out.first()["value"] == want
