@@ -10,12 +10,13 @@ scaler is fitted on training rows only.
 
 from __future__ import annotations
 
+import functools
 import logging
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -302,6 +303,61 @@ def census_logistic_auc(spark: SparkSession, data_dir: str) -> DataFrame:
         table.unpersist()
 
 
+# ---------------------------------------------------------------- scoring
+
+#: Persons are dealt into this many parts; each part is scored by a model trained on the others.
+SCORING_PARTS = 3
+
+
+def scoring_model() -> Pipeline:
+    """Logistic regression over one indicator per category and the numeric columns of ``scoring_rows``.
+
+    Unlike a forest, which draws rows by their position, it gives the same model in any order of the rows.
+    """
+    indexer = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_code" for c in CATEGORICAL], handleInvalid="keep")
+    one_hot = OneHotEncoder(inputCols=[f"{c}_code" for c in CATEGORICAL], outputCols=[f"{c}_is" for c in CATEGORICAL])
+    numbers = [name for c in NUMERIC for name in (c, f"{c}_missing")]
+    assembler = VectorAssembler(inputCols=[*[f"{c}_is" for c in CATEGORICAL], *numbers], outputCol="features")
+    return Pipeline(stages=[indexer, one_hot, assembler, LogisticRegression(regParam=1e-3, maxIter=50, family="binomial")])
+
+
+def scoring_rows(census: DataFrame) -> DataFrame:
+    """Every person with part, label and features; a missing feature is a category of its own, or 0 with a mark."""
+    numbers = []
+    for c in NUMERIC:
+        value = F.signum(c) * F.log1p(F.abs(c)) if c.startswith("capital") else F.col(c)  # few gains, but large ones
+        numbers += [F.coalesce(value.cast("double"), F.lit(0.0)).alias(c), F.col(c).isNull().cast("double").alias(f"{c}_missing")]
+    return census.select("person_id", "income", (hash_bucket([F.col("person_id"), F.lit("part")], SEED) % SCORING_PARTS).alias("part"),
+                         binary_label("income", POSITIVE).cast("double").alias("label"),
+                         *[F.coalesce(c, F.lit("(missing)")).alias(c) for c in CATEGORICAL], *numbers)
+
+
+def run_income_scoring(spark: SparkSession, census: DataFrame, out_dir: str) -> DataFrame:
+    """Score every person by a model trained without them; store the models and the scores below ``out_dir``.
+
+    Persons without income are scored but train nothing.  Where no other part has a known income, the chance is 0.5.
+    """
+    write_table(scoring_rows(census), f"{out_dir}/rows")
+    rows = spark.read.parquet(f"{out_dir}/rows")
+    scored = []
+    for part in range(SCORING_PARTS):
+        others, own = rows.where((F.col("part") != part) & F.col("income").isNotNull()), rows.where(F.col("part") == part)
+        if others.isEmpty():
+            scored.append(own.select("person_id", "income", F.lit(0.5).alias("probability")))
+            continue
+        scoring_model().fit(others).write().save(f"{out_dir}/model-{part}")
+        model = PipelineModel.load(f"{out_dir}/model-{part}")
+        scored.append(model.transform(own).select("person_id", "income", vector_to_array("probability")[1].alias("probability")))
+    scores = functools.reduce(DataFrame.unionByName, scored)
+    write_table(scores.withColumn("prediction", (F.col("probability") > 0.5).cast("int")), f"{out_dir}/scores")
+    return spark.read.parquet(f"{out_dir}/scores")
+
+
+def census_income_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every person's chance of a high income, from saved models that never saw that person's income."""
+    return run_income_scoring(spark, _census(spark, data_dir), run_dir(spark, "census_income_scoring"))
+
+
 # DuckDB SQL over the same tables stating what each query returns; the tests compare each job with it.
 _ALL_COLUMNS = ("person_id", "age", "workclass", "fnlwgt", "education", "education_num", "marital_status",
                 "occupation", "relationship", "race", "sex", "capital_gain", "capital_loss", "hours_per_week",

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from quarry.context import local_rows, run_dir
 from quarry.functions.scalar import parse_date, parse_plain_decimal, round_half_even
 from quarry.operators.features import hash_split, min_max_by
+from quarry.operators.regression import fit_over, fitted
 from quarry.sources.files import write_table
 from quarry.sources.raw_text import csv_records
 from quarry.sources.tables import read_table, table_path
@@ -335,8 +336,6 @@ def inventory_forecast_from_export(spark: SparkSession, data_dir: str) -> DataFr
 
 LOOK_BACK = 3
 LEAST_CASES = 8
-#: The determinant of the features' correlations above which a fit counts as unique; it is 1 for unrelated features.
-UNIQUE = 1e-9
 
 
 def next_month(flows: DataFrame) -> DataFrame:
@@ -353,32 +352,12 @@ def next_month(flows: DataFrame) -> DataFrame:
                                         F.lag("split", LOOK_BACK).over(by_month).alias("first_split"))
     case = F.when(F.col("first_split") == F.col("split"), F.col("split"))
 
-    def trained(column: F.Column) -> F.Column:
-        return F.when(F.col("case") == "train", column)
-
     y = F.col("quantity")
-    stats = {f"m{i}": F.avg(trained(x[i])) for i in rows} | {f"c{i}": F.covar_pop(trained(x[i]), trained(y)) for i in rows}
-    stats |= {f"c{i}{j}": F.covar_pop(trained(x[i]), trained(x[j])) for i in rows for j in rows if i <= j}
-    stats |= {"my": F.avg(trained(y)), "n": F.count(trained(y)), "mean": F.avg(y)}
-    cases = cases.withColumn("case", case).select("*", *[value.over(series).alias(name) for name, value in stats.items()])
-
-    # Cramer's rule on correlations: scaled features keep the determinant comparable between series.
-    size = [F.sqrt(f"c{i}{i}") for i in rows]
-    r = [[F.col(f"c{min(i, j)}{max(i, j)}") / (size[i] * size[j]) for j in rows] for i in rows]
-    to_label = [F.col(f"c{i}") / size[i] for i in rows]
-
-    def determinant(m: list[list[F.Column]]) -> F.Column:
-        return (m[0][0] * (m[1][1] * m[2][2] - m[1][2] * m[2][1]) - m[0][1] * (m[1][0] * m[2][2] - m[1][2] * m[2][0])
-                + m[0][2] * (m[1][0] * m[2][1] - m[1][1] * m[2][0]))
-
-    varied = (F.col("c00") > 0) & (F.col("c11") > 0) & (F.col("c22") > 0)
-    cases = cases.withColumn("det", F.when(varied & (F.col("n") >= LEAST_CASES), determinant(r)))
-    slopes = [determinant([[to_label[i] if j == k else r[i][j] for j in rows] for i in rows]) / F.col("det") / size[k] for k in rows]
-    cases = cases.select("*", *[F.when(F.col("det") > UNIQUE, slope).alias(f"b{k}") for k, slope in enumerate(slopes)])
+    cases = cases.select("*", case.alias("case"), F.avg(y).over(series).alias("mean"))
+    cases = fit_over(cases, [f"x{i}" for i in rows], "quantity", series, F.col("case") == "train", least_cases=LEAST_CASES)
 
     def predicted(features: list[F.Column]) -> F.Column:
-        fitted = F.col("my") + sum((F.col(f"b{k}") * (features[k] - F.col(f"m{k}")) for k in rows), F.lit(0.0))
-        return F.coalesce(fitted, F.col("my"), F.col("mean"))
+        return F.coalesce(fitted(features), F.col("my"), F.col("mean"))
 
     cases = cases.select("*", F.when(F.col("case") == "test", F.pow(y - predicted(x), 2)).alias("error"),
                          predicted([x[1], x[2], y]).alias("next"))
@@ -392,6 +371,47 @@ def inventory_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return next_month(_flows(spark, data_dir))
 
 
+FORECASTERS = ("last", "one", "three")
+#: Errors closer than this, relative to the lowest, count as equal.
+EQUAL = 1e-9
+
+
+def model_choice(flows: DataFrame) -> DataFrame:
+    """Per series: how three forecasters did on its test rows, the best of them, and its forecast for the next row.
+
+    'last' repeats the previous quantity; 'one' and 'three' are least squares fits on the previous one and
+    three quantities.  Every row is forecast from the rows before it only, by fits over a growing window.
+    With fewer than 8 cases, or no unique fit, the previous quantity is repeated.  Equal errors, and series
+    without test rows, go to the forecaster named first.
+    """
+    split = ordered_split(flows)
+    after = split.groupBy(*SERIES).agg(F.add_months(F.max("month"), 1).alias("month")).withColumn("split", F.lit("next"))
+    in_order, past = _series(), _series().rowsBetween(Window.unboundedPreceding, -1)
+    lags = [F.lag("quantity", LOOK_BACK - i).over(in_order).alias(f"x{i}") for i in range(LOOK_BACK)]
+    rows = split.unionByName(after, allowMissingColumns=True).select("*", *lags)
+    rows = fit_over(rows, ["x2"], "quantity", past, F.col("x2").isNotNull(), "one_", LEAST_CASES)
+    rows = fit_over(rows, ["x0", "x1", "x2"], "quantity", past, F.col("x0").isNotNull(), "three_", LEAST_CASES)
+    x = [F.col(f"x{i}") for i in range(LOOK_BACK)]
+    forecasts = {"last": x[2], "one": F.coalesce(fitted(x[2:], "one_"), x[2]), "three": F.coalesce(fitted(x, "three_"), x[2])}
+    rows = rows.select(*SERIES, "split", "quantity", *[f.alias(name) for name, f in forecasts.items()])
+
+    tested = (F.col("split") == "test") & F.col("last").isNotNull()
+    found = rows.groupBy(*SERIES).agg(
+        F.count_if(tested).alias("tested"),
+        *[F.avg(F.when(tested, F.abs(F.col(f) - F.col("quantity")))).alias(f"mae_{f}") for f in FORECASTERS],
+        *[F.max(F.when(F.col("split") == "next", F.col(f))).alias(f"next_{f}") for f in FORECASTERS])
+    bound = F.least(*[F.col(f"mae_{f}") for f in FORECASTERS]) * (1 + EQUAL)
+    best = F.coalesce(*[F.when(F.col(f"mae_{f}") <= bound, F.lit(f)) for f in FORECASTERS], F.lit(FORECASTERS[0]))
+    found = found.withColumn("best", best)
+    forecast = F.coalesce(*[F.when(F.col("best") == f, F.col(f"next_{f}")) for f in FORECASTERS])
+    return found.select(*SERIES, "tested", *[f"mae_{f}" for f in FORECASTERS], "best", forecast.alias("forecast"))
+
+
+def inventory_model_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecaster that would have served each product best so far, and what it expects next."""
+    return model_choice(_flows(spark, data_dir))
+
+
 def first_movements(movements: DataFrame, n: int = 10) -> DataFrame:
     """The n earliest movements by parsed creation time, ties by movement_id."""
     ts = F.try_to_timestamp(F.trim(F.col("created_at")), F.lit("yyyy-MM-dd HH:mm:ss"))

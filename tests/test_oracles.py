@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import census, cycling, funds, inventory, listings, temperatures, trips
+from quarry.plans import census, cycling, fund_reviews, funds, inventory, listings, temperatures, trips
 from tests.oracle import assert_matches
 
 PAIRS = [
@@ -42,6 +42,7 @@ PAIRS = [
     (funds.holdings_local_currency, funds.HOLDINGS_LOCAL_CURRENCY_SQL),
     (funds.fund_panel, funds.FUND_PANEL_SQL),
     (funds.fund_time_split, funds.FUND_TIME_SPLIT_SQL),
+    (fund_reviews.fund_portfolio_report, fund_reviews.FUND_PORTFOLIO_REPORT_SQL),
     (census.census_load, census.CENSUS_LOAD_SQL),
     (census.census_null_counts, census.CENSUS_NULL_COUNTS_SQL),
     (census.census_numeric_profile, census.CENSUS_NUMERIC_PROFILE_SQL),
