@@ -37,6 +37,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def stored_copy(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared folder and read it back, so that later passes don't compute it again."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def within_rows(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most one row more."""
     return df.limit(max_rows + 1).count() <= max_rows

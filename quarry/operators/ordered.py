@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.context import stored_copy
+
 ROWS_PER_RANGE = 200_000
 
 
@@ -28,6 +30,7 @@ def before_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
     from pyspark.sql import Window
 
     rows_per_range = rows_per_range or ROWS_PER_RANGE
+    df = stored_copy(df, "ordered")  # four passes follow
     n = df.count()
     ranges = max(1, -(-n // rows_per_range))
     if ranges > 1:

@@ -11,10 +11,10 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.context import local_rows, within_rows
+from quarry.context import local_rows, stored_copy
 from quarry.operators.quantiles import quantiles
 
 
@@ -246,41 +246,29 @@ def joint_counts(df: DataFrame, pairs: Mapping[str, tuple[Column, Column]]) -> D
     Axes are given as Columns (a bin index or a category); they are compared
     as text and a NULL is its own value.
     """
-    branches = [
-        df.select(F.lit(name).alias("pair"), x.cast("string").alias("x"), y.cast("string").alias("y"))
-        for name, (x, y) in pairs.items()
-    ]
-    long = branches[0]
-    for b in branches[1:]:
-        long = long.unionByName(b)
-    return long.groupBy("pair", "x", "y").agg(F.count("*").alias("cnt"))
-
-
-WINDOW_RANK_ROWS = 1_000_000
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("pair"), x.cast("string").alias("x"), y.cast("string").alias("y")) for name, (x, y) in pairs.items()
+    ])).alias("cell")
+    return df.select(cells).groupBy("cell.pair", "cell.x", "cell.y").agg(F.count("*").alias("cnt"))
 
 
 def rank_by_frequency(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """(column_name, value, idx): 0.0 for each column's most frequent value, ties by text.
 
-    NULL gets no index.  Per-value counts are aggregated map-side.  While
-    the table of distinct values is small it is numbered with one window
-    per column; a larger one is numbered by ``ordered_positions``, a
-    distributed sort, so no task ever holds a whole column's domain.
+    NULL gets no index.  Per-value counts are aggregated map-side and numbered
+    by ``ordered_positions``, a distributed sort, so no task ever holds a whole
+    column's domain.  The codes are stored, so joining them to several columns
+    does not count the values again.
     """
     counts = (
         _stack_text(df, cols).where(F.col("value").isNotNull())
         .groupBy("column_name", "value").agg(F.count("*").alias("cnt"))
     )
-    if within_rows(counts, WINDOW_RANK_ROWS):
-        w = Window.partitionBy("column_name").orderBy(F.col("cnt").desc(), F.col("value").asc())
-        return counts.select(
-            "column_name", "value", (F.row_number().over(w) - 1).cast("double").alias("idx")
-        )
     pos = ordered_positions(counts, [F.col("column_name").asc(), F.col("cnt").desc(), F.col("value").asc()])
     first = pos.groupBy("column_name").agg(F.min("__pos").alias("__first"))
-    return pos.join(first, "column_name").select(
-        "column_name", "value", (F.col("__pos") - F.col("__first")).cast("double").alias("idx")
-    )
+    codes = pos.join(first, "column_name").select(
+        "column_name", "value", (F.col("__pos") - F.col("__first")).cast("double").alias("idx"))
+    return stored_copy(codes, "codes")
 
 
 def ordered_positions(df: DataFrame, order: Sequence[Column]) -> DataFrame:

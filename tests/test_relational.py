@@ -4,10 +4,13 @@ trip and fund tests pin down)."""
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from quarry.operators.profiling import rank_by_frequency
 from quarry.operators.quantiles import quantile_values
 from quarry.operators.relational import (
     count_by_role, exclude_values, key_set_diff, leader, leader_per_group, left_join_skew_safe,
@@ -158,7 +161,6 @@ def test_local_currency_rate_and_amounts(spark):
 
 def test_frequency_codes_order_ties_by_text(spark):
     df = spark.createDataFrame([("CRC",), ("USD",), ("USD",), ("EUR",), (None,)], "currency string")
-    from quarry.operators.profiling import rank_by_frequency
     got = {r["value"]: r["idx"] for r in rank_by_frequency(df, ["currency"]).collect()}
     assert got == {"USD": 0.0, "CRC": 1.0, "EUR": 2.0}
 
@@ -173,13 +175,14 @@ def test_trip_metrics_always_have_seven_rows(spark):
     assert all(r["value"] is None for r in rows)
 
 
-def test_frequency_codes_by_distributed_sort(spark, monkeypatch):
-    from quarry.operators import profiling
-
-    rng = __import__("random").Random(4)
+def test_frequency_codes_equal_a_plain_ranking(spark):
+    """Made-up text with many equal counts, spread over several partitions."""
+    rng = random.Random(4)
     rows = [(rng.choice("abcdefghij") * rng.randint(1, 3), rng.choice(["x", "y", None])) for _ in range(500)]
     df = spark.createDataFrame(rows, "a string, b string").repartition(5)
-    window = {(r[0], r[1]): r[2] for r in profiling.rank_by_frequency(df, ["a", "b"]).collect()}
-    monkeypatch.setattr(profiling, "WINDOW_RANK_ROWS", 3)
-    spread = {(r[0], r[1]): r[2] for r in profiling.rank_by_frequency(df, ["a", "b"]).collect()}
-    assert spread == window and sorted(v for (c, _), v in window.items() if c == "b") == [0.0, 1.0]
+    expected = {}
+    for i, column in enumerate("ab"):
+        counts = Counter(row[i] for row in rows if row[i] is not None)
+        ranked = sorted(counts, key=lambda v: (-counts[v], v))
+        expected |= {(column, value): float(rank) for rank, value in enumerate(ranked)}
+    assert {(r["column_name"], r["value"]): r["idx"] for r in rank_by_frequency(df, ["a", "b"]).collect()} == expected
