@@ -12,8 +12,8 @@ Counts of unrelated texts are alike, so one tree over a whole corpus would prune
 little.  Documents with too many shingles of their own, which no other document has,
 cannot link and leave first.  Trees are then built over clusters that no link can leave:
 similar sets must share one of their rarest shingles, and documents are clustered by
-these.  A sketch of the shingle counts, of fixed size, tells which are rare; any order
-gives the same links.  Equal sets are compared once, however many documents have them.
+these.  Exact counts tell which are rare, so passages found in many texts tie no clusters
+together, however large the corpus is.  Equal sets are compared once, however many documents have them.
 """
 
 from __future__ import annotations
@@ -38,13 +38,15 @@ U64 = np.uint64
 WORDS = 5
 HASH_BITS = 48  # the upper 16 bits hold the number of the document within its slice
 HASH_MASK = U64((1 << HASH_BITS) - 1)
-CELLS = 1 << 20
 GROUPS = 128  # coordinates of a count vector
 LEAF = 16
 BLOCK = 128  # documents of a cluster that are compared at once, at least
 SPLIT = 4  # a cluster of many documents n is compared in blocks of about SPLIT * sqrt(n)
 GUESTS = 20_000  # sets that visit the blocks of a cluster together
 STRIP_SHINGLES = 4_000_000  # shingles that are counted in one task
+RANKED_SHINGLES = 1_000_000  # the same where the counts are sent back
+PACK_SHINGLES = 1_000_000  # shingles that are dealt together
+PACK_DOCS = 15_000  # and documents; with one more slice of texts, their numbers still fit 16 bits
 BLOCK_SHINGLES = 2_000_000  # and of no more shingles than this, unless one document has more
 
 
@@ -75,30 +77,56 @@ def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield part, *shingle_sets(part["text"])
 
 
-def count_sketch(docs: DataFrame) -> np.ndarray:
-    """How many documents hold the shingles of each hash cell: CELLS numbers, over all documents."""
-    strips = 64
+def packs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Documents in packs of about PACK_SHINGLES shingles: their ids, all their shingles, and the number of the document of each."""
+    ids, hashes, docs, count, size = [], [], [], 0, 0
+    for part, found, first in sets_of(batches):
+        ids.append(part["id"])
+        hashes.append(found)
+        docs.append(np.repeat(np.arange(count, count + len(part)), np.diff(first)))
+        count, size = count + len(part), size + len(found)
+        if size > PACK_SHINGLES or count > PACK_DOCS:
+            if size:
+                yield pa.concat_arrays(ids), np.concatenate(hashes), np.concatenate(docs)
+            ids, hashes, docs, count, size = [], [], [], 0, 0
+    if size:
+        yield pa.concat_arrays(ids), np.concatenate(hashes), np.concatenate(docs)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(CELLS, np.int32)
-        for _, hashes, _ in sets_of(batches):
-            cells += np.bincount((hashes % U64(CELLS)).astype(np.int64), minlength=CELLS).astype(np.int32)
-        yield pa.RecordBatch.from_pydict({"strip": pa.array(range(strips), pa.int32()),
-                                          "cells": [row.tobytes() for row in cells.reshape(strips, -1)]})
 
-    def add(strip: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, number = np.zeros(CELLS // strips, np.int64), None
-        for batch in strip:
-            number = batch["strip"][:1]
-            for cells in batch["cells"]:
-                total += np.frombuffer(cells.as_buffer(), np.int32)
-        yield pa.RecordBatch.from_arrays([number, pa.array([total.tobytes()])], ["strip", "cells"])
+def dealt(pack: int, ids: pa.Array, sizes: np.ndarray, hashes: np.ndarray, docs: np.ndarray, strips: int) -> pa.RecordBatch:
+    """The shingles of a pack by strip: 32 bits of each hash and the steps from document to document.
 
-    rows = docs.drop("id").mapInArrow(count, "strip int, cells binary").groupBy("strip").applyInArrow(add, "strip int, cells binary")
-    found = np.zeros((strips, CELLS // strips), np.int64)
-    for row in rows.collect():
-        found[row["strip"]] = np.frombuffer(row["cells"], np.int64)
-    return found.ravel()
+    The first strip also takes the ids and a number per document, ``sizes``, along.
+    """
+    strip = (hashes % U64(strips)).astype(np.int64)
+    order = np.argsort(strip * (len(ids) + 1) + docs, kind="stable")
+    cut, docs = (hashes[order] // U64(strips)).astype(np.uint32), docs[order]
+    found, begins = np.unique(strip[order], return_index=True)
+    rows = [(cut[a:b].tobytes(), np.diff(docs[a:b], prepend=0).astype(np.uint16).tobytes()) for a, b in zip(begins, [*begins[1:], len(cut)])]
+    rest = [None] * (len(found) - 1)
+    return pa.RecordBatch.from_arrays([
+        pa.array(np.full(len(found), pack)), pa.array(found), pa.array([ids, *rest], pa.list_(ids.type)),
+        pa.array([sizes.astype(np.int64).tobytes(), *rest], pa.binary()), *(pa.array(c, pa.binary()) for c in zip(*rows)),
+    ], ["pack", "strip", "ids", "sizes", "hashes", "steps"])
+
+
+def joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers of all binary values of a column in a row."""
+    return np.frombuffer(b"".join(v.as_buffer() for v in column if v.is_valid), kind)
+
+
+def strip_counts(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of all shingles in a strip: hash, number of the document in its pack and how often the hash occurs; and where each row begins, with the end added."""
+    hashes, steps = joined(rows["hashes"], np.uint32), joined(rows["steps"], np.uint16)
+    begins = np.concatenate([[0], np.cumsum(np.asarray(pc.binary_length(rows["hashes"]), np.int64) // 4)])
+    docs = np.concatenate([[0], np.cumsum(steps, dtype=np.int64)])
+    docs = (docs[1:] - np.repeat(docs[begins[:-1]], np.diff(begins))).astype(np.uint16)
+    keys = np.sort(hashes.astype(U64) << U64(32) | np.arange(len(hashes), dtype=U64))
+    new = np.flatnonzero(np.concatenate([[True], keys[1:] >> U64(32) != keys[:-1] >> U64(32)]))
+    lengths = np.diff(new, append=len(keys))
+    times = np.empty(len(keys), np.uint16)
+    times[(keys & U64(0xFFFFFFFF)).astype(np.int64)] = np.repeat(np.minimum(lengths, 65_535).astype(np.uint16), lengths)
+    return hashes, docs, times, begins
 
 
 def set_digests(docs: DataFrame) -> DataFrame:
@@ -113,74 +141,84 @@ def set_digests(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(describe, f"id {docs.schema['id'].dataType.simpleString()}, n long, one long, two long")
 
 
-def lone_shingles(docs: DataFrame, shingles: int) -> DataFrame:
-    """``id`` and ``lone``: how many shingles of a document no other document has; documents without any are left out.
+def shared_shingles(docs: DataFrame, shingles: int) -> DataFrame:
+    """``id`` and ``shared``: how many shingles of a document some other document has too; documents without any are left out.
 
     ``shingles`` is their total, which sets the number of strips that the hashes are dealt
-    into.  A shingle that several texts of a slice share is passed on once, without an owner.  The
-    counts of a strip go back slice by slice and are summed there, not document by document.
+    into.  A shingle that several texts of a pack share is passed on once, without an owner, and
+    only shared shingles are sent back, so what is moved stays in proportion to the texts.
     Hashes are cut to 32 bits, so a few lone shingles pass for shared ones, never the reverse.
     """
-    kind, strips = docs.schema["id"].dataType.simpleString(), U64(shingles // STRIP_SHINGLES + 1)
+    kind, strips = docs.schema["id"].dataType.simpleString(), shingles // STRIP_SHINGLES + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 32
-        for number, (part, hashes, first) in enumerate(sets_of(batches)):
-            hashes, at, times = np.unique(hashes, return_index=True, return_counts=True)
-            owner = np.where(times > 1, len(part), np.repeat(np.arange(len(part)), np.diff(first))[at])
-            place = (hashes % strips).astype(np.int64) * (len(part) + 1) + owner
-            order = np.argsort(place, kind="stable")
-            runs, lengths = np.unique(place, return_counts=True)
-            strip, begins = np.unique(runs // (len(part) + 1), return_index=True)
-            begins = np.append(begins, len(runs))
-            ends = np.concatenate([[0], np.cumsum(lengths)])[begins]
-            cut = (hashes[order] // strips).astype(np.uint32)
-            owner = runs % (len(part) + 1)
-            offsets = pa.array(begins, pa.int32())
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(len(strip), task + number)), pa.array(strip), pa.ListArray.from_arrays(offsets, part["id"].take(pa.array(owner, mask=owner == len(part)))),
-                pa.ListArray.from_arrays(offsets, pa.array(lengths, pa.int32())),
-                pa.array([cut[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
-            ], ["slice", "strip", "ids", "lengths", "hashes"])
+        for number, (ids, hashes, owner) in enumerate(packs(batches)):
+            order = np.argsort(hashes, kind="stable")
+            hashes, owner = hashes[order], owner[order]
+            new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+            several = ~new
+            several[:-1] |= ~new[1:]
+            sizes = np.bincount(owner[several], minlength=len(ids))
+            yield dealt(task + number, ids, sizes, hashes[new], np.where(several, len(ids), owner)[new], strips)
 
     def count(strip: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(strip)
-        hashes = np.frombuffer(b"".join(h.as_buffer() for h in rows["hashes"].combine_chunks()), np.uint32)
-        ids, lengths = (rows[c].combine_chunks().flatten() for c in ("ids", "lengths"))
-        keys = np.sort(hashes.astype(U64) << U64(32) | np.repeat(np.arange(len(ids), dtype=U64), np.asarray(lengths)))
-        differs = np.concatenate([[True], keys[1:] >> U64(32) != keys[:-1] >> U64(32), [True]])
-        lone = np.bincount((keys[differs[1:] & differs[:-1]] & U64(0xFFFFFFFF)).astype(np.int64), minlength=len(ids))
-        offsets = rows["ids"].combine_chunks().offsets
-        yield pa.RecordBatch.from_arrays([rows["slice"].combine_chunks(), pa.ListArray.from_arrays(offsets, ids),
-                                          pa.ListArray.from_arrays(offsets, pa.array(lone, pa.int64()))], ["slice", "ids", "lone"])
-
-    def add(strips: pa.Table) -> pa.Table:
-        found = pa.table([strips[c].combine_chunks().flatten() for c in ("ids", "lone")], ["id", "lone"])
-        found = found.filter(pc.and_(pc.is_valid(found["id"]), pc.greater(found["lone"], 0)))
-        return found.group_by("id").aggregate([("lone", "sum")]).rename_columns(["id", "lone"])
-
-    dealt = docs.mapInArrow(deal, f"slice long, strip long, ids array<{kind}>, lengths array<int>, hashes binary")
-    counted = dealt.groupBy("strip").applyInArrow(count, f"slice long, ids array<{kind}>, lone array<long>")
-    return counted.groupBy("slice").applyInArrow(add, f"id {kind}, lone long").groupBy("id").agg(F.sum("lone").alias("lone"))
-
-
-def rare_shingles(docs: DataFrame, least: Fraction) -> DataFrame:
-    """Per document: id, n (its shingles) and the rare shingles of which a similar set must share one."""
-    _, rank = np.unique(count_sketch(docs), return_inverse=True)
-    ranks = docs.sparkSession.sparkContext.broadcast(np.minimum(rank, 65_535).astype(np.uint16))
+        _, owner, times, begins = strip_counts(rows)
+        found = [owner[a:b][times[a:b] > 1].tobytes() for a, b in zip(begins[:-1], begins[1:])]
+        yield from rows.select(["pack", "ids", "sizes"]).append_column("docs", pa.array(found, pa.binary())).combine_chunks().to_batches()
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, hashes, first in sets_of(batches):
-            n = np.diff(first)
-            doc = np.repeat(np.arange(len(n), dtype=U64), n)
-            rank = ranks.value[(hashes % U64(CELLS)).astype(np.int64)].astype(U64)
-            order = np.argsort(doc << U64(HASH_BITS) | rank << U64(32) | hashes >> U64(16), kind="stable")
-            kept = np.where(n > 0, n - -(-n * least.numerator // least.denominator) + 1, 0)
-            rare = hashes[order[spread(first[:-1], kept)]].view(np.int64)
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(kept)]), pa.int32()), pa.array(rare))
-            yield pa.RecordBatch.from_arrays([part["id"], pa.array(n, pa.int64()), lists], ["id", "n", "rare"])
+    def add(rows: pa.Table) -> pa.Table:
+        ids = rows["ids"].combine_chunks().flatten()
+        shared = joined(rows["sizes"], np.int64) + np.bincount(joined(rows["docs"], np.uint16), minlength=len(ids) + 1)[:-1]
+        return pa.table({"id": ids, "shared": pa.array(shared, pa.int64())}).filter(pa.array(shared > 0))
+
+    strip_rows = docs.mapInArrow(deal, f"pack long, strip long, ids array<{kind}>, sizes binary, hashes binary, steps binary")
+    counted = strip_rows.groupBy("strip").applyInArrow(count, f"pack long, ids array<{kind}>, sizes binary, docs binary")
+    return counted.groupBy("pack").applyInArrow(add, f"id {kind}, shared long").groupBy("id").agg(F.max("shared").alias("shared"))
 
-    return docs.mapInArrow(describe, f"id {docs.schema['id'].dataType.simpleString()}, n long, rare array<long>")
+
+def rare_shingles(docs: DataFrame, least: Fraction, shingles: int) -> DataFrame:
+    """Per document: id, n (its shingles) and the rare shingles of which a similar set must share one.
+
+    All shingles are counted, however many there are (``shingles``, at most).  The rarest of a
+    document are those that no other has; they count among its rare ones but are left out, as are
+    documents that have no others.
+    """
+    kind, strips = docs.schema["id"].dataType.simpleString(), shingles // RANKED_SHINGLES + 1
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId() << 32
+        for number, (ids, hashes, owner) in enumerate(packs(batches)):
+            yield dealt(task + number, ids, np.bincount(owner, minlength=len(ids)), hashes, owner, strips)
+
+    def count(strip: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(strip)
+        hashes, owner, times, begins = strip_counts(rows)
+        columns = {"hashes": hashes, "docs": owner, "times": times}
+        kept = [[c[a:b][times[a:b] > 1].tobytes() for a, b in zip(begins[:-1], begins[1:])] for c in columns.values()]
+        rows = rows.select(["pack", "strip", "ids", "sizes"])
+        for name, values in zip(columns, kept):
+            rows = rows.append_column(name, pa.array(values, pa.binary()))
+        yield from rows.combine_chunks().to_batches()
+
+    def choose(rows: pa.Table) -> pa.Table:
+        ids, n = rows["ids"].combine_chunks().flatten(), joined(rows["sizes"], np.int64)
+        doc, times = joined(rows["docs"], np.uint16), joined(rows["times"], np.uint16)
+        strip = np.repeat(rows["strip"].to_numpy(), np.asarray(pc.binary_length(rows["docs"]), np.int64) // 2)
+        shingle = strip << 32 | joined(rows["hashes"], np.uint32)
+        shingle = shingle[np.lexsort((shingle, times, doc))]
+        shared = np.bincount(doc, minlength=len(ids))
+        wanted = n - -(-n * least.numerator // least.denominator) + 1
+        wanted = np.clip(wanted - (n - shared), 0, shared)
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(wanted)]), pa.int32()),
+                                         pa.array(shingle[spread(np.cumsum(shared) - shared, wanted)]))
+        return pa.table({"id": ids, "n": pa.array(n, pa.int64()), "rare": lists}).filter(pa.array(wanted > 0))
+
+    strip_rows = docs.mapInArrow(deal, f"pack long, strip long, ids array<{kind}>, sizes binary, hashes binary, steps binary")
+    counted = strip_rows.groupBy("strip").applyInArrow(
+        count, f"pack long, strip long, ids array<{kind}>, sizes binary, hashes binary, docs binary, times binary")
+    return counted.groupBy("pack").applyInArrow(choose, f"id {kind}, n long, rare array<long>")
 
 
 def cluster_edges(sets: DataFrame, least: Fraction) -> DataFrame:
@@ -237,7 +275,7 @@ def find_clusters(sets: DataFrame, least: Fraction) -> DataFrame:
     return stored(groups.select(F.col("node").alias("id"), F.col("component").alias("cluster")), "clusters")
 
 
-def refined(clusters: DataFrame, docs: DataFrame, least: Fraction) -> DataFrame:
+def refined(clusters: DataFrame, docs: DataFrame, least: Fraction, shingles: int) -> DataFrame:
     """``clusters`` with the large ones divided further.
 
     Shingles that are common only among the sets of large clusters stand out once these
@@ -253,7 +291,7 @@ def refined(clusters: DataFrame, docs: DataFrame, least: Fraction) -> DataFrame:
         before = held
         large = small_side(stored(large.select("cluster"), "large-clusters"))
         rows = docs.join(small_side(clusters.join(large, "cluster", "left_semi").select("id")), "id", "left_semi")
-        again = find_clusters(stored(rare_shingles(rows.select("id", "text"), least), "rare-shingles"), least)
+        again = find_clusters(stored(rare_shingles(rows.select("id", "text"), least, shingles), "rare-shingles"), least)
         clusters = stored(clusters.join(large, "cluster", "left_anti").select("id", "cluster").union(again), "clusters")
 
 
@@ -435,12 +473,13 @@ def group_near_copies(docs: DataFrame, least: float = 0.75, id_col: str = "doc_i
     repeated = stored(described.where("n > 0 and id is not null").groupBy(digest).agg(F.min("id").alias("least_id"), F.count("*").alias("copies"))
                       .where("copies > 1").drop("copies"), "equal-sets")
     named = described.join(small_side(repeated), digest, "left").withColumn("set_id", F.coalesce("least_id", "id"))
-    lone = lone_shingles(rows.where("id is not null"), described.agg(F.sum("n")).first()[0] or 0)
-    shared = (F.col("n") - F.coalesce("lone", F.lit(0))) * share.denominator >= F.col("n") * share.numerator
-    able = stored(named.where("n > 0 and id = set_id").join(lone, "id", "left").where(shared).select("id").distinct(), "sets-with-company")
-    able = stored(rows.join(small_side(able), "id", "left_semi"), "texts-with-company")
-    clusters = find_clusters(stored(rare_shingles(able, share), "rare-shingles"), share)
-    links = verified_links(able, refined(clusters, able, share), share)
+    shared = shared_shingles(rows.where("id is not null"), described.agg(F.sum("n")).first()[0] or 0)
+    enough = F.col("shared") * share.denominator >= F.col("n") * share.numerator
+    able = stored(named.where("n > 0 and id = set_id").join(shared, "id").where(enough).select("id", "n"), "sets-with-company")
+    shingles = able.agg(F.sum("n")).first()[0] or 0
+    able = stored(rows.join(small_side(able.select("id").distinct()), "id", "left_semi"), "texts-with-company")
+    clusters = find_clusters(stored(rare_shingles(able, share, shingles), "rare-shingles"), share)
+    links = verified_links(able, refined(clusters, able, share, shingles), share)
     groups = connected_components(links).withColumnRenamed("node", "set_id")
     return named.select("id", "n", "set_id").join(small_side(stored(groups, "set-groups")), "set_id", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "set_id").alias("component_id"))

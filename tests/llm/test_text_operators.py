@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -72,6 +73,27 @@ def test_near_copies_of_repeated_rows_and_empty_tables(spark):
     assert shingle_join.drop_near_copies(rows.union(rows).union(documents(spark, ["", None]).selectExpr("doc_id + 9 AS doc_id", "text", "n", "cluster"))).count() == 3
 
 
+def test_shingles_are_counted_exactly_over_packs_and_strips(spark, monkeypatch):
+    for name, value in {"STRIP_SHINGLES": 50, "RANKED_SHINGLES": 30, "PACK_SHINGLES": 100}.items():
+        monkeypatch.setattr(shingle_join, name, value)
+    draw = random.Random(3)
+    word = lambda: "".join(draw.choices("abcdefgh", k=4))
+    passage, texts = " ".join(word() for _ in range(12)), [""]
+    for _ in range(15):  # pairs of near copies that all hold one passage
+        own = " ".join(word() for _ in range(40))
+        texts += [f"{own} {passage}", f"{own} {passage} {word()}"]
+    sets = [shingles(t) for t in texts]
+    total = sum(map(len, sets))
+    docs = documents(spark, texts).selectExpr("doc_id AS id", "text").repartition(3)
+    shared = {r["id"]: r["shared"] for r in shingle_join.shared_shingles(docs, total).collect()}
+    assert shared == {i: n for i, s in enumerate(sets) if (n := sum(any(x in t for t in sets if t is not s) for x in s))}
+    least = Fraction(3, 4)
+    rare = shingle_join.rare_shingles(docs, least, total).collect()
+    assert {r["id"]: r["n"] for r in rare} == {i: len(s) for i, s in enumerate(sets) if s}
+    clusters = shingle_join.find_clusters(shingle_join.stored(shingle_join.rare_shingles(docs, least, total), "rare"), least)
+    assert {r["id"]: r["cluster"] for r in clusters.collect()} == {i: i - (i + 1) % 2 for i in range(1, 31)}  # the passage ties no pairs together
+
+
 def test_sets_visit_blocks_in_blocks(spark, monkeypatch):
     for name, value in {"BLOCK": 10, "SPLIT": 1, "GUESTS": 7}.items():
         monkeypatch.setattr(shingle_join, name, value)
