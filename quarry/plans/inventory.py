@@ -12,14 +12,14 @@ windows stay small however many movements a product has.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.context import local_rows, run_dir
 from quarry.functions.scalar import parse_date, parse_plain_decimal, round_half_even
-from quarry.operators.features import hash_split, min_max_by
+from quarry.operators.features import hash_bucket, hash_split, min_max_by
 from quarry.operators.regression import fit_over, fitted
 from quarry.sources.files import write_table
 from quarry.sources.raw_text import csv_records
@@ -30,6 +30,8 @@ SERIES = ["product", "direction"]
 TRAIN_PERCENT = 67
 POOLED_SEED = 13
 POOLED_TRAIN_SHARE = 0.75
+LEAF_ROWS = 10
+FOLDS = 5
 EXACT = "decimal(38,4)"
 
 
@@ -189,20 +191,36 @@ def pooled_rows(flows: DataFrame) -> DataFrame:
     )
 
 
+def with_product_effect(rows: DataFrame) -> DataFrame:
+    """Add ``effect``: the mean label of the product's training rows, drawn towards the mean of all as if by ten more rows.
+
+    Rows are dealt into five folds, and the effect of a row comes from the other folds, so it never holds the row's own label.
+    """
+    label = F.when(F.col("split") == "train", F.col("label"))
+    mean = rows.agg(F.avg(label)).first()[0] or 0.0
+    product, fold = Window.partitionBy("product"), Window.partitionBy("product", "fold")
+    total = F.coalesce(F.sum(label).over(product), F.lit(0.0)) - F.coalesce(F.sum(label).over(fold), F.lit(0.0))
+    count = F.count(label).over(product) - F.count(label).over(fold)
+    folded = rows.withColumn("fold", hash_bucket(["product", "month"], POOLED_SEED, FOLDS))
+    return folded.withColumn("effect", (total + LEAF_ROWS * mean) / (count + LEAF_ROWS)).drop("fold")
+
+
 def pooled_predictions(rows: DataFrame, direction: str) -> DataFrame:
     """Fit one random-forest regressor for a direction and predict all its rows.
 
     The trees grow in parallel in one pass per level, so the fit costs a few
     Spark jobs however many trees it has.  Shallow trees with at least ten
     rows per leaf keep the forest from fitting noise in short monthly series.
+
+    A tree tells products apart by the order of their mean labels: the best division of
+    categories into two groups is always a cut in this order.  So the statistics of
+    a node don't grow with the number of products, as those of an indicator per product do.
     """
-    part = rows.where(F.col("direction") == direction)
-    indexer = StringIndexer(inputCol="product", outputCol="product_code", handleInvalid="keep")
-    onehot = OneHotEncoder(inputCols=["product_code"], outputCols=["product_vec"], dropLast=False)
-    assembler = VectorAssembler(inputCols=["scaled", "product_vec"], outputCol="features")
+    part = with_product_effect(rows.where(F.col("direction") == direction))
+    assembler = VectorAssembler(inputCols=["scaled", "effect"], outputCol="features")
     forest = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=50, maxDepth=4,
-                                   minInstancesPerNode=10, seed=POOLED_SEED)
-    model = Pipeline(stages=[indexer, onehot, assembler, forest]).fit(part.where(F.col("split") == "train"))
+                                   minInstancesPerNode=LEAF_ROWS, seed=POOLED_SEED)
+    model = Pipeline(stages=[assembler, forest]).fit(part.where(F.col("split") == "train"))
     return model.transform(part)
 
 

@@ -115,6 +115,34 @@ def test_pooled_forecaster_beats_the_mean(spark, small_dir):
     rows.unpersist()
 
 
+def _pooled_rows_of(spark, products):
+    """Made-up training rows: eight months of each product, whose label depends on the product."""
+    return spark.range(products * 8).selectExpr(
+        "concat('p', id div 8) AS product", "'in' AS direction", "add_months(DATE'2020-01-01', int(id % 8)) AS month",
+        "(id % 8) / 8D AS scaled", "(id div 8 % 2) * 0.8D + (id % 3) / 10D AS label", "if(id % 4 = 3, 'test', 'train') AS split")
+
+
+def test_pooled_features_do_not_grow_with_the_products(spark):
+    sizes = set()
+    for products in (10, 300):
+        pred = inventory.pooled_predictions(_pooled_rows_of(spark, products), "in").persist()
+        sizes.add(pred.first()["features"].size)
+        error, spread = pred.where("split = 'test'").agg(
+            F.avg(F.pow(F.col("label") - F.col("prediction"), 2)), F.var_pop("label")).first()
+        assert error < 0.5 * spread  # products are still told apart
+        pred.unpersist()
+    assert len(sizes) == 1
+
+
+def test_product_effect_ignores_a_rows_own_label(spark):
+    rows = _pooled_rows_of(spark, 6)
+    own = (F.col("product") == "p3") & (F.col("month") == "2020-02-01")
+    changed = rows.withColumn("label", F.when(own, F.col("label") + 0.5).when(
+        (F.col("product") == "p4") & (F.col("month") == "2020-02-01"), F.col("label") - 0.5).otherwise(F.col("label")))
+    before, after = (inventory.with_product_effect(r).where(own).first()["effect"] for r in (rows, changed))
+    assert math.isclose(before, after)
+
+
 def test_leaderboard_per_series_rows_are_exact(spark, small_dir):
     board = inventory.inventory_model_leaderboard(spark, small_dir).collect()
     con = duck(small_dir)
