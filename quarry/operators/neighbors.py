@@ -10,36 +10,33 @@ nearest rows (ties by listing id) therefore lie among the k nearest by price
 of three searches: the query's own category, the pool of selected
 categories and the pool of unselected categories (a pool may contain the
 query's own category; such rows are at distance ≤ the pool's, so they never
-hide a closer row).  Each search is a sorted-rank lookup: training rows are
-numbered in price order per search key — with one window per key while a
-key fits in a task, else by distributed sorts on a total order — and each
-query gathers the k ranks on either side of its position.  No pair of rows
-is ever enumerated; each query's few candidates are ordered and voted on
-with array functions.
+hide a closer row).
+
+All rows are sorted by price once and cut into ranges of equal size, which
+serve every bag.  To a query, all rows of cheaper ranges lie in the same
+order, and so do all rows of dearer ones: the k nearest of them in each bag and
+category are found once per range and handed to it.  A range with these
+visitors then answers its own queries alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.context import local_rows
-from quarry.operators.profiling import ordered_positions
+from quarry.context import local_rows, small_side, stored_copy
 from quarry.operators.features import hash_bucket
+from quarry.operators.profiling import ordered_positions
 
-KEY = ["fraction", "bag", "kind", "kval"]
 # The price feature's name in the bag plan; the NUL prefix keeps it apart from category text.
 PRICE = "\u0000price"
 
 
-def majority(labels: F.Column) -> F.Column:
-    """The most frequent element of an array of labels, ties to the smallest; NULL when empty."""
-    tallies = F.transform(F.array_distinct(labels), lambda v: F.struct(
-        (-F.size(F.filter(labels, lambda x: x == v))).alias("neg_count"), v.alias("label")))
-    return F.try_element_at(F.array_sort(tallies), F.lit(1))["label"]
-
 
 def bag_plan(rows: DataFrame, fractions: Sequence[float], bags: int, seed: int) -> DataFrame:
     """(fraction, bag, feature, selected) for the price feature and every category.
@@ -62,183 +59,150 @@ def bag_plan(rows: DataFrame, fractions: Sequence[float], bags: int, seed: int)
     return ranked.select("fraction", "bag", "feature", (F.col("__rank") <= keep).cast("int").alias("selected"))
 
 
-ROWS_PER_RANGE = 200_000
-TRAIN_STRUCT = "struct<t_id:bigint,t_price:double,t_cat:string,t_label:int,t_sel:int>"
-CANDIDATE_COLS = ["t_id", "t_price", "t_cat", "t_label", "t_sel"]
-
-
-def _train_struct() -> F.Column:
-    return F.struct(F.col("listing_id").alias("t_id"), F.col("price").alias("t_price"),
-                    F.col("category").alias("t_cat"), F.col("label").alias("t_label"),
-                    F.col("sel").alias("t_sel"))
-
-
-def _within_key_neighbours(train: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """(KEY, q_id, t): the k training rows on each side of every query, for keys small
-    enough for one task.  Two running counts give each query its position in
-    both tie orders; range frames over those counts collect the k training
-    rows on either side, skipping interleaved queries."""
-    both = train.select(*KEY, "sp", "listing_id", F.lit(1).alias("is_train"), _train_struct().alias("t")).unionByName(
-        queries.select(*KEY, "sp", "listing_id", F.lit(0).alias("is_train"),
-                       F.lit(None).cast(TRAIN_STRUCT).alias("t")))
-    upto = (Window.unboundedPreceding, 0)
-    w_r = Window.partitionBy(*KEY).orderBy("sp", "is_train", F.col("listing_id").asc()).rowsBetween(*upto)
-    w_l = Window.partitionBy(*KEY).orderBy("sp", "is_train", F.col("listing_id").desc()).rowsBetween(*upto)
-    counted = both.withColumn("c_right", F.sum("is_train").over(w_r)).withColumn(
-        "c_left", F.sum("is_train").over(w_l))
-    next_k = Window.partitionBy(*KEY).orderBy("c_right").rangeBetween(1, k)
-    prev_k = Window.partitionBy(*KEY).orderBy("c_left").rangeBetween(-(k - 1), 0)
-    train_side = F.when(F.col("is_train") == 1, F.col("t"))
-    gathered = counted.select(
-        *KEY, "is_train", F.col("listing_id").alias("q_id"),
-        F.collect_list(train_side).over(next_k).alias("right"),
-        F.collect_list(train_side).over(prev_k).alias("left"),
-    ).where(F.col("is_train") == 0)
-    return gathered.select(*KEY, "q_id", F.explode(F.array_union("right", "left")).alias("t"))
-
-
-def sorted_neighbours(train: DataFrame, queries: DataFrame, k: int, max_key_rows: int, max_keys: int,
-                      rows_per_range: int | None = None) -> DataFrame:
-    """(fraction, bag, q_id, candidate fields): the k nearest training rows of every
-    query by (|sp_q − sp_t|, id) within the same search key, taken from each side.
-
-    Keys whose price is not selected (sp = 0 throughout) need only their k
-    smallest ids: a partial top-k per key, broadcast to the queries when the
-    (keys × k) table is small.  ``max_key_rows`` bounds the training rows of
-    any key and ``max_keys`` the number of keys.  When every key fits in one
-    task, a single window per key collects the neighbours with range frames.
-    Otherwise training rows are numbered in key order by distributed sorts on
-    total orders (price, then id; ascending and descending id), a query's
-    position is the count of cheaper training rows (its place in the merged
-    order minus its place among queries), and candidates are fetched by
-    equi-joins on (key, rank).  No task holds a whole key, even when many
-    rows share one price.
-    """
-    rows_per_range = rows_per_range or ROWS_PER_RANGE
-    by_id_train = train.where(F.col("s_p") == 0)
-    by_id_query = queries.where(F.col("s_p") == 0)
-    w_first = Window.partitionBy(*KEY).orderBy(F.col("listing_id").asc())
-    firsts = by_id_train.withColumn("__rn", F.row_number().over(w_first)).where(F.col("__rn") <= k).select(
-        *KEY, _train_struct().alias("t"))
-    firsts = F.broadcast(firsts) if max_keys * k <= 2_000_000 else firsts
-    from_ids = by_id_query.select(*KEY, F.col("listing_id").alias("q_id")).join(firsts, KEY)
-
-    priced_train = train.where(F.col("s_p") != 0)
-    priced_query = queries.where(F.col("s_p") != 0)
-    top = max_key_rows
-    if top > rows_per_range:
-        top = priced_train.groupBy(*KEY).agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] or 0
-    if top <= rows_per_range:
-        near = _within_key_neighbours(priced_train, priced_query, k)
-        found = from_ids.select(*KEY, "q_id", "t").unionByName(near)
-        return found.select("fraction", "bag", "q_id", *[F.col(f"t.{c}").alias(c) for c in CANDIDATE_COLS])
-    # Keys too large for one task: number rows with distributed sorts on total orders
-    # (ties broken by id), so even rows sharing one price are spread over many tasks.
-    def key_positions(df: DataFrame, order: list) -> DataFrame:
-        pos = ordered_positions(df, [*[F.col(c).asc() for c in KEY], *order])
-        first = pos.groupBy(*KEY).agg(F.min("__pos").alias("__first"))
-        return pos.join(first, KEY).withColumn("__rank", F.col("__pos") - F.col("__first") + 1).drop(
-            "__pos", "__first")
-
-    tr = priced_train.select(*KEY, "sp", "listing_id", _train_struct().alias("t"))
-    by_asc = key_positions(tr, [F.col("sp").asc(), F.col("listing_id").asc()]).select(
-        *KEY, "t", F.col("__rank").alias("r_asc"))
-    by_left = key_positions(tr, [F.col("sp").asc(), F.col("listing_id").desc()]).select(
-        *KEY, "t", F.col("__rank").alias("r_left"))
-    both = tr.select(*KEY, "sp", "listing_id", F.lit(1).alias("is_train")).unionByName(
-        priced_query.select(*KEY, "sp", "listing_id", F.lit(0).alias("is_train")))
-    in_union = key_positions(both, [F.col("sp").asc(), F.col("is_train").asc(), F.col("listing_id").asc()]).where(
-        F.col("is_train") == 0).select(*KEY, "listing_id", F.col("__rank").alias("__u"))
-    among_queries = key_positions(priced_query.select(*KEY, "sp", "listing_id"),
-                                  [F.col("sp").asc(), F.col("listing_id").asc()]).select(
-        *KEY, "listing_id", F.col("__rank").alias("__q"))
-    positions = in_union.join(among_queries, [*KEY, "listing_id"]).select(
-        *KEY, F.col("listing_id").alias("q_id"), (F.col("__u") - F.col("__q")).alias("n_lt"),
-        F.explode(F.sequence(F.lit(1), F.lit(k))).alias("j"),
-    )
-    ranked_right, ranked_left = by_asc, by_left
-    right = positions.select(*KEY, "q_id", (F.col("n_lt") + F.col("j")).alias("r_asc")).join(
-        ranked_right, [*KEY, "r_asc"])
-    left = positions.select(*KEY, "q_id", (F.col("n_lt") + 1 - F.col("j")).alias("r_left")).where(
-        F.col("r_left") >= 1).join(ranked_left, [*KEY, "r_left"])
-    found = (
-        from_ids.select("fraction", "bag", "q_id", "t")
-        .unionByName(right.select("fraction", "bag", "q_id", "t"))
-        .unionByName(left.select("fraction", "bag", "q_id", "t"))
-    )
-    return found.select("fraction", "bag", "q_id", *[F.col(f"t.{c}").alias(c) for c in CANDIDATE_COLS])
+ROWS_PER_RANGE = 50_000
+VISITORS = "bag int, category string, selected boolean, listing_id long, price double, label int"
+VISITOR_COLUMNS = [field.split()[0] for field in VISITORS.split(", ")]
+
+
+def first_of_runs(keys: np.ndarray, k: int) -> np.ndarray:
+    """Flags the first ``k`` of each run of equal keys."""
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+    return np.arange(len(keys)) - np.repeat(starts, np.diff(starts, append=len(keys))) < k
+
+
+def flags(column: pa.ChunkedArray, bags: int) -> np.ndarray:
+    """A column of equally long boolean arrays as a matrix."""
+    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(bool).reshape(-1, bags)
+
+
+def outermost(rows: pa.Table, priced: np.ndarray, k: int) -> pa.Table:
+    """Of the training rows of a range: the k nearest of each bag and category to all dearer rows, and to all cheaper ones."""
+    rows = rows.filter(pc.equal(rows["split"], "train"))
+    drawn, selected = flags(rows["drawn"], len(priced)), flags(rows["selected"], len(priced))
+    ids, price = rows["listing_id"].to_numpy(), rows["price"].to_numpy()
+    _, category = np.unique(rows["category"].to_numpy().astype(str), return_inverse=True)
+    found = []
+    for cheaper in (True, False):
+        by_price, by_id = np.lexsort((ids, -price if cheaper else price, category)), np.lexsort((ids, category))
+        for bag, has_price in enumerate(priced):
+            order = by_price if has_price else by_id
+            order = order[drawn[order, bag]]
+            at = order[first_of_runs(category[order], k)]
+            found.append(rows.select(["range", "category", "listing_id", "price", "label"]).take(pa.array(at))
+                         .append_column("selected", pa.array(selected[at, bag])).append_column("bag", pa.array(np.full(len(at), bag, np.int32)))
+                         .append_column("cheaper", pa.array(np.full(len(at), cheaper))))
+    return pa.concat_tables(found).select(["range", "cheaper", *VISITOR_COLUMNS])
+
+
+def visitors(rows: pa.Table, ranges: int, priced: np.ndarray, k: int) -> pa.Table:
+    """For each range, the k nearest rows of each bag among all cheaper ranges and among all dearer ones; ``rows`` are of one category."""
+    number, cheaper = rows["range"].to_numpy(), rows["cheaper"].to_numpy()
+    bag, ids, price = (rows[c].to_numpy() for c in ("bag", "listing_id", "price"))
+    at, to = [], []
+    for side, order in ((True, range(ranges)), (False, range(ranges - 1, -1, -1))):
+        members = np.flatnonzero(cheaper == side)
+        members = members[np.argsort(number[members], kind="stable")]
+        begins = np.searchsorted(number[members], np.arange(ranges + 1))
+        gap = np.where(priced[bag], -price if side else price, 0)
+        best = np.empty(0, np.int64)
+        for r in order:
+            at.append(best)
+            to.append(np.full(len(best), r))
+            if begins[r] < begins[r + 1]:
+                best = np.concatenate([best, members[begins[r]:begins[r + 1]]])
+                best = best[np.lexsort((ids[best], gap[best], bag[best]))]
+                best = best[first_of_runs(bag[best], k)]
+    found = rows.select(VISITOR_COLUMNS).take(pa.array(np.concatenate(at)))
+    return found.add_column(0, "range", pa.array(np.concatenate(to), pa.int64()))
+
+
+def nearest_labels(train: dict[str, np.ndarray], query: dict[str, np.ndarray], has_price: bool, k: int, labels: int) -> np.ndarray:
+    """How often each label occurs among the k nearest training rows of every query, in one bag."""
+    weight = float(has_price)
+    _, level = np.unique(np.concatenate([train["price"], query["price"]]) * weight, return_inverse=True)
+    levels, pools = int(level.max(initial=0)) + 1, int(max(train["category"].max(initial=0), query["category"].max(initial=0))) + 1
+    n = len(train["price"])
+    # Every training row stands under its category and in one of two pools.
+    row = np.tile(np.arange(n), 2)
+    key = np.concatenate([train["category"], pools + train["selected"]]) * levels + level[row]
+    upward, downward = np.lexsort((train["id"][row], key)), np.lexsort((-train["id"][row], key))
+    key = key[upward]
+    found = []
+    for pool in (query["category"], np.full(len(query["price"]), pools), np.full(len(query["price"]), pools + 1)):
+        at = np.searchsorted(key, pool * levels + level[n:])
+        begin, end = np.searchsorted(key, pool * levels), np.searchsorted(key, (pool + 1) * levels)
+        up, down = at[:, None] + np.arange(k), at[:, None] - 1 - np.arange(k)
+        found.append(np.where(up < end[:, None], row[upward[np.minimum(up, 2 * n - 1)]], -1))
+        found.append(np.where(down >= begin[:, None], row[downward[np.maximum(down, 0)]], -1))
+    near = np.concatenate(found, axis=1)
+    apart = (query["category"][:, None] != train["category"][near]) * (query["selected"][:, None].astype(np.int64) + train["selected"][near])
+    distance = np.where(near >= 0, weight * (query["price"][:, None] - train["price"][near]) ** 2 + apart, np.inf)
+    order = np.lexsort((train["id"][near], distance), axis=1)
+    near, distance = np.take_along_axis(near, order, 1), np.take_along_axis(distance, order, 1)
+    ids = train["id"][near]
+    taken = distance < np.inf
+    taken[:, 1:] &= (ids[:, 1:] != ids[:, :-1]) | (distance[:, 1:] != distance[:, :-1])  # found in two searches
+    taken &= np.cumsum(taken, axis=1) <= k
+    return np.stack([(taken & (train["label"][near] == label)).sum(axis=1) for label in range(labels)], axis=1)
+
+
+def range_votes(rows: pa.Table, guests: pa.Table, fractions: Sequence[float], priced: np.ndarray, k: int) -> pa.Table:
+    """(fraction, listing_id, label, prediction) of the test rows of a range."""
+    n, bags = len(rows), len(priced)
+    column = lambda name: np.concatenate([rows[name].to_numpy(), guests[name].to_numpy()])
+    values, labels = np.unique(column("label"), return_inverse=True)
+    _, category = np.unique(column("category").astype(str), return_inverse=True)
+    everything = {"id": column("listing_id"), "price": column("price"), "category": category, "label": labels}
+    drawn, selected, guest_bag = flags(rows["drawn"], bags), flags(rows["selected"], bags), guests["bag"].to_numpy()
+    is_test = rows["split"].to_numpy() == "test"
+    test = np.flatnonzero(is_test)
+    tallies = np.zeros((len(fractions), len(test), len(values)), np.int64)
+    for bag, has_price in enumerate(priced):
+        chosen = np.concatenate([selected[:, bag], guests["selected"].to_numpy()])
+        at = np.flatnonzero(np.concatenate([drawn[:, bag] & ~is_test, guest_bag == bag]))
+        if len(at) and len(test):
+            train, query = ({name: c[i] for name, c in (everything | {"selected": chosen}).items()} for i in (at, test))
+            votes = nearest_labels(train, query, has_price, k, len(values)).argmax(axis=1)  # the lowest of equal ones
+            tallies[bag * len(fractions) // bags, np.arange(len(test)), votes] += 1
+    ids, own = rows["listing_id"].take(pa.array(test)), rows["label"].take(pa.array(test))
+    return pa.concat_tables([pa.table({
+        "fraction": pa.array(np.full(len(test), f)), "listing_id": ids, "label": own,
+        "prediction": pa.array(values[tally.argmax(axis=1)] if len(test) else [], pa.int32(), mask=tally.sum(axis=1) == 0),
+    }) for f, tally in zip(fractions, tallies)])
 
 
 def bagged_knn_predictions(rows: DataFrame, fractions: Sequence[float], k: int = 5, bags: int = 10,
-                           seed: int = 13) -> DataFrame:
+                           seed: int = 13) -> tuple[DataFrame, list[DataFrame]]:
     """(predictions, cached inputs): (fraction, listing_id, label, prediction) per test row.
 
     ``rows`` holds listing_id, split ('train'/'test'), label (int), price and
-    category.  Each bag samples a fraction f of training rows (hash of row,
-    fraction, bag and seed) and of features; a bag predicts the majority
-    label of its k nearest rows (ties to the lower label) and the final class
-    is the majority over bags (ties to the lower label).
+    category; rows without price or category take no part.  Each bag samples a
+    fraction f of training rows (hash of row, fraction, bag and seed) and of
+    features; a bag predicts the majority label of its k nearest rows (ties to
+    the lower label) and the final class is the majority over bags (ties to the
+    lower label).
     """
+    fractions = sorted({float(f) for f in fractions})
     plan = bag_plan(rows, fractions, bags, seed).persist()
-    plan_rows = plan.count()
-    hint = F.broadcast if plan_rows <= 2_000_000 else (lambda d: d)
-    psel = hint(plan.where(F.col("feature") == PRICE).select(
-        "fraction", "bag", F.col("selected").cast("double").alias("s_p")))
-    csel = hint(plan.where(F.col("feature") != PRICE).select(
-        "fraction", "bag", F.col("feature").alias("category"), F.col("selected").alias("sel")))
-    combos = F.array(*[
-        F.struct(F.lit(float(f)).alias("fraction"), F.lit(b).alias("bag")) for f in fractions for b in range(bags)
-    ])
-
-    base = rows.select("listing_id", "split", "label", "price", "category", F.explode(combos).alias("fb")).select(
-        "listing_id", "split", "label", "price", "category", "fb.fraction", "fb.bag"
-    )
-    base = base.join(psel, ["fraction", "bag"]).join(csel, ["fraction", "bag", "category"])
-    base = base.withColumn("sp", F.col("price") * F.col("s_p")).persist()
-
-    sampled = hash_bucket([F.col("listing_id"), F.col("fraction"), F.col("bag")], seed) < (
-        F.col("fraction") * 10000
-    ).cast("int")
-    train = base.where((F.col("split") == "train") & sampled)
-    test = base.where(F.col("split") == "test")
-
-    def keyed(df, kind, kval):
-        return df.withColumn("kind", F.lit(kind)).withColumn("kval", kval)
-
-    train_keys = keyed(train, "cat", F.col("category")).unionByName(
-        keyed(train, "pool", F.col("sel").cast("string")))
-    query_keys = keyed(test, "cat", F.col("category")).unionByName(
-        keyed(test, "pool", F.lit("1"))).unionByName(keyed(test, "pool", F.lit("0")))
-
-    n_train = rows.where(F.col("split") == "train").count()
-    # A key never holds more than every training row; keys are categories and pools per bag.
-    cands = sorted_neighbours(train_keys, query_keys, k, max_key_rows=n_train, max_keys=plan_rows + 2 * len(fractions) * bags)
-    # At most 3 × 2k candidates per (bag, query): keep them as one small array and finish
-    # with array functions (dedupe, distance, order, vote) instead of further shuffles.
-    per_query = cands.groupBy("fraction", "bag", "q_id").agg(
-        F.array_distinct(F.collect_list(F.struct(*CANDIDATE_COLS))).alias("cands"))
-    q = test.select(
-        "fraction", "bag", F.col("listing_id").alias("q_id"), F.col("price").alias("q_price"),
-        F.col("category").alias("q_cat"), F.col("sel").alias("q_sel"), "s_p",
-    )
-    scored = per_query.join(q, ["fraction", "bag", "q_id"]).select(
-        "fraction", "q_id",
-        F.transform("cands", lambda t: F.struct(
-            (F.col("s_p") * F.pow(F.col("q_price") - t["t_price"], 2)
-             + F.when(F.col("q_cat") != t["t_cat"], F.col("q_sel") + t["t_sel"]).otherwise(0)).alias("d2"),
-            t["t_id"].alias("t_id"), t["t_label"].alias("t_label"),
-        )).alias("scored"),
-    )
-    nearest = F.slice(F.array_sort("scored"), 1, k)
-    bag_pred = scored.select("fraction", "q_id", majority(F.transform(nearest, lambda t: t["t_label"])).alias(
-        "bag_label"))
-    final = bag_pred.groupBy("fraction", "q_id").agg(F.collect_list("bag_label").alias("votes")).select(
-        "fraction", F.col("q_id").alias("listing_id"), majority(F.col("votes")).alias("prediction"))
-    tests = rows.where(F.col("split") == "test").select(
-        "listing_id", "label", F.explode(F.array(*[F.lit(float(f)) for f in fractions])).alias("fraction")
-    )
-    out = tests.join(final, ["fraction", "listing_id"], "left").select("fraction", "listing_id", "label", "prediction")
-    return out, [base, plan]
+    priced = np.array([r["selected"] for r in plan.where(F.col("feature") == PRICE).orderBy("fraction", "bag").collect()], bool)
+    in_order = F.array_sort(F.collect_list(F.struct("fraction", "bag", "selected")))
+    selected = plan.where(F.col("feature") != PRICE).groupBy(F.col("feature").alias("category")).agg(
+        F.transform(in_order, lambda x: x["selected"] == 1).alias("selected"))
+
+    used = rows.where(F.col("price").isNotNull() & F.col("category").isNotNull()).select(
+        F.col("listing_id").cast("long"), "split", F.col("label").cast("int"), F.col("price").cast("double"), "category")
+    placed = ordered_positions(used, [F.col("price"), F.col("listing_id")])
+    ranges = placed.count() // ROWS_PER_RANGE + 1
+    drawn = F.array(*[hash_bucket([F.col("listing_id"), F.lit(f), F.lit(b)], seed) < int(f * 10000)
+                      for f in fractions for b in range(bags)])
+    placed = stored_copy(placed.join(small_side(selected), "category").select(
+        F.floor(F.col("__pos") / ROWS_PER_RANGE).cast("long").alias("range"), "listing_id", "split", "label", "price", "category",
+        "selected", drawn.alias("drawn")), "price-ranges").groupBy("range")
+    edges = placed.applyInArrow(lambda t: outermost(t, priced, k), f"range long, cheaper boolean, {VISITORS}")
+    guests = edges.groupBy("category").applyInArrow(lambda t: visitors(t, ranges, priced, k), f"range long, {VISITORS}")
+    return placed.cogroup(guests.groupBy("range")).applyInArrow(
+        lambda own, other: range_votes(own, other, fractions, priced, k),
+        "fraction double, listing_id long, label int, prediction int"), [plan]
 
 
 def bagged_knn_accuracy(rows: DataFrame, fractions: Sequence[float], k: int = 5, bags: int = 10,

@@ -93,3 +93,14 @@ def test_distributed_search_with_one_shared_price(spark, monkeypatch):
     for c in cached:
         c.unpersist()
     assert got == want and len(got) == 20
+
+
+def test_rows_are_kept_once_for_all_bags(spark):
+    """The sorted rows are stored once, not once per fraction and bag."""
+    rows = [(i, "train" if i % 4 else "test", i % 2, float(i % 7), "x" if i % 3 else "y") for i in range(1, 80)]
+    df = spark.createDataFrame(rows, "listing_id bigint, split string, label int, price double, category string")
+    _, cached = bagged_knn_predictions(df, [0.3, 0.5], k=3, bags=10, seed=1)
+    held = [c.count() for c in cached]
+    for c in cached:
+        c.unpersist()
+    assert sum(held) <= 3 * 2 * 10  # a row per feature, fraction and bag
