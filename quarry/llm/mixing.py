@@ -4,13 +4,14 @@ Domains are known for the labelled documents only.  A classifier trained on thos
 predicts, for every document, how likely it belongs to each domain.  Documents
 then count softly towards all domains, and projected gradient steps on a weighted
 least-squares objective find a nonnegative rate per document such that the expected
-tokens of every domain match the targets.  A step needs one aggregation over the
-documents; the driver sees one number per domain.
+tokens of every domain match the targets.  Most steps are taken on sums over groups of
+like documents, the last few on the documents themselves; the driver sees only such sums.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -28,18 +29,21 @@ log = logging.getLogger(__name__)
 TARGETS = {"good": 0.95, "poor": 0.05, "toxic": 0.0}
 
 
-def count_words(text: Column) -> Column:
-    """The number of words between spaces, tabs and line ends."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^ \n\t\r]++")), F.lit(0)).cast("long")
+def words_of(text: Column) -> Column:
+    """The words between spaces, tabs and line ends."""
+    text = F.coalesce(text, F.lit(""))
+    for white in "\n\t\r":
+        text = F.replace(text, F.lit(white), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
-def words_of(text: Column) -> Column:
-    return F.filter(F.split(F.translate(F.lower(F.coalesce(text, F.lit(""))), "\n\t\r", "   "), " "), lambda w: w != "")
+def count_words(text: Column) -> Column:
+    return F.size(words_of(text)).cast("long")
 
 
 def separate_words(text: Column) -> Column:
-    """The words of a text apart from punctuation, so that a word counts the same at the end of a sentence."""
-    return words_of(F.regexp_replace(text, r"([^\p{L}\p{M}\p{N}\s]+)", " $1 "))
+    """The lower-case words of a text apart from punctuation, so that a word counts the same at the end of a sentence."""
+    return words_of(F.lower(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}\s]++", " $0 ")))
 
 
 def domain_of(quality: Column, toxic: Column) -> Column:
@@ -89,6 +93,38 @@ def likeliest(domains: list[str]) -> Column:
     return F.element_at(F.lit(domains), F.array_position("posterior", F.array_max("posterior")).cast("int"))
 
 
+def grouped_alike(predicted: DataFrame, domains: int, kind: list[Column]) -> np.ndarray:
+    """A row per group of documents with like posteriors and equal ``kind``: kind, tokens, and tokens by domain.
+
+    Probabilities count as alike within a factor of 1.2, and below 0.0001, so the number of groups depends
+    on the number of domains, not on the corpus.
+    """
+    share = [F.element_at("posterior", i + 1) for i in range(domains)]
+    steps = [F.floor(4 * F.log2(F.greatest(p, F.lit(0.0001)))) for p in share]
+    sums = predicted.groupBy(*[k.cast("double").alias(f"kind{i}") for i, k in enumerate(kind)], *[s.alias(f"step{i}") for i, s in enumerate(steps)]).agg(
+        F.sum(F.col("tokens").cast("double")).alias("tokens"), *[F.sum(F.col("tokens") * p).alias(f"tokens{i}") for i, p in enumerate(share)])
+    rows = sums.where("tokens > 0").drop(*[f"step{i}" for i in range(domains)]).collect()
+    return np.array(rows, float).reshape(-1, len(kind) + 1 + domains)
+
+
+def balance(look: Callable, pull: np.ndarray, weight: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pull that leaves nothing to balance, and its totals, by Newton steps from ``pull``.
+
+    ``look`` gives the totals, the rest and the second moments for a pull.  A step is halved until the rest shrinks.
+    """
+    totals, rest, moments = look(pull, weight)
+    while (size := np.linalg.norm(rest)) > 1e-6:
+        move = np.linalg.solve(moments + weight * np.eye(len(pull)), rest)
+        found = look(pull + move, weight)
+        while np.linalg.norm(found[1]) >= size and np.abs(move).max() > 1e-6:
+            move = move / 2
+            found = look(pull + move, weight)
+        if np.linalg.norm(found[1]) >= size:  # as near as numbers allow
+            break
+        pull, (totals, rest, moments) = pull + move, found
+    return pull, totals
+
+
 def fit_rates(predicted: DataFrame, targets: dict[str, float], budget: float | None = None, evenness: float = 1e-6,
               whole: str | None = None) -> tuple[Column, np.ndarray]:
     """A rate per document as an expression over ``posterior``, and the domains' expected token totals.
@@ -98,17 +134,19 @@ def fit_rates(predicted: DataFrame, targets: dict[str, float], budget: float | N
     the solution unique.  A document's rate is 1 less its posterior-weighted share of a pull per domain, projected
     onto the rates allowed: 0 or more, 1 or more if it most likely belongs to the domain ``whole``, and 0 if
     its likeliest domain has the target 0.  Each step follows the gradient of the mismatch, scaled by the second
-    moments of the documents whose rates are free to move, and halves it until the mismatch shrinks.
-    Larger weights of evenness come first: their solutions lie close to each other and are quickly found.
+    moments of the documents whose rates are free to move.
+
+    Most steps are taken on groups of like documents, which one pass over the corpus sums up.  Larger weights of
+    evenness come first there: their solutions lie close to each other and are quickly found.  The last steps look at every document.
     """
     k = range(len(targets))
     domain, tokens = [F.element_at("posterior", i + 1) for i in k], F.col("tokens").cast("double")
-    first = predicted.agg(F.sum("tokens")).first()
-    total = float(first[0] or 0)
-    goal = np.array(list(targets.values())) / sum(targets.values()) * (1.0 if budget is None or not total else budget / total)
     name = likeliest(list(targets))
     unwanted = name.isin([n for n, target in targets.items() if target == 0])
     least = F.when(name == F.lit(whole), 1.0).otherwise(0.0)
+    groups = grouped_alike(predicted, len(targets), [unwanted, least])
+    total = groups[:, 2].sum()
+    goal = np.array(list(targets.values())) / sum(targets.values()) * (1.0 if budget is None or not total else budget / total)
 
     def moved(pull: np.ndarray) -> Column:
         return F.lit(1.0) - sum((domain[i] * float(pull[i]) for i in k), F.lit(0.0))
@@ -123,20 +161,20 @@ def fit_rates(predicted: DataFrame, targets: dict[str, float], budget: float | N
         found = np.array([v or 0.0 for v in sums]) / total
         return found[:len(goal)], found[:len(goal)] - goal - weight * pull, found[len(goal):].reshape(len(goal), -1)
 
+    def look_at_groups(pull: np.ndarray, weight: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same with each group taken for one document."""
+        barred, lowest, size, parts = groups[:, 0] > 0, groups[:, 1], groups[:, 2], groups[:, 3:]
+        wish = 1 - parts @ pull / size
+        totals = np.where(barred, 0, np.maximum(lowest, wish)) @ parts / total
+        free = parts[~barred & (wish >= lowest)]
+        return totals, totals - goal - weight * pull, free.T @ (free / size[~barred & (wish >= lowest), None]) / total
+
     pull = np.zeros(len(goal))
     if not total:
         return rate(pull), pull
     for weight in (1000 * evenness, 100 * evenness, 10 * evenness, evenness):
-        totals, rest, moments = look(pull, weight)
-        while (size := np.linalg.norm(rest)) > 1e-6:
-            move = np.linalg.solve(moments + weight * np.eye(len(goal)), rest)
-            found = look(pull + move, weight)
-            while np.linalg.norm(found[1]) >= size and np.abs(move).max() > 1e-6:
-                move = move / 2
-                found = look(pull + move, weight)
-            if np.linalg.norm(found[1]) >= size:  # as near as numbers allow
-                break
-            pull, (totals, rest, moments) = pull + move, found
+        pull, _ = balance(look_at_groups, pull, weight)
+    pull, totals = balance(look, pull, evenness)
     return rate(pull), totals * total
 
 

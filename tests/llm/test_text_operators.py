@@ -172,6 +172,18 @@ def test_rates_reach_the_targets(spark):
     assert mixing.mix_documents(docs.limit(0), labels).count() == 0
 
 
+def test_rates_are_found_in_few_passes_over_the_documents(spark):
+    draw = np.random.default_rng(7)
+    rows = [(int(n), p.tolist()) for n, p in zip(draw.integers(1, 900, 400), draw.dirichlet([8, 1, 0.6], 400))]
+    predicted = spark.createDataFrame(rows, "tokens long, posterior array<double>").cache()
+    predicted.count()
+    spark.sparkContext.setJobGroup("rates", "fit the rates")
+    mixing.fit_rates(predicted, mixing.TARGETS)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("rates")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) <= 24
+
+
 def test_unreachable_targets_are_approached_as_a_plain_solver_does(spark):
     draw = np.random.default_rng(6)
     posterior = draw.dirichlet([8, 1, 0.6], 400)
