@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, UnivariateFeatureSelector
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, UnivariateFeatureSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,9 +81,11 @@ def predict_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], id
         shares = [seen.get(k, 0) / sum(seen.values()) if seen else 1 / len(domains) for k in range(len(domains))]
         return docs.select(id_col, count_words(F.col(text_col)).alias("tokens"), F.array(*map(F.lit, shares)).alias("posterior"))
     learner = LogisticRegression(featuresCol="counts", family="multinomial", regParam=0.01, maxIter=40)
-    counted = lambda df: chosen.transform(words.transform(df))
-    model = learner.fit(counted(known))
-    scored = model.transform(counted(words_and(docs, id_col, count_words(F.col(text_col)).alias("tokens"))))
+    # Only the chosen words are looked up in the texts.
+    vocabulary = words.vocabulary
+    telling = CountVectorizerModel.from_vocabulary([vocabulary[i] for i in sorted(chosen.selectedFeatures)], "words", "counts", binary=True)
+    model = learner.fit(telling.transform(known))
+    scored = model.transform(telling.transform(words_and(docs, id_col, count_words(F.col(text_col)).alias("tokens"))))
     # Classes above the last one seen are unknown to the model and get no share.
     padded = F.concat(vector_to_array("probability"), F.array_repeat(F.lit(0.0), len(domains) - model.numClasses))
     return scored.select(id_col, "tokens", padded.alias("posterior"))
