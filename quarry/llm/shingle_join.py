@@ -43,7 +43,7 @@ LEAF = 16
 BLOCK = 128  # documents of a cluster that are compared at once, at least
 SPLIT = 4  # a cluster of many documents n is compared in blocks of about SPLIT * sqrt(n)
 GUESTS = 20_000  # sets that visit the blocks of a cluster together
-STRIP_SHINGLES = 4_000_000  # shingles that are counted in one task
+STRIP_SHINGLES = 1_000_000  # shingles that are counted in one task
 RANKED_SHINGLES = 1_000_000  # the same where the counts are sent back
 PACK_SHINGLES = 1_000_000  # shingles that are dealt together
 PACK_DOCS = 15_000  # and documents; with one more slice of texts, their numbers still fit 16 bits
@@ -119,13 +119,19 @@ def strip_counts(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     """Of all shingles in a strip: hash, number of the document in its pack and how often the hash occurs; and where each row begins, with the end added."""
     hashes, steps = joined(rows["hashes"], np.uint32), joined(rows["steps"], np.uint16)
     begins = np.concatenate([[0], np.cumsum(np.asarray(pc.binary_length(rows["hashes"]), np.int64) // 4)])
-    docs = np.concatenate([[0], np.cumsum(steps, dtype=np.int64)])
-    docs = (docs[1:] - np.repeat(docs[begins[:-1]], np.diff(begins))).astype(np.uint16)
-    keys = np.sort(hashes.astype(U64) << U64(32) | np.arange(len(hashes), dtype=U64))
-    new = np.flatnonzero(np.concatenate([[True], keys[1:] >> U64(32) != keys[:-1] >> U64(32)]))
+    # Sums wrap around at 16 bits, and so do their differences, so the numbers come out right.
+    docs = np.zeros(len(steps) + 1, np.uint16)
+    np.cumsum(steps, dtype=np.uint16, out=docs[1:])
+    docs = docs[1:] - np.repeat(docs[begins[:-1]], np.diff(begins))
+    keys = hashes.astype(U64)  # changed in place: a strip is large
+    keys <<= U64(32)
+    keys |= np.arange(len(hashes), dtype=np.uint32)
+    keys.sort()
+    ordered = hashes[keys.astype(np.uint32)]
+    new = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
     lengths = np.diff(new, append=len(keys))
     times = np.empty(len(keys), np.uint16)
-    times[(keys & U64(0xFFFFFFFF)).astype(np.int64)] = np.repeat(np.minimum(lengths, 65_535).astype(np.uint16), lengths)
+    times[keys.astype(np.uint32)] = np.repeat(np.minimum(lengths, 65_535).astype(np.uint16), lengths)
     return hashes, docs, times, begins
 
 

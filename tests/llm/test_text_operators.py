@@ -6,9 +6,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +96,19 @@ def test_shingles_are_counted_exactly_over_packs_and_strips(spark, monkeypatch):
     assert {r["id"]: r["cluster"] for r in clusters.collect()} == {i: i - (i + 1) % 2 for i in range(1, 31)}  # the passage ties no pairs together
 
 
+def test_counting_a_full_strip_takes_little_memory():
+    n = shingle_join.STRIP_SHINGLES
+    hashes = (np.arange(n) % (n // 2)).astype(np.uint32)
+    rows = pa.table({"hashes": pa.array([hashes.tobytes()], pa.binary()), "steps": pa.array([bytes(2 * n)], pa.binary())})
+    tracemalloc.start()
+    try:
+        *_, times, _ = shingle_join.strip_counts(rows)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (times == 2).all() and peak < 60_000_000
+
+
 def test_sets_visit_blocks_in_blocks(spark, monkeypatch):
     for name, value in {"BLOCK": 10, "SPLIT": 1, "GUESTS": 7}.items():
         monkeypatch.setattr(shingle_join, name, value)
