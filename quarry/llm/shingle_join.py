@@ -359,8 +359,11 @@ def possible_partners(rows: pa.Table, least: Fraction) -> pa.Table:
     counts = np.frombuffer(b"".join(c.as_py() for c in rows["counts"]), np.uint32).reshape(-1, GROUPS).astype(np.int64)
     tree = CountTree(counts, least)
     _, names = np.unique(rows["done"].to_numpy(zero_copy_only=False), return_inverse=True)
-    found = np.zeros(len(names), bool)
-    for i in np.flatnonzero(np.asarray(rows["guest"])):
+    found, guest = np.zeros(len(names), bool), np.asarray(rows["guest"])
+    only_guests = guest.all()
+    for i in np.flatnonzero(guest):
+        if only_guests and found[i]:
+            continue  # its other partners seek for themselves, and find at least this set
         near = tree.near(i, names != names[i])
         found[near] = True
         found[i] |= len(near) > 0

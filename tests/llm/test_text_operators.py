@@ -109,6 +109,18 @@ def test_counting_a_full_strip_takes_little_memory():
     assert (times == 2).all() and peak < 60_000_000
 
 
+def test_like_sets_are_not_all_compared_by_their_counts(monkeypatch):
+    near, sought = shingle_join.CountTree.near, []
+    monkeypatch.setattr(shingle_join.CountTree, "near", lambda tree, i, wanted: sought.append(i) or near(tree, i, wanted))
+    counts = np.ones((301, shingle_join.GROUPS), np.uint32)
+    counts[300] = 50  # like no other
+    ids = list(range(301))
+    rows = pa.table({"cluster": [0] * 301, "part": [0] * 301, "id": ids, "done": ids, "guest": [True] * 301,
+                     "counts": [c.tobytes() for c in counts]})
+    assert shingle_join.possible_partners(rows, Fraction(3, 4))["id"].to_pylist() == ids[:300]
+    assert len(sought) == 2
+
+
 def test_sets_visit_blocks_in_blocks(spark, monkeypatch):
     for name, value in {"BLOCK": 10, "SPLIT": 1, "GUESTS": 7}.items():
         monkeypatch.setattr(shingle_join, name, value)
