@@ -17,7 +17,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.context import local_rows, run_dir
+from quarry.context import in_bounded_parts, local_rows, run_dir
 from quarry.functions.scalar import parse_date, parse_plain_decimal, round_half_even
 from quarry.operators.features import hash_bucket, hash_split, min_max_by
 from quarry.operators.regression import fit_over, fitted
@@ -216,7 +216,8 @@ def pooled_predictions(rows: DataFrame, direction: str) -> DataFrame:
     categories into two groups is always a cut in this order.  So the statistics of
     a node don't grow with the number of products, as those of an indicator per product do.
     """
-    part = with_product_effect(rows.where(F.col("direction") == direction))
+    part = rows.where(F.col("direction") == direction)
+    part = in_bounded_parts(with_product_effect(part), part.count(), ["product", "month"])
     assembler = VectorAssembler(inputCols=["scaled", "effect"], outputCol="features")
     forest = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=50, maxDepth=4,
                                    minInstancesPerNode=LEAF_ROWS, seed=POOLED_SEED)

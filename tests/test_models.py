@@ -134,6 +134,12 @@ def test_pooled_features_do_not_grow_with_the_products(spark):
     assert len(sizes) == 1
 
 
+def test_pooled_training_rows_are_spread_over_tasks(spark):
+    pred = inventory.pooled_predictions(_pooled_rows_of(spark, 40_000), "in")
+    sizes = [r["count"] for r in pred.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 320_000 and max(sizes) < 120_000
+
+
 def test_product_effect_ignores_a_rows_own_label(spark):
     rows = _pooled_rows_of(spark, 6)
     own = (F.col("product") == "p3") & (F.col("month") == "2020-02-01")
