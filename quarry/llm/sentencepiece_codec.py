@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -57,7 +58,7 @@ class Vocabulary:
             for char in piece:
                 node = node.setdefault(char, {})
             node[""] = found
-        self.words: dict[str, list[int]] = {}  # segmented words of the batches before
+        self.words: dict[str, bytes] = {}  # segmented words of the batches before, with their ids as 32-bit numbers
         spelled = [b""] * len(ids)
         for piece, (_, i) in scores.items():
             spelled[i] = piece.encode()
@@ -104,10 +105,11 @@ class Vocabulary:
         codes = np.fromiter((number.setdefault(w, len(number)) for words in split for w in words), np.int64)
         if len(self.words) > MOST_WORDS:
             self.words.clear()
-        self.words |= self.segment([w for w in number if w not in self.words])
+        for word, pieces in self.segment([w for w in number if w not in self.words]).items():
+            self.words[word] = array("i", pieces).tobytes()
         ids = [self.words[w] for w in number]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for word in ids for i in word), np.int32, int(sizes.sum()))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.int32)
         starts = np.cumsum(sizes) - sizes
         tokens = flat[spread(starts[codes], sizes[codes])]
         word_ends = np.concatenate([[0], np.cumsum(sizes[codes])])
@@ -133,7 +135,7 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(shared.value)
         for batch in batches:
-            for part in slices(batch, "text", 4 << 20):
+            for part in slices(batch, "text"):
                 texts = part["text"].to_pylist()
                 tokens, offsets = vocabulary.encode([t or "" for t in texts])
                 missing = np.array([t is None for t in texts])

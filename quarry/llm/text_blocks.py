@@ -8,7 +8,6 @@ few array operations per batch instead of a Python object per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -65,16 +64,20 @@ def find_words(in_word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return begins, ends, np.searchsorted(begins, offsets)
 
 
-@lru_cache
-def stored_powers(base: np.uint64, bits: int) -> np.ndarray:
-    powers = np.full(1 << bits, base)
+def running_powers(base: np.uint64, n: int) -> np.ndarray:
+    powers = np.full(n, base)
     powers[0] = 1
     return np.multiply.accumulate(powers, out=powers)
 
 
 def powers_of(base: np.uint64, n: int) -> np.ndarray:
-    """The first ``n`` powers of ``base`` modulo 2**64."""
-    return stored_powers(base, n.bit_length())[:n]
+    """The first ``n`` powers of ``base`` modulo 2**64.
+
+    They are products of two short lists, so none are kept: a worker that outlives its task would hold them on.
+    """
+    small = running_powers(base, 4096)
+    large = running_powers(small[-1:] * base, n // 4096 + 1)
+    return np.multiply.outer(large, small).ravel()[:n]
 
 
 def hash_words(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm import language_id, license_scan, mixing, personal_data, sentencepiece_codec, shingle_join
+from quarry.llm import language_id, license_scan, mixing, personal_data, sentencepiece_codec, shingle_join, text_blocks
 
 DOC = "doc_id long, text string, n int, cluster string"  # with columns that clash with inner names
 ODD = [None, "", " \n\t ", "One", "é", "x" * 50_000, "two words"]
@@ -109,6 +109,17 @@ def test_counting_a_full_strip_takes_little_memory():
     assert (times == 2).all() and peak < 60_000_000
 
 
+def test_hashing_words_keeps_no_memory():
+    data, ends = np.full(1 << 20, 97, np.uint8), np.array([1 << 20])
+    tracemalloc.start()
+    try:
+        assert text_blocks.hash_words(data, ends - 5, ends) == text_blocks.hash_words(data[:5], ends * 0, ends * 0 + 5)
+        kept = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert kept < 1_000_000
+
+
 def test_like_sets_are_not_all_compared_by_their_counts(monkeypatch):
     near, sought = shingle_join.CountTree.near, []
     monkeypatch.setattr(shingle_join.CountTree, "near", lambda tree, i, wanted: sought.append(i) or near(tree, i, wanted))
