@@ -345,11 +345,15 @@ def inventory_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_inventory_forecast(spark, read_table(spark, data_dir, "movements"), run_dir(spark, "inventory"))
 
 
+def export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of collected CSV exports, dealt over tasks: its few rows are stored together, however large they are."""
+    return spark.read.parquet(table_path(data_dir, "movements_export")).repartition("source_file")
+
+
 def inventory_forecast_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole inventory forecast from the movements export; returns the errors of each series."""
-    files = spark.read.parquet(table_path(data_dir, "movements_export"))
     out_dir = run_dir(spark, "inventory")
-    run_inventory_forecast(spark, movements_of_export(files), out_dir)
+    run_inventory_forecast(spark, movements_of_export(export_files(spark, data_dir)), out_dir)
     return spark.read.parquet(f"{out_dir}/per_series_errors")
 
 

@@ -238,3 +238,12 @@ def test_next_month_equals_a_plain_solver(spark, small_dir):
         wanted = expected[r["product"], r["direction"]]
         assert (r["test_mse"] is None) == (wanted[2] is None), r
         assert [v or 0 for v in tuple(r)[3:]] == pytest.approx([v or 0 for v in wanted], rel=1e-6, abs=1e-9), r
+
+
+def test_collected_exports_are_read_by_several_tasks(spark, scratch_dir):
+    text = F.concat_ws("\n", F.transform(F.sequence(F.lit(1), F.lit(10_000)), lambda i: F.md5(F.concat_ws("-", "id", i))))
+    made_up = spark.range(12).select(F.concat(F.lit("file"), "id").alias("source_file"), text.alias("content"))
+    made_up.coalesce(1).write.parquet(f"{scratch_dir}/movements_export.parquet")
+    files = inventory.export_files(spark, scratch_dir)
+    rows = files.groupBy(F.spark_partition_id()).agg(F.count("*").alias("files"), F.sum(F.length("content"))).collect()
+    assert sum(r["files"] for r in rows) == 12 and len(rows) > 1
