fund_portfolio_report: read holdings once and shuffle them twice

Symptom: For 694,287 holdings (0.03 GB) the report wrote and read 319 MB of shuffle, and read the table twice.
Evidence: The plan had four exchanges: the sums per item were computed and shuffled once for their own month and again for the next one, then shuffled to join the two months, and again for the fund's totals.
Fix: The sums are computed once, copied to the next month, and shuffled by fund, month and dimension. One sort there gives both the totals and the item's value of the month before.
Effect: at 1 GB of input CPU 589 -> 423 s, shuffle 3.03 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.09 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 604 -> 302 MB; at 6 GB of input CPU 2350 -> 1710 s, shuffle 18.67 -> 10.02 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.52 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 555 -> 412 s, shuffle 2.66 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.09 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 604 -> 302 MB.

@@ -38,20 +38,29 @@ def portfolio_shares(holdings: DataFrame) -> DataFrame:
     key = ["fund_code", "month", "dimension", "item"]
     held = (holdings.select("fund_code", month_start(F.col("report_ts")).alias("month"), value.alias("value"), items.alias("of"))
             .groupBy("fund_code", "month", "of.dimension", "of.item")
-            .agg(F.count("*").alias("holdings"), F.sum("value").alias("value_local")))
-    before = held.select("fund_code", F.add_months("month", 1).alias("month"), "dimension", "item",
-                         F.col("value_local").alias("value_before"))
-    both = held.unionByName(before, allowMissingColumns=True).groupBy(*key).agg(
-        *[F.sum(c).alias(c) for c in ("holdings", "value_local", "value_before")])
-
-    fund_month = Window.partitionBy("fund_code", "month", "dimension")
-    totals = both.select("*", *[F.sum(c).over(fund_month).alias(f"all_{c}") for c in ("holdings", "value_local", "value_before")])
+            .agg(F.count("*").alias("holdings"), F.sum("value").alias("value")))
+    # Each sum also goes to the month after it, there without a number of holdings.  One value column keeps the shuffled rows narrow.
+    twice = held.withColumn("ago", F.explode(F.array(F.lit(0), F.lit(1)))).select(
+        "fund_code", F.add_months("month", F.col("ago")).alias("month"), "dimension", "item",
+        F.when(F.col("ago") == 0, F.col("holdings")).alias("holdings"), "value").repartition("fund_code", "month", "dimension")
+    is_held = F.col("holdings").isNotNull()
+    both = twice.select(*key, "holdings", F.when(is_held, F.col("value")).alias("value_local"),
+                        F.when(~is_held, F.col("value")).alias("value_before"))
+
+    # One order of rows gives the fund's totals and joins the two months of an item.
+    by_item = Window.partitionBy("fund_code", "month", "dimension").orderBy("item")
+    fund = by_item.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_item = by_item.rangeBetween(Window.currentRow, Window.currentRow)
+    known = both.select(
+        *key, "holdings", "value_local", F.sum("value_before").over(same_item).alias("value_before"),
+        F.count("holdings").over(same_item).alias("item_held"), F.count("holdings").over(fund).alias("fund_held"),
+        *[F.sum(c).over(fund).alias(f"all_{c}") for c in ("value_local", "value_before")])
 
     def share(column: str) -> F.Column:
         total = F.col(f"all_{column}").cast("double")
         return F.when(total != 0, F.coalesce(column, F.lit(0)).cast("double") / total)
 
-    return totals.where(F.col("all_holdings") > 0).select(
+    return known.where((F.col("fund_held") > 0) & (is_held | (F.col("item_held") == 0))).select(
         *key, F.coalesce("holdings", F.lit(0)).cast("long").alias("holdings"),
         F.coalesce("value_local", F.lit(0)).cast("decimal(22,2)").alias("value_local"),
         share("value_local").alias("share"), share("value_before").alias("share_before"))

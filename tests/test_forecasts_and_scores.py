@@ -96,6 +96,22 @@ def test_portfolio_of_given_up_and_worthless_items(spark):
         ("A", 2, None): (1, 0.0, 0.25), ("A", 2, "eur "): (1, 1.0, 0.0), ("A", 4, "EUR"): (1, 1.0, None), ("B", 2, "EUR"): (1, None, None)}
 
 
+def test_portfolio_of_repeated_and_undated_holdings(spark):
+    """Made-up holdings: repeated rows count again, and holdings without a date are a month of their own."""
+    rows = [("A", "2020-01-31", "EUR", "30"), ("A", "2020-01-31", "EUR", "30"), ("A", "2020-01-31", "USD", "-20"), ("A", "2020-02-29", "USD", "-5"),
+            ("A", None, "EUR", "3"), ("A", None, "USD", "1"), (None, "2020-01-31", None, "7")]
+    holdings = spark.createDataFrame(rows, "fund_code string, report_ts string, currency string, v string").select(
+        "fund_code", F.col("report_ts").cast("timestamp").alias("report_ts"), F.lit(None).cast("int").alias("security_type"),
+        F.lit(None).cast("int").alias("sector"), "currency", F.col("v").cast("decimal(12,2)").alias("market_value_local"))
+    found = fund_reviews.portfolio_shares(holdings)
+    assert {(r["fund_code"], r["month"] and r["month"].month, r["item"]): (r["holdings"], float(r["value_local"]), r["share"], r["share_before"])
+            for r in found.where("dimension = 'currency'").collect()} == {
+        ("A", 1, "EUR"): (2, 60.0, 1.5, None), ("A", 1, "USD"): (1, -20.0, -0.5, None), ("A", 2, "EUR"): (0, 0.0, 0.0, 1.5),
+        ("A", 2, "USD"): (1, -5.0, 1.0, -0.5), ("A", None, "EUR"): (1, 3.0, 0.75, 0.75), ("A", None, "USD"): (1, 1.0, 0.25, 0.25),
+        (None, 1, None): (1, 7.0, 1.0, None)}
+    assert fund_reviews.portfolio_shares(holdings.limit(0)).collect() == []
+
+
 def test_income_scores_beat_the_majority_and_ignore_a_persons_own_income(spark, small_dir, scratch_dir):
     persons = read_table(spark, small_dir, "census")
     scores = census.run_income_scoring(spark, persons, f"{scratch_dir}/full").collect()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import census, cycling, funds, inventory, listings, trips
+from quarry.plans import census, cycling, fund_reviews, funds, inventory, listings, trips
 
 
 def plan_text(df) -> str:
@@ -54,6 +54,11 @@ def test_report_aggregates_activities_once(spark, tiny_dir):
     assert "ReusedExchange" in text or text.count("activities.parquet") == 1
 
 
+def test_portfolio_shares_read_holdings_once_and_shuffle_twice(spark, tiny_dir):
+    text = plan_text(fund_reviews.fund_portfolio_report(spark, tiny_dir))
+    assert (text.count("FileScan parquet"), text.count("Exchange hashpartitioning")) == (1, 2)
+
+
 @pytest.mark.parametrize("query", [cycling.rider_report, trips.driver_revenue_percentiles,
                                    inventory.inventory_forecast_per_product, census.census_split])
 def test_results_do_not_depend_on_partitioning(spark, odd_dir, query):
