rider_activity_enriched: join routes after riders and activities

Symptom: Joining 4.08 million activities (0.03 GB of input) wrote and read 179 MB of shuffle.
Evidence: Activities were joined to their routes first, so every activity carried its route's name and length through the shuffle by rider: 158 of the 179 MB.
Fix: Riders and activities are joined first, and the routes are joined to the result, as before by broadcast only when they have at most a million rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 328 -> 340 s, shuffle 1.79 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 9 -> 20 s, peak JVM execution memory of a task 571 -> 472 MB; at 6 GB of input CPU 1443 -> 1292 s, shuffle 10.96 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.07 GB, longest task 9 -> 18 s, peak JVM execution memory of a task 304 -> 472 MB; with hot keys, at 1 GB of input CPU 379 -> 332 s, shuffle 1.67 -> 0.78 GB, spill 0.19 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 705 -> 672 MB.

@@ -74,8 +74,9 @@ def enriched(riders: DataFrame, routes: DataFrame, activities: DataFrame) -> Dat
         routes.select(F.col("route_id").alias("route_route_id"), "route_name", "length_km"),
         ROUTE_BROADCAST_ROWS,
     )
-    acts_routes = acts.join(dim, F.col("activity_route_id") == F.col("route_route_id"), "left")
-    return left_join_skew_safe(riders, acts_routes, "rider_id", "activity_rider_id")
+    # Routes come last, so that activities are shuffled without the columns of their routes.
+    rides = left_join_skew_safe(riders, acts, "rider_id", "activity_rider_id")
+    return rides.join(dim, F.col("activity_route_id") == F.col("route_route_id"), "left")
 
 
 def km_by_province(riders: DataFrame, routes: DataFrame, activities: DataFrame) -> DataFrame:

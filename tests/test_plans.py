@@ -54,6 +54,21 @@ def test_report_aggregates_activities_once(spark, tiny_dir):
     assert "ReusedExchange" in text or text.count("activities.parquet") == 1
 
 
+@pytest.fixture()
+def large_tables(spark):
+    """Joins are planned as for tables too large to broadcast without a hint."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_routes_join_after_the_last_shuffle(spark, tiny_dir, large_tables):
+    text = plan_text(cycling.rider_activity_enriched(spark, tiny_dir))
+    assert text.index("BroadcastHashJoin") < text.index("Exchange hashpartitioning")
+
+
 def test_portfolio_shares_read_holdings_once_and_shuffle_twice(spark, tiny_dir):
     text = plan_text(fund_reviews.fund_portfolio_report(spark, tiny_dir))
     assert (text.count("FileScan parquet"), text.count("Exchange hashpartitioning")) == (1, 2)

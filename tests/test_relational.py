@@ -40,6 +40,16 @@ def test_enriched_keeps_lonely_riders_and_duplicate_activities(spark):
                                     ("rider_id", "rider_name", "province"))
 
 
+def test_enriched_with_missing_and_repeated_keys(spark):
+    riders = spark.createDataFrame([("1", "Ana", "SJ"), ("1", "Ana", "SJ"), (None, "Eva", None), ("2", None, "H")], RIDERS)
+    routes = spark.createDataFrame([(10, "R", 5)], ROUTES)
+    acts = spark.createDataFrame([(10, "1", D1), (None, "1", D2), (99, "1", None), (10, None, D1)], ACTS)
+    found = Counter(tuple(r) for r in cycling.enriched(riders, routes, acts).collect())
+    ana, none = ("1", "Ana", "SJ"), (None,) * 3
+    assert found == {(*ana, 10, "1", D1, 10, "R", 5): 2, (*ana, None, "1", D2, *none): 2, (*ana, 99, "1", None, *none): 2,
+                     (None, "Eva", None, *none, *none): 1, ("2", None, "H", *none, *none): 1}
+
+
 def test_totals_and_daily_means(spark):
     riders = spark.createDataFrame([("1", "a", "P"), ("2", "b", "P"), ("3", "c", "P")], RIDERS)
     routes = spark.createDataFrame([(10, "x", 10), (20, "y", 20), (8, "z", 8)], ROUTES)
