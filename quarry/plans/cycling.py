@@ -136,7 +136,8 @@ def rider_report(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     from one (rider, day) aggregate of the activities.
     """
     riders, routes, activities = load(spark, data_dir)
-    totals = rider_totals(activities, routes)
+    # Riders without km get NULL from the joins anyway.  As both rankings need the days for this filter, they share the totals' shuffle.
+    totals = rider_totals(activities, routes).where(F.col("km_days") > 0)
     by_province = riders.groupBy("province", "rider_id").agg(F.count("*").alias("copies")).join(
         totals, "rider_id", "left"
     ).select("province", "rider_id", (F.col("copies") * F.col("km")).cast("long").alias("total_km"))

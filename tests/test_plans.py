@@ -64,6 +64,13 @@ def large_tables(spark):
     spark.conf.set(name, before)
 
 
+def test_both_rankings_of_the_report_share_the_riders_totals(spark, tiny_dir, large_tables):
+    df = cycling.rider_report(spark, tiny_dir)
+    df.collect()
+    final = plan_text(df).split("Initial Plan")[0]
+    assert final.count("partial_sum(day_km") == 1
+
+
 def test_routes_join_after_the_last_shuffle(spark, tiny_dir, large_tables):
     text = plan_text(cycling.rider_activity_enriched(spark, tiny_dir))
     assert text.index("BroadcastHashJoin") < text.index("Exchange hashpartitioning")

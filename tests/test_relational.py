@@ -77,6 +77,16 @@ def test_repeated_rider_rows_multiply_their_activities(spark):
     assert _rows(cycling.mean_daily_km(riders, routes, acts), "rider_id", "mean_daily_km") == [("1", 14.0)]
 
 
+def test_report_ranks_riders_without_km_last(spark, scratch_dir):
+    """Rider 2 only rode a route of unknown length, rider 3 and the one without an id never rode, and rider 1 has two provinces."""
+    spark.createDataFrame([("1", "a", "SJ"), ("1", "a", "H"), ("2", "b", "SJ"), ("3", "c", "SJ"), (None, "d", None)], RIDERS).write.parquet(f"{scratch_dir}/riders.parquet")
+    spark.createDataFrame([(10, "x", 5), (20, "y", None)], ROUTES).write.parquet(f"{scratch_dir}/routes.parquet")
+    spark.createDataFrame([(10, "1", D1), (10, "1", D2), (20, "2", D1), (10, None, D1)], ACTS).write.parquet(f"{scratch_dir}/activities.parquet")
+    assert {tuple(r) for r in cycling.rider_report(spark, scratch_dir).collect()} == {
+        ("province", "SJ", "1", 10.0), ("province", "SJ", "2", 0.0), ("province", "H", "1", 10.0), ("province", None, None, 0.0),
+        ("daily", None, "1", 10.0), ("daily", None, None, 0.0)}
+
+
 def test_top_n_turns_null_into_zero(spark):
     df = spark.createDataFrame([("a", 1), ("b", None), ("c", 2)], "id string, v bigint")
     assert [tuple(r) for r in top_n(df, 3, "v", "id").collect()] == [("c", 2), ("a", 1), ("b", 0)]
